@@ -1,0 +1,57 @@
+"""Each job against the plain SQL that states its result, on small and odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from goalscope.plans import jobs, reference_sql as ref
+
+from conftest import assert_same_rows, data_dir, duck
+
+CASES = [
+    (jobs.latest_snapshot, ref.LATEST_SNAPSHOT_SQL),
+    (jobs.drop_invalid_keys, ref.DROP_INVALID_KEYS_SQL),
+    (jobs.dedupe_latest_goals, ref.DEDUPE_LATEST_GOALS_SQL),
+    (jobs.presence_flags, ref.PRESENCE_FLAGS_SQL),
+    (jobs.strict_health_status, ref.STRICT_HEALTH_STATUS_SQL),
+    (jobs.status_counts, ref.STATUS_COUNTS_SQL),
+    (jobs.snapshot_history, ref.SNAPSHOT_HISTORY_SQL),
+    (jobs.goal_lifespans, ref.GOAL_LIFESPANS_SQL),
+    (jobs.snapshot_quality_checks, ref.SNAPSHOT_QUALITY_CHECKS_SQL),
+    (jobs.audit_goals, ref.AUDIT_GOALS_SQL),
+    (jobs.missing_fields, ref.MISSING_FIELDS_SQL),
+    (jobs.first_missing_field, ref.FIRST_MISSING_FIELD_SQL),
+    (jobs.malformed_goals, ref.MALFORMED_GOALS_SQL),
+    (jobs.malformed_details, ref.MALFORMED_DETAILS_SQL),
+    (jobs.team_goals, ref.TEAM_GOALS_SQL),
+    (jobs.member_goals, ref.MEMBER_GOALS_SQL),
+    (jobs.people_without_goals, ref.PEOPLE_WITHOUT_GOALS_SQL),
+    (jobs.people_without_goals_by_team, ref.PEOPLE_WITHOUT_GOALS_BY_TEAM_SQL),
+    (jobs.cohort_members, ref.COHORT_MEMBERS_SQL),
+    (jobs.exclude_owners, ref.EXCLUDE_OWNERS_SQL),
+    (jobs.health_summary, ref.HEALTH_SUMMARY_SQL),
+    (jobs.team_health, ref.TEAM_HEALTH_SQL),
+    (jobs.progress_distribution, ref.PROGRESS_DISTRIBUTION_SQL),
+    (jobs.child_metric_counts, ref.CHILD_METRIC_COUNTS_SQL),
+    (jobs.rollup_candidates, ref.ROLLUP_CANDIDATES_SQL),
+    (jobs.rollup_candidates_observed, ref.ROLLUP_CANDIDATES_OBSERVED_SQL),
+    (jobs.rollup_ready_count, ref.ROLLUP_READY_COUNT_SQL),
+    (jobs.declared_children_absent, ref.DECLARED_CHILDREN_ABSENT_SQL),
+    (jobs.freshness, ref.FRESHNESS_SQL),
+    (jobs.health_trend, ref.HEALTH_TREND_SQL),
+    (jobs.team_health_trend, ref.TEAM_HEALTH_TREND_SQL),
+    (jobs.management_summary, ref.MANAGEMENT_SUMMARY_SQL),
+    (jobs.entity_id_count, ref.ENTITY_ID_COUNT_SQL),
+    (jobs.goals_with_entity_id, ref.GOALS_WITH_ENTITY_ID_SQL),
+    (jobs.load_counts, ref.LOAD_COUNTS_SQL),
+    (jobs.owner_health_ranking, ref.OWNER_HEALTH_RANKING_SQL),
+    (jobs.number_owner_messages, ref.NUMBER_OWNER_MESSAGES_SQL),
+    (jobs.goals_fixed_since_previous_run, ref.GOALS_FIXED_SINCE_PREVIOUS_RUN_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, folder, job, sql):
+    path = data_dir(folder)
+    assert_same_rows(job(spark, path), duck(path), sql)
