@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import parse_stamp, utrim
-from goalscope.operators import audit, reports, roster as roster_ops, snapshots
+from goalscope.operators import audit, hierarchy, reports, roster as roster_ops, snapshots
 from goalscope.plans.inputs import GoalInputs
+from goalscope.session import shared_output_dir
 from goalscope.sources import tables
 
 
@@ -231,3 +232,65 @@ def goals_fixed_since_previous_run(spark: SparkSession, data_dir: str) -> DataFr
         runs = runs + runs
     audited = g.history_team_audited(runs)
     return reports.goals_fixed_since_previous_run(audited, runs[0], runs[1])
+
+
+# --- goal hierarchy -----------------------------------------------------------
+
+
+def _cohort(g: GoalInputs) -> DataFrame:
+    return roster_ops.cohort_members(g.roster, g.table(tables.COHORT_TEAMS))
+
+
+def goal_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.goal_edges(_inputs(spark, data_dir).goals)
+
+
+def hierarchy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.hierarchy_anomalies(_inputs(spark, data_dir).goals)
+
+
+def cohort_related_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _inputs(spark, data_dir)
+    return hierarchy.cohort_related_goals(g.goals, _cohort(g))
+
+
+def _forest(g: GoalInputs) -> DataFrame:
+    return hierarchy.cohort_forest(g.goals, _cohort(g))
+
+
+def cohort_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forest(_inputs(spark, data_dir)).select("goal_key", "root_key", "level", "parent_key")
+
+
+def sibling_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    ordered = hierarchy.sibling_order(_forest(_inputs(spark, data_dir)))
+    return ordered.select("goal_key", "parent_key", "position", "is_last")
+
+
+def forest_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.forest_outline(_forest(_inputs(spark, data_dir)))
+
+
+def forest_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.forest_sizes(_forest(_inputs(spark, data_dir)))
+
+
+def cohort_goal_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort tree job: outline lines and totals are written, tree sizes returned.
+
+    The outline (one line per goal) and the totals (trees and goals) are
+    written as text and JSON under the shared output folder; the returned
+    table has one row per tree.
+    """
+    g = _inputs(spark, data_dir)
+    forest = _forest(g).checkpoint(eager=True)
+    out = shared_output_dir(spark, "cohort_goal_forest")
+    outline = hierarchy.forest_outline(forest)
+    outline.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out}/outline")
+    hierarchy.forest_totals(forest).write.mode("overwrite").json(f"{out}/totals")
+    return hierarchy.forest_sizes(forest).where(F.col("root_key").isNotNull())
+
+
+def subtree_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _inputs(spark, data_dir)
+    return hierarchy.subtree_goals(g.goals, g.table(tables.ANCHORS))

@@ -356,3 +356,76 @@ per AS (SELECT created_at, {_trim('goal_key')} AS goal_key, bool_and(missing_cou
 SELECT p.goal_key, p.worst AS previous_missing FROM per p
 WHERE p.created_at = (SELECT c FROM previous) AND NOT p.healthy
   AND EXISTS (SELECT 1 FROM per n WHERE n.created_at = (SELECT c FROM newest) AND n.goal_key = p.goal_key AND n.healthy)"""
+
+# --- hierarchy: goals are the newest run, one row per trimmed key ------------
+
+GOALS = LATEST + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {_trim('goal_key')}
+    ORDER BY parent_goal NULLS LAST, name NULLS LAST, owner NULLS LAST) AS rn
+  FROM latest
+),
+goals AS (
+  SELECT {_trim('goal_key')} AS goal_key,
+    CASE WHEN {_missing('parent_goal')} THEN NULL ELSE {_trim('parent_goal')} END AS parent_key,
+    {_trim('name')} AS goal_name, owner
+  FROM ranked WHERE rn = 1
+)"""
+
+WITH_GOALS = "WITH RECURSIVE " + GOALS
+
+GOAL_EDGES_SQL = WITH_GOALS + """
+SELECT goal_key, parent_key, parent_key IS NULL AS is_root,
+  parent_key IS NOT NULL AND parent_key NOT IN (SELECT goal_key FROM goals) AS is_orphan
+FROM goals"""
+
+_COHORT = f"""
+cohort AS (SELECT DISTINCT {_trim('name')} AS name FROM roster WHERE name IS NOT NULL AND team IN (SELECT team FROM cohort_teams)),
+owned AS (SELECT goal_key, coalesce({_trim('owner')} IN (SELECT name FROM cohort), false) AS cohort_owned FROM goals),
+up(goal_key, path) AS (
+  SELECT goal_key, [goal_key] FROM owned WHERE cohort_owned
+  UNION ALL
+  SELECT g.parent_key, list_append(u.path, g.parent_key) FROM up u JOIN goals g ON g.goal_key = u.goal_key
+  WHERE g.parent_key IN (SELECT goal_key FROM goals) AND NOT list_contains(u.path, g.parent_key)
+),
+related AS (SELECT DISTINCT goal_key FROM up)"""
+
+COHORT_RELATED_GOALS_SQL = WITH_GOALS + "," + _COHORT + """
+SELECT r.goal_key, o.cohort_owned FROM related r JOIN owned o USING (goal_key)"""
+
+_FOREST = _COHORT + """,
+rel AS (SELECT * FROM goals WHERE goal_key IN (SELECT goal_key FROM related)),
+tree(goal_key, root_key, level, parent_key, path) AS (
+  SELECT goal_key, goal_key, 0::BIGINT, NULL::VARCHAR, [goal_key] FROM rel WHERE parent_key IS NULL
+  UNION ALL
+  SELECT c.goal_key, t.root_key, t.level + 1, t.goal_key, list_append(t.path, c.goal_key)
+  FROM tree t JOIN rel c ON c.parent_key = t.goal_key
+  WHERE c.goal_key <> c.parent_key AND NOT list_contains(t.path, c.goal_key)
+)"""
+
+COHORT_FOREST_SQL = WITH_GOALS + "," + _FOREST + """
+SELECT goal_key, root_key, level, parent_key FROM tree"""
+
+FOREST_SIZES_SQL = WITH_GOALS + "," + _FOREST + """
+SELECT root_key, count(*) AS tree_goals FROM tree GROUP BY root_key
+UNION ALL SELECT NULL, count(*) FROM tree"""
+
+COHORT_GOAL_FOREST_REPORT_SQL = WITH_GOALS + "," + _FOREST + """
+SELECT root_key, count(*) AS tree_goals FROM tree GROUP BY root_key"""
+
+SIBLING_ORDER_SQL = WITH_GOALS + "," + _FOREST + """
+SELECT t.goal_key, t.parent_key,
+  row_number() OVER (PARTITION BY t.parent_key ORDER BY g.goal_name ASC NULLS LAST, t.goal_key) AS position,
+  position = count(*) OVER (PARTITION BY t.parent_key) AS is_last
+FROM tree t JOIN goals g USING (goal_key)"""
+
+SUBTREE_GOALS_SQL = WITH_GOALS + """,
+starts AS (SELECT DISTINCT a.objective, g.goal_key FROM anchors a JOIN goals g ON g.goal_name = a.main_goal),
+walk(objective, goal_key, depth, path) AS (
+  SELECT objective, goal_key, 0::BIGINT, [goal_key] FROM starts
+  UNION ALL
+  SELECT w.objective, c.goal_key, w.depth + 1, list_append(w.path, c.goal_key)
+  FROM walk w JOIN goals c ON c.parent_key = w.goal_key
+  WHERE c.goal_key <> c.parent_key AND NOT list_contains(w.path, c.goal_key)
+)
+SELECT objective, goal_key, min(depth) AS depth FROM walk GROUP BY objective, goal_key"""

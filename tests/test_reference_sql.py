@@ -47,6 +47,13 @@ CASES = [
     (jobs.owner_health_ranking, ref.OWNER_HEALTH_RANKING_SQL),
     (jobs.number_owner_messages, ref.NUMBER_OWNER_MESSAGES_SQL),
     (jobs.goals_fixed_since_previous_run, ref.GOALS_FIXED_SINCE_PREVIOUS_RUN_SQL),
+    (jobs.goal_edges, ref.GOAL_EDGES_SQL),
+    (jobs.cohort_related_goals, ref.COHORT_RELATED_GOALS_SQL),
+    (jobs.cohort_forest, ref.COHORT_FOREST_SQL),
+    (jobs.forest_sizes, ref.FOREST_SIZES_SQL),
+    (jobs.cohort_goal_forest_report, ref.COHORT_GOAL_FOREST_REPORT_SQL),
+    (jobs.sibling_order, ref.SIBLING_ORDER_SQL),
+    (jobs.subtree_goals, ref.SUBTREE_GOALS_SQL),
 ]
 
 
