@@ -356,3 +356,9 @@ def declared_children_absent(latest: DataFrame) -> DataFrame:
 
 
 
+
+
+def number_in_order(table: DataFrame, order: list[tuple]) -> DataFrame:
+    """Add ``row_no``, the 1-based place of each row by (column, descending) pairs."""
+    order = list(order) or [(F.lit(0), False)]
+    return number_rows(table, [c for c, _ in order], "row_no", descending=[d for _, d in order])

@@ -240,3 +240,30 @@ def snapshot_quality_checks(raw: DataFrame) -> DataFrame:
             "bad_dates", "files",
         )
     )
+
+
+def newest_file(raw: DataFrame) -> tuple[str, object]:
+    """(source_file, landed_at) of the file that landed last; ties go to the greatest name."""
+    best = raw.agg(F.max(F.struct("landed_at", "source_file")).alias("b")).first()["b"]
+    if best is None:
+        raise ValueError("no export file has landed")
+    return best["source_file"], best["landed_at"]
+
+
+def newest_file_rows(raw: DataFrame) -> DataFrame:
+    name, _ = newest_file(raw)
+    return raw.where(F.col("source_file") == F.lit(name))
+
+
+def newest_export_file(raw: DataFrame) -> DataFrame:
+    """One row: the newest file, when it landed, its least run stamp and its row count."""
+    name, _ = newest_file(raw)
+    return (
+        raw.where(F.col("source_file") == F.lit(name))
+        .groupBy("source_file")
+        .agg(
+            F.max("landed_at").alias("landed_at"),
+            F.min("created_at").alias("created_at"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    )

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import parse_stamp, utrim
-from goalscope.operators import audit, hierarchy, reports, roster as roster_ops, snapshots
+from goalscope.operators import audit, coverage, crawl, hierarchy, messages, reports, roster as roster_ops, snapshots
 from goalscope.plans.inputs import GoalInputs
 from goalscope.session import shared_output_dir
-from goalscope.sources import tables
+from goalscope.sources import exports, history, tables
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> GoalInputs:
@@ -148,6 +148,14 @@ def team_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.team_health(_inputs(spark, data_dir).team_audited()).drop("is_total")
 
 
+def team_health_report(spark: SparkSession, data_dir: str, fmt: str = "csv", path: str | None = None) -> DataFrame:
+    """Report 2 written as CSV or JSON in report order; returns the report."""
+    table = team_health(spark, data_dir).checkpoint(eager=True)
+    ordered = table.orderBy(F.col("team_name") == F.lit(reports.TOTAL_LABEL), F.desc("total_okrs"), "team_name")
+    exports.write_report(ordered.coalesce(1), path or shared_output_dir(spark, "team_health"), fmt)
+    return table
+
+
 def progress_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.progress_distribution(_inputs(spark, data_dir).team_audited())
 
@@ -294,3 +302,315 @@ def cohort_goal_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def subtree_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _inputs(spark, data_dir)
     return hierarchy.subtree_goals(g.goals, g.table(tables.ANCHORS))
+
+
+def roster_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster names that collide after folding case, padding and Unicode form, or span teams."""
+    return roster_ops.roster_name_conflicts(_inputs(spark, data_dir).roster)
+
+
+# --- objectives and cohort coverage -------------------------------------------
+
+
+def match_objectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _inputs(spark, data_dir)
+    return coverage.match_objectives(g.latest, g.table(tables.OBJECTIVES))
+
+
+def top_matches(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    g = _inputs(spark, data_dir)
+    return coverage.top_matches(coverage.match_objectives(g.latest, g.table(tables.OBJECTIVES)), k)
+
+
+def _members(g: GoalInputs, regional: bool) -> DataFrame:
+    """Per objective, its subtree goals with cohort ownership (and the in-region flag)."""
+    goals = g.goals
+    subtrees = hierarchy.subtree_goals(goals, g.table(tables.ANCHORS))
+    exclusions = g.table(tables.OWNER_EXCLUSIONS) if regional else None
+    return coverage.subtree_members(subtrees, goals, _cohort(g), exclusions)
+
+
+def unimpacted_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.unimpacted_goals(_members(_inputs(spark, data_dir), regional=True))
+
+
+def unimpacted_examples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return coverage.unimpacted_examples(_members(_inputs(spark, data_dir), regional=True), k)
+
+
+def contributing_examples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return coverage.contributing_examples(_members(_inputs(spark, data_dir), regional=False), k)
+
+
+def _objective_coverage(g: GoalInputs) -> DataFrame:
+    return coverage.objective_coverage(
+        g.table(tables.OBJECTIVES), g.table(tables.ANCHORS), _members(g, regional=False)
+    )
+
+
+def _regional_coverage(g: GoalInputs) -> DataFrame:
+    return coverage.regional_coverage(g.table(tables.OBJECTIVES), _members(g, regional=True))
+
+
+def alignment_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.alignment_verdict(_objective_coverage(_inputs(spark, data_dir)))
+
+
+def action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.action_plan(_regional_coverage(_inputs(spark, data_dir)))
+
+
+def objective_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage per objective; the alignment verdict and action plan are written beside it.
+
+    The per-objective table is checkpointed once and both summaries are
+    derived from it, so the subtree walk runs a single time.
+    """
+    g = _inputs(spark, data_dir)
+    table = _objective_coverage(g).checkpoint(eager=True)
+    out = shared_output_dir(spark, "objective_coverage")
+    coverage.alignment_verdict(table).write.mode("overwrite").json(f"{out}/alignment_verdict")
+    coverage.action_plan(_regional_coverage(g)).write.mode("overwrite").json(f"{out}/action_plan")
+    return table.drop("_coverage_unrounded")
+
+
+def regional_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional coverage per objective; the same rows with tier advice are written beside it."""
+    g = _inputs(spark, data_dir)
+    table = _regional_coverage(g).checkpoint(eager=True)
+    out = shared_output_dir(spark, "regional_coverage")
+    coverage.with_tier_advice(table).write.mode("overwrite").json(f"{out}/with_advice")
+    return table
+
+
+# --- follow-up messages --------------------------------------------------------
+
+# Example link parameters; deployments pass their own.
+LINK_BASE = "https://goals.example.org/"
+LINK_ORG = "example-org"
+LINK_SITE = "main"
+
+
+def goal_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.goal_comments(_inputs(spark, data_dir).team_audited())
+
+
+def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.missing_symbols(_inputs(spark, data_dir).team_audited())
+
+
+def resolve_entity_ids(spark: SparkSession, data_dir: str, prefix: str | None = None, fallback: str | None = None) -> DataFrame:
+    return messages.resolve_entity_ids(_inputs(spark, data_dir).latest, prefix, fallback)
+
+
+def goal_urls(
+    spark: SparkSession,
+    data_dir: str,
+    base: str | None = LINK_BASE,
+    org: str | None = LINK_ORG,
+    site: str | None = LINK_SITE,
+    placeholder: str | None = None,
+) -> DataFrame:
+    return messages.goal_urls(_inputs(spark, data_dir).latest, base, org, site, placeholder)
+
+
+def goal_comment_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request bodies for approved malformed goals with an id; nothing is sent."""
+    g = _inputs(spark, data_dir)
+    return messages.comment_outbox(g.team_audited(), g.table(tables.APPROVALS))
+
+
+def owner_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's message as numbered lines: greeting, header, one row per goal, legend."""
+    return messages.owner_message_lines(_inputs(spark, data_dir).team_audited())
+
+
+def owner_fix_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered per-owner messages, also written in order as one text digest."""
+    g = _inputs(spark, data_dir)
+    audited = g.team_audited()
+    numbers = reports.number_owner_messages(audited)
+    digest = messages.numbered_digest(messages.owner_message_lines(audited), numbers).checkpoint(eager=True)
+    out = shared_output_dir(spark, "owner_fix_messages")
+    digest.orderBy("number", "line_no").select("line").write.mode("overwrite").text(f"{out}/digest")
+    return digest
+
+
+# --- landed crawl responses ----------------------------------------------------
+
+
+def _responses(g: GoalInputs) -> DataFrame:
+    return crawl.latest_responses(g.table(tables.RESPONSES))
+
+
+def crawl_stamp(g: GoalInputs) -> str:
+    """Run stamp of the crawl: its latest fetch time as yyyyMMddHHmm."""
+    newest = g.table(tables.RESPONSES).agg(F.date_format(F.max("fetched_at"), "yyyyMMddHHmm").alias("s"))
+    return newest.first()["s"]
+
+
+def seed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.seed_keys(_inputs(spark, data_dir).table(tables.DIRECTORY))
+
+
+def flatten_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.flatten_goals(_responses(_inputs(spark, data_dir)))
+
+
+def extract_lineage(spark: SparkSession, data_dir: str, default_to_key: bool = False) -> DataFrame:
+    return crawl.extract_lineage(_responses(_inputs(spark, data_dir)), default_to_key)
+
+
+def active_goal_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.active_goal_responses(_responses(_inputs(spark, data_dir)))
+
+
+def reachable_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _inputs(spark, data_dir)
+    return crawl.reachable_goals(g.table(tables.DIRECTORY), _responses(g))
+
+
+def crawl_active_goal_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _inputs(spark, data_dir)
+    return crawl.crawl_active_goal_tree(g.table(tables.DIRECTORY), _responses(g))
+
+
+def encode_export_rows(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+    """Live responses as export rows, also written as one stamped CSV export."""
+    g = _inputs(spark, data_dir)
+    stamp = stamp or crawl_stamp(g)
+    rows = crawl.encode_export_rows(_responses(g), stamp).checkpoint(eager=True)
+    exports.write_snapshot(rows, shared_output_dir(spark, "encoded_exports"), stamp)
+    return rows
+
+
+def crawl_goal_tree_to_snapshot(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+    """Walk the landed tree from the seeds and write one live export row per reachable goal."""
+    g = _inputs(spark, data_dir)
+    stamp = stamp or crawl_stamp(g)
+    rows = crawl.crawl_goal_tree_to_snapshot(g.table(tables.DIRECTORY), _responses(g), stamp).checkpoint(eager=True)
+    exports.write_snapshot(rows, shared_output_dir(spark, "crawl_exports"), stamp)
+    return rows
+
+
+def crawl_snapshot_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = _inputs(spark, data_dir)
+    export_keys = g.latest.select(utrim("goal_key").alias("goal_key"))
+    return crawl.crawl_snapshot_parity(_responses(g), export_keys)
+
+
+# --- loading, files and report output --------------------------------------
+
+
+def load_snapshot_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Validate and type every export row, replace the stored history, and read it back.
+
+    Rows whose date or time does not parse keep NULL there and are also
+    written to a quarantine table beside the history.
+    """
+    g = _inputs(spark, data_dir)
+    target = path or shared_output_dir(spark, "goal_history")
+    history.write_history(g.raw, f"{target}/history", f"{target}/quarantine")
+    return history.read_history(spark, f"{target}/history")
+
+
+def materialize_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Replace the stored history with all exports; returns rows and quarantined rows per run."""
+    g = _inputs(spark, data_dir)
+    target = path or shared_output_dir(spark, "goal_history")
+    history.write_history(g.raw, target)
+    stored = history.read_history(spark, target, include_flag=True)
+    return stored.groupBy("created_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(history.QUARANTINE_FLAG).alias("quarantined")
+    )
+
+
+def newest_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export file that landed last, its run stamp and row count."""
+    return snapshots.newest_export_file(_inputs(spark, data_dir).raw)
+
+
+def newest_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loose completeness audit of the newest landed file's goals owned by roster members."""
+    g = _inputs(spark, data_dir)
+    newest = snapshots.newest_file_rows(g.raw)
+    members = roster_ops.member_goals(newest, g.roster)
+    audited = audit.with_missing_fields(members, loose=True)
+    return audited.select(
+        utrim("goal_key").alias("goal_key"), utrim("owner").alias("owner"),
+        F.col("name").alias("goal_name"), "missing_fields", "is_sane",
+    )
+
+
+def _report_tables(spark: SparkSession, data_dir: str) -> dict:
+    """Numbered reports by name, each with the (column, descending) pairs giving its row order."""
+    total_last = F.col("team_name") == F.lit(reports.TOTAL_LABEL)
+    return {
+        "health_summary": (health_summary, []),
+        "team_health": (team_health, [(total_last, False), (F.col("total_okrs"), True), (F.col("team_name"), False)]),
+        "progress_distribution": (
+            progress_distribution, [(F.col("category"), False), (F.col("count"), True), (F.col("progress_type"), False)]
+        ),
+        "malformed_details": (malformed_details, [(F.col("owner"), False), (F.col("goal_key"), False)]),
+        "rollup_candidates": (
+            rollup_candidates, [(F.col("sub_goals_w_metrics"), True), (F.col("owner"), False), (F.col("goal_key"), False)]
+        ),
+        "people_without_goals_by_team": (
+            people_without_goals_by_team, [(F.col("count_without_okrs"), True), (F.col("team_name"), False)]
+        ),
+        "freshness": (freshness, []),
+        "snapshot_history": (snapshot_history, [(F.col("created_at"), True)]),
+        "health_trend": (health_trend, [(F.col("created_at"), True)]),
+        "management_summary": (management_summary, []),
+    }
+
+
+REPORT_NUMBERS = {
+    "1": "health_summary", "2": "team_health", "3": "progress_distribution", "4": "malformed_details",
+    "5": "rollup_candidates", "6": "people_without_goals_by_team", "7a": "freshness",
+    "7b": "snapshot_history", "8": "health_trend", "9": "management_summary",
+}
+
+
+def export_report(
+    spark: SparkSession, data_dir: str, report: str = "team_health", fmt: str = "json", path: str | None = None
+) -> DataFrame:
+    """Run one report, by name or number, and write it as JSON or CSV in its row order."""
+    name = REPORT_NUMBERS.get(report, report)
+    table_fns = _report_tables(spark, data_dir)
+    if name not in table_fns:
+        raise ValueError(f"unknown report {report!r}; choose one of {sorted(table_fns)}")
+    fn, order = table_fns[name]
+    table = fn(spark, data_dir).checkpoint(eager=True)
+    out = table.orderBy(*[c.desc() if down else c.asc() for c, down in order]) if order else table
+    exports.write_report(out, path or shared_output_dir(spark, f"report-{name}"), fmt)
+    return table
+
+
+BUNDLE_REPORTS = ("health_summary", "team_health", "people_without_goals_by_team")
+
+
+def default_report_bundle(spark: SparkSession, data_dir: str, fmt: str = "json", path: str | None = None) -> DataFrame:
+    """Reports 1, 2 and 6 as one output: one row per report row, the row itself as JSON text.
+
+    Columns: report, row_no (the row's place in its report's order), record.
+    """
+    table_fns = _report_tables(spark, data_dir)
+    parts = []
+    for position, name in enumerate(BUNDLE_REPORTS, start=1):
+        fn, order = table_fns[name]
+        table = fn(spark, data_dir)
+        numbered = reports.number_in_order(table, order)
+        parts.append(
+            numbered.select(
+                F.lit(name).alias("report"), F.lit(position).alias("_report_no"), "row_no",
+                F.to_json(F.struct(*table.columns)).alias("record"),
+            )
+        )
+    bundle = parts[0]
+    for other in parts[1:]:
+        bundle = bundle.unionByName(other)
+    bundle = bundle.checkpoint(eager=True)
+    out = bundle.orderBy("_report_no", "row_no").drop("_report_no")
+    exports.write_report(out.coalesce(1), path or shared_output_dir(spark, "report-bundle"), fmt)
+    return bundle.drop("_report_no")
