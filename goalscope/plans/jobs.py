@@ -21,6 +21,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> GoalInputs:
     return GoalInputs(spark, data_dir)
 
 
+def _as_instant(name: str):
+    """Landing and fetch times are stored without a zone; results give them as session-zone timestamps."""
+    return F.col(name).cast("timestamp").alias(name)
+
+
 # --- snapshots and cleaning -------------------------------------------------
 
 
@@ -71,7 +76,7 @@ def retain_snapshots(spark: SparkSession, data_dir: str, as_of=None, days: int =
     if as_of is None:
         as_of = spark.range(1).select(parse_stamp(F.lit(g.stamp)).alias("t")).first()["t"]
     kept = snapshots.retain_snapshots(g.raw, as_of, days)
-    return kept.select("created_at", "owner", "goal_key", "name", "source_file", "landed_at")
+    return kept.select("created_at", "owner", "goal_key", "name", "source_file", _as_instant("landed_at"))
 
 
 # --- completeness audit -----------------------------------------------------
@@ -462,7 +467,8 @@ def extract_lineage(spark: SparkSession, data_dir: str, default_to_key: bool = F
 
 
 def active_goal_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.active_goal_responses(_responses(_inputs(spark, data_dir)))
+    live = crawl.active_goal_responses(_responses(_inputs(spark, data_dir)))
+    return live.select("request_key", "goal_key", _as_instant("fetched_at"))
 
 
 def reachable_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,7 +533,8 @@ def materialize_history(spark: SparkSession, data_dir: str, path: str | None = N
 
 def newest_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export file that landed last, its run stamp and row count."""
-    return snapshots.newest_export_file(_inputs(spark, data_dir).raw)
+    newest = snapshots.newest_export_file(_inputs(spark, data_dir).raw)
+    return newest.select("source_file", _as_instant("landed_at"), "created_at", "rows")
 
 
 def newest_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
