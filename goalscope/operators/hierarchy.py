@@ -181,9 +181,11 @@ def forest_outline(forest: DataFrame) -> DataFrame:
     owner = utrim("owner")
     suffix = F.when(present("owner"), F.concat(F.lit(" ("), owner, F.lit(")"))).otherwise(F.lit(""))
     connector = F.when(F.col("is_last"), F.lit(ELBOW)).otherwise(F.lit(TEE))
+    # A goal without a name still gets its line, with the name left empty.
+    name = F.coalesce(F.col("goal_name"), F.lit(""))
     text = F.when(
-        F.col("parent_key").isNull(), F.concat(F.col("goal_name"), suffix)
-    ).otherwise(F.concat(F.col("line_prefix"), connector, F.col("goal_name"), suffix))
+        F.col("parent_key").isNull(), F.concat(name, suffix)
+    ).otherwise(F.concat(F.col("line_prefix"), connector, name, suffix))
     numbered = number_rows(lines.select(F.col("node").alias("goal_key"), "path", text.alias("line")), [F.col("path")], "line_no")
     return numbered.select("line_no", "goal_key", "line")
 
