@@ -2,7 +2,8 @@
 
 Goal trees are stored as parent pointers (and, in landed responses, as
 declared child lists), so "all descendants" or "all ancestors" is a
-recursive query.  The walk keeps a frontier of newly reached nodes, joins it
+recursive query.  The edge table is materialised once per walk, so its
+source is scanned once however deep the walk goes.  The walk keeps a frontier of newly reached nodes, joins it
 to the edge table, drops nodes already reached, and stops when nothing new
 appears.  Every level is checkpointed to the shared checkpoint folder, which
 cuts the lineage (the plan stays one level deep) and lets a lost executor
@@ -19,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalscope.session import checkpoint_root
+from goalscope.session import checkpoint_root, materialize
 
 DEFAULT_MAX_DEPTH = 10_000
 
@@ -54,8 +55,9 @@ def walk(
     keys = group + ["node"]
     carried = list(carry)
 
+    edges = materialize(edges)
     level = starts.select(*keys, *carried).dropDuplicates(keys).withColumn("depth", F.lit(0).cast("bigint"))
-    level = level.checkpoint(eager=True)
+    level = materialize(level)
     levels = [level]
     depth = 0
     while True:
@@ -70,7 +72,7 @@ def walk(
         reached = stepped.select(*values).dropDuplicates(keys)
         seen = reduce(DataFrame.unionByName, [lv.select(*keys) for lv in levels])
         fresh = reached.join(seen, keys, "left_anti").withColumn("depth", F.lit(depth).cast("bigint"))
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(fresh)
         if fresh.isEmpty():
             break
         levels.append(fresh)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from goalscope.functions.text import parse_stamp, utrim
 from goalscope.operators import audit, coverage, crawl, hierarchy, messages, reports, roster as roster_ops, snapshots
 from goalscope.plans.inputs import GoalInputs
-from goalscope.session import shared_output_dir
+from goalscope.session import materialize, shared_output_dir
 from goalscope.sources import exports, history, tables
 
 
@@ -368,14 +368,18 @@ def action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def objective_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage per objective; the alignment verdict and action plan are written beside it.
 
-    The per-objective table is checkpointed once and both summaries are
-    derived from it, so the subtree walk runs a single time.
+    The subtree members (with ownership and in-region flags) are
+    materialised once; the coverage table and both summaries are derived
+    from them, so the subtree walk runs a single time.
     """
     g = _inputs(spark, data_dir)
-    table = _objective_coverage(g).checkpoint(eager=True)
+    members = materialize(_members(g, regional=True))
+    objectives = g.table(tables.OBJECTIVES)
+    table = materialize(coverage.objective_coverage(objectives, g.table(tables.ANCHORS), members))
     out = shared_output_dir(spark, "objective_coverage")
     coverage.alignment_verdict(table).write.mode("overwrite").json(f"{out}/alignment_verdict")
-    coverage.action_plan(_regional_coverage(g)).write.mode("overwrite").json(f"{out}/action_plan")
+    regional = coverage.regional_coverage(objectives, members)
+    coverage.action_plan(regional).write.mode("overwrite").json(f"{out}/action_plan")
     return table.drop("_coverage_unrounded")
 
 

@@ -429,3 +429,64 @@ walk(objective, goal_key, depth, path) AS (
   WHERE c.goal_key <> c.parent_key AND NOT list_contains(w.path, c.goal_key)
 )
 SELECT objective, goal_key, min(depth) AS depth FROM walk GROUP BY objective, goal_key"""
+
+# --- files, retention and landed responses -------------------------------------
+
+NEWEST_EXPORT_FILE_SQL = """
+WITH newest AS (
+  SELECT source_file, landed_at FROM goal_snapshots ORDER BY landed_at DESC, source_file DESC LIMIT 1
+)
+SELECT g.source_file, max(g.landed_at) AS landed_at, min(g.created_at) AS created_at, count(*) AS rows
+FROM goal_snapshots g WHERE g.source_file = (SELECT source_file FROM newest) GROUP BY g.source_file"""
+
+NEWEST_EXPORT_AUDIT_SQL = f"""
+WITH newest AS (SELECT source_file FROM goal_snapshots ORDER BY landed_at DESC, source_file DESC LIMIT 1),
+rows AS (
+  SELECT * FROM goal_snapshots WHERE source_file = (SELECT source_file FROM newest)
+    AND {_trim('owner')} IN (SELECT {_trim('name')} FROM roster WHERE name IS NOT NULL)
+),
+f AS (SELECT *, {_flags(_loose_missing)} FROM rows)
+SELECT {_trim('goal_key')} AS goal_key, {_trim('owner')} AS owner, name AS goal_name,
+  {_LABELS} AS missing_fields, len({_LABELS}) = 0 AS is_sane
+FROM f"""
+
+RETAIN_SNAPSHOTS_SQL = """
+WITH bounds AS (SELECT strptime(max(created_at), '%Y%m%d%H%M') AS as_of FROM goal_snapshots)
+SELECT created_at, owner, goal_key, name, source_file, landed_at FROM goal_snapshots, bounds
+WHERE try_strptime(created_at, '%Y%m%d%H%M') BETWEEN as_of - INTERVAL 90 DAY AND as_of"""
+
+RESOLVE_ENTITY_IDS_SQL = WITH_LATEST + f""",
+ids AS (
+  SELECT {_trim('goal_key')} AS goal_key,
+    min(CASE WHEN NOT {_missing('entity_id')} THEN {_trim('entity_id')} END) AS id
+  FROM latest GROUP BY 1
+)
+SELECT goal_key, id AS resolved_id, CASE WHEN id IS NOT NULL THEN 'entity_id' ELSE 'default' END AS source
+FROM ids"""
+
+_RESPONSES = """
+responses AS (
+  SELECT * FROM goal_responses WHERE data.goal IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC) = 1
+)"""
+
+ACTIVE_GOAL_RESPONSES_SQL = "WITH " + _RESPONSES + """
+SELECT request_key, data.goal.key AS goal_key, fetched_at FROM responses
+WHERE NOT coalesce(data.goal.archived, false)"""
+
+SEED_KEYS_SQL = """
+WITH nodes AS (
+  SELECT page_id, unnest(response.data.goalTqlFullHierarchy.edges) AS edge FROM directory_pages
+)
+SELECT edge.node.key AS goal_key, count(DISTINCT page_id) AS pages FROM nodes
+WHERE edge.node.key IS NOT NULL AND edge.node.key <> '' GROUP BY 1"""
+
+CRAWL_SNAPSHOT_PARITY_SQL = "WITH " + _RESPONSES + "," + LATEST + f""",
+crawl AS (
+  SELECT DISTINCT data.goal.key AS goal_key FROM responses
+  WHERE NOT coalesce(data.goal.archived, false) AND data.goal.key IS NOT NULL
+),
+export AS (SELECT DISTINCT {_trim('goal_key')} AS goal_key FROM latest)
+SELECT coalesce(c.goal_key, e.goal_key) AS goal_key, c.goal_key IS NOT NULL AS in_crawl,
+  e.goal_key IS NOT NULL AS in_export
+FROM crawl c FULL OUTER JOIN export e ON c.goal_key = e.goal_key"""

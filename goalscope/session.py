@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are written for: adaptive execution re-plans joins
 # from measured sizes (broadcasting only sides under the threshold) and
@@ -62,3 +63,19 @@ def shared_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint location."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/goalscope-out/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    The rows are persisted first, so writing the checkpoint reads them back
+    instead of computing the plan a second time; the persisted copy is
+    dropped once the checkpoint holds the rows.  The result's lineage starts
+    at the checkpoint, so a lost executor re-reads files instead of
+    recomputing earlier steps.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written

@@ -360,3 +360,57 @@ def test_extract_lineage_and_seeds(spark, folder):
     got = sorted(tuple(r) for r in jobs.extract_lineage(spark, path, default_to_key=True).collect())
     assert got == with_key
     assert sorted(r["goal_key"] for r in jobs.seed_keys(spark, path).collect()) == sorted(_seeds(con))
+
+
+# --- roster and message helpers ---------------------------------------------------
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_roster_name_conflicts(spark, folder):
+    import unicodedata
+
+    path = data_dir(folder)
+    rows = duck(path).execute("SELECT team, name FROM roster WHERE name IS NOT NULL").fetchall()
+    people = {}
+    for team, name in rows:
+        person = _strip(unicodedata.normalize("NFC", name)).lower()
+        names, teams = people.setdefault(person, (set(), set()))
+        names.add(name)
+        if team is not None:
+            teams.add(team)
+    want = sorted(
+        (p, sorted(n), sorted(t)) for p, (n, t) in people.items() if len(n) > 1 or len(t) > 1
+    )
+    got = sorted((r["person"], list(r["variants"]), list(r["teams"])) for r in jobs.roster_name_conflicts(spark, path).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_entity_ids_and_urls(spark, folder):
+    path = data_dir(folder)
+    rows = duck(path).execute(ref.WITH_LATEST + " SELECT goal_key, entity_id FROM latest").fetchall()
+    ids = {}
+    for key, entity in rows:
+        best = ids.setdefault(_strip(key), None)
+        if not _missing(entity):
+            ids[_strip(key)] = min(best, _strip(entity)) if best is not None else _strip(entity)
+
+    def resolved(prefix, fallback):
+        out = []
+        for k, e in ids.items():
+            if e is not None:
+                out.append((k, e, "entity_id"))
+            elif prefix is not None:
+                out.append((k, prefix + k, "prefix"))
+            else:
+                out.append((k, fallback, "default"))
+        return sorted(out, key=repr)
+
+    for prefix, fallback in ((None, None), ("goal:", None), (None, "unknown")):
+        got = sorted((tuple(r) for r in jobs.resolve_entity_ids(spark, path, prefix, fallback).collect()), key=repr)
+        assert got == resolved(prefix, fallback)
+
+    urls = sorted(tuple(r) for r in jobs.goal_urls(spark, path, "https://goals.example.org//", "acme", "eu").collect())
+    assert urls == sorted((k, f"https://goals.example.org/o/acme/s/eu/goal/{k}") for k in ids)
+    blank = jobs.goal_urls(spark, path, "https://goals.example.org", "", "eu", placeholder="n/a").collect()
+    assert {r["url"] for r in blank} <= {"n/a"} and len(blank) == len(ids)

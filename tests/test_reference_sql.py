@@ -54,6 +54,13 @@ CASES = [
     (jobs.cohort_goal_forest_report, ref.COHORT_GOAL_FOREST_REPORT_SQL),
     (jobs.sibling_order, ref.SIBLING_ORDER_SQL),
     (jobs.subtree_goals, ref.SUBTREE_GOALS_SQL),
+    (jobs.newest_export_file, ref.NEWEST_EXPORT_FILE_SQL),
+    (jobs.newest_export_audit, ref.NEWEST_EXPORT_AUDIT_SQL),
+    (jobs.retain_snapshots, ref.RETAIN_SNAPSHOTS_SQL),
+    (jobs.resolve_entity_ids, ref.RESOLVE_ENTITY_IDS_SQL),
+    (jobs.active_goal_responses, ref.ACTIVE_GOAL_RESPONSES_SQL),
+    (jobs.seed_keys, ref.SEED_KEYS_SQL),
+    (jobs.crawl_snapshot_parity, ref.CRAWL_SNAPSHOT_PARITY_SQL),
 ]
 
 
