@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalscope.operators import snapshots
-from goalscope.sources.exports import scan_export
+from goalscope.sources.exports import CSV_READ_OPTIONS, scan_export
 
 ROSTER_SCHEMA = "team string, name string, role string"
 
@@ -40,6 +40,11 @@ DIRECTORY_SCHEMA = (
 
 VIEW_NAMES = ("goal_snapshots", "goals_typed", "goals_latest", "team_roster")
 
+# Fetch times in landed JSON carry microseconds and no zone; writers use the
+# same options so a round trip keeps every digit.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def newest_landed_file(spark: SparkSession, folder: str, pattern: str = "export-*.csv") -> str:
     """Path of the most recently modified file matching ``pattern`` under ``folder``.
@@ -68,18 +73,18 @@ def scan_newest_export(spark: SparkSession, folder: str, pattern: str = "export-
 
 
 def scan_roster(spark: SparkSession, path: str) -> DataFrame:
-    """The team roster CSV as (team, name, role) strings."""
-    return spark.read.schema(ROSTER_SCHEMA).option("header", "true").csv(path)
+    """The team roster CSV as (team, name, role) strings, padding kept (names match as text)."""
+    return spark.read.schema(ROSTER_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def scan_goal_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed goal responses (JSON lines) with the declared document schema."""
-    return spark.read.schema(RESPONSE_SCHEMA).json(path)
+    return spark.read.schema(RESPONSE_SCHEMA).options(**JSON_OPTIONS).json(path)
 
 
 def scan_directory_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed directory pages (JSON lines) listing the crawl's seed keys."""
-    return spark.read.schema(DIRECTORY_SCHEMA).json(path)
+    return spark.read.schema(DIRECTORY_SCHEMA).options(**JSON_OPTIONS).json(path)
 
 
 def register_views(raw: DataFrame, roster: DataFrame) -> tuple[str, ...]:
