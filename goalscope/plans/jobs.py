@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import parse_stamp, utrim
-from goalscope.operators import audit, coverage, crawl, hierarchy, messages, reports, roster as roster_ops, snapshots
+from goalscope.operators import audit, changes, coverage, crawl, hierarchy, messages, reports, roster as roster_ops, snapshots
 from goalscope.plans.inputs import GoalInputs
 from goalscope.session import materialize, shared_output_dir
 from goalscope.sources import exports, history, tables
@@ -247,6 +247,29 @@ def goals_fixed_since_previous_run(spark: SparkSession, data_dir: str) -> DataFr
     return reports.goals_fixed_since_previous_run(audited, runs[0], runs[1])
 
 
+def goal_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals added, removed or edited between the two newest runs, with the edited fields."""
+    g = _inputs(spark, data_dir)
+    runs = snapshots.newest_stamps(g.raw, 2)
+    if len(runs) < 2:
+        runs = runs + runs
+    return changes.goal_changes(g.raw, runs[0], runs[1])
+
+
+def owner_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and trimmed owner: team goals and healthy share over all history, current roster."""
+    audited = _inputs(spark, data_dir).history_team_audited().withColumn("owner", utrim("owner"))
+    return reports.run_health(audited, ["created_at", "owner"]).select(
+        "created_at", "owner", "total_okrs", "healthy_okrs", "health_percentage"
+    )
+
+
+def late_export_files(spark: SparkSession, data_dir: str, max_delay_hours: float = 24.0) -> DataFrame:
+    """Export files that landed more than a day (by default) after their run stamp."""
+    late = changes.late_export_files(_inputs(spark, data_dir).raw, max_delay_hours)
+    return late.select("source_file", "created_at", _as_instant("landed_at"), "delay_hours")
+
+
 # --- goal hierarchy -----------------------------------------------------------
 
 

@@ -490,3 +490,60 @@ export AS (SELECT DISTINCT {_trim('goal_key')} AS goal_key FROM latest)
 SELECT coalesce(c.goal_key, e.goal_key) AS goal_key, c.goal_key IS NOT NULL AS in_crawl,
   e.goal_key IS NOT NULL AS in_export
 FROM crawl c FULL OUTER JOIN export e ON c.goal_key = e.goal_key"""
+
+# --- changes between runs ----------------------------------------------------------
+
+_RUNS2 = "(SELECT DISTINCT created_at FROM goal_snapshots ORDER BY created_at DESC LIMIT 2)"
+
+_TRACKED = ("owner", "name", "parent_goal", "target_date", "progress_type", "teams", "lineage")
+
+
+# Rows equal on (parent_goal, name, owner) are told apart by the remaining
+# columns in table order, NULLs first, as the job's struct minimum does.
+_TIES = ", ".join(f"{c} NULLS FIRST" for c in (
+    "created_at", "owner", "target_date", "name", "parent_goal", "sub_goals", "tags", "progress_type",
+    "teams", "start_date", "creation_date", "lineage", "entity_id", "source_file", "landed_at",
+))
+
+
+def _run_goals(which: str) -> str:
+    pick = "max" if which == "newer" else "min"
+    fields = ", ".join(f"CASE WHEN {_missing(c)} THEN NULL ELSE {_trim(c)} END AS {c}" for c in _TRACKED)
+    return f"""
+{which} AS (
+  SELECT {_trim('goal_key')} AS goal_key, {fields},
+    row_number() OVER (PARTITION BY {_trim('goal_key')}
+      ORDER BY parent_goal NULLS LAST, name NULLS LAST, owner NULLS LAST, {_TIES}) AS rn
+  FROM goal_snapshots
+  WHERE created_at = (SELECT {pick}(created_at) FROM {_RUNS2}) AND NOT {_missing('goal_key')}
+)"""
+
+
+_DIFFS = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _TRACKED)
+
+GOAL_CHANGES_BETWEEN_RUNS_SQL = "WITH " + _run_goals("newer") + "," + _run_goals("older") + f""",
+n AS (SELECT * FROM newer WHERE rn = 1),
+o AS (SELECT * FROM older WHERE rn = 1),
+j AS (
+  SELECT coalesce(n.goal_key, o.goal_key) AS goal_key,
+    CASE WHEN o.goal_key IS NULL THEN 'added' WHEN n.goal_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    list_filter([{_DIFFS}], lambda x: x IS NOT NULL) AS diffs
+  FROM n FULL OUTER JOIN o ON n.goal_key = o.goal_key
+)
+SELECT goal_key, change, CASE WHEN change = 'changed' THEN diffs ELSE []::VARCHAR[] END AS changed_fields
+FROM j WHERE change <> 'changed' OR len(diffs) > 0"""
+
+OWNER_HEALTH_TREND_SQL = _HISTORY + f"""
+SELECT created_at, {_trim('owner')} AS owner, count(*) AS total_okrs,
+  count(*) FILTER (WHERE is_healthy) AS healthy_okrs,
+  {_pct('count(*) FILTER (WHERE is_healthy)', 'count(*)')} AS health_percentage
+FROM audited GROUP BY 1, 2"""
+
+LATE_EXPORT_FILES_SQL = """
+WITH files AS (
+  SELECT source_file, min(created_at) AS created_at, max(landed_at) AS landed_at FROM goal_snapshots GROUP BY 1
+)
+SELECT source_file, created_at, landed_at,
+  (epoch_us(landed_at) - epoch_us(strptime(created_at, '%Y%m%d%H%M'))) / 3600000000.0 AS delay_hours
+FROM files
+WHERE (epoch_us(landed_at) - epoch_us(strptime(created_at, '%Y%m%d%H%M'))) / 3600000000.0 > 24"""

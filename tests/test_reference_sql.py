@@ -61,6 +61,9 @@ CASES = [
     (jobs.active_goal_responses, ref.ACTIVE_GOAL_RESPONSES_SQL),
     (jobs.seed_keys, ref.SEED_KEYS_SQL),
     (jobs.crawl_snapshot_parity, ref.CRAWL_SNAPSHOT_PARITY_SQL),
+    (jobs.goal_changes_between_runs, ref.GOAL_CHANGES_BETWEEN_RUNS_SQL),
+    (jobs.owner_health_trend, ref.OWNER_HEALTH_TREND_SQL),
+    (jobs.late_export_files, ref.LATE_EXPORT_FILES_SQL),
 ]
 
 
