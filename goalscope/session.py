@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are written for: adaptive execution re-plans joins
@@ -68,14 +67,10 @@ def shared_output_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
-    The rows are persisted first, so writing the checkpoint reads them back
-    instead of computing the plan a second time; the persisted copy is
-    dropped once the checkpoint holds the rows.  The result's lineage starts
-    at the checkpoint, so a lost executor re-reads files instead of
-    recomputing earlier steps.
+    The result's lineage starts at the checkpoint, so plans stay short in
+    iterative jobs and a lost executor re-reads files instead of
+    recomputing earlier steps.  (Persisting before the checkpoint was
+    measured to be slower for the small per-level frames of tree walks.)
     """
     checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    written = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return written
+    return df.checkpoint(eager=True)
