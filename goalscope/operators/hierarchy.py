@@ -3,9 +3,11 @@
 All operators start from ``snapshots.dedupe_goals`` (one row per trimmed
 key, so every goal has at most one parent).  A goal with no parent is a
 root; a goal whose parent key names no goal is an orphan and not a root.
-Walks use ``frontier.walk``; sibling positions and outline line numbers use
-the distributed numbering in ``ordering``, so a parent with a huge number of
-children or a very large forest never lands in one task.
+Walks use ``frontier.walk``.  The cohort forest and its outline come from a
+single downward walk that carries each goal's ancestor path.  Sibling
+positions and outline line numbers use the distributed numbering in
+``ordering``, so a parent with a huge number of children or a very large
+forest never lands in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from goalscope.functions.text import clean_or_null, present, utrim
 from goalscope.operators.frontier import walk
 from goalscope.operators.ordering import number_rows
 from goalscope.operators.roster import cohort_owned
-from goalscope.session import checkpoint_root
+from goalscope.session import checkpoint_root, materialize
 
 
 def goal_nodes(goals: DataFrame) -> DataFrame:
@@ -101,25 +103,50 @@ def cohort_related_goals(goals: DataFrame, cohort: DataFrame) -> DataFrame:
     return related.join(nodes.select("goal_key", "cohort_owned"), "goal_key", "inner")
 
 
-def cohort_forest(goals: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Trees of cohort-related goals from their roots.
+def rooted_forest(goals: DataFrame) -> DataFrame:
+    """Every goal reachable from a root, with its root, level, parent and ancestor path.
 
-    Returns goal_key, root_key, level (0 at the root), parent_key, plus the
-    trimmed goal name and owner for the outline.  Orphans and goals that sit
-    only on cycles are never reached from a root.
+    One downward walk from all roots at once; ``path`` lists the keys from
+    the root to the goal itself.  Goals under an orphan or only on a cycle
+    are not reached.
     """
     nodes = goal_nodes(goals)
-    related = cohort_related_goals(goals, cohort).select("goal_key")
-    rel_nodes = nodes.join(related, "goal_key", "left_semi").checkpoint(eager=True)
-    down = child_edges(rel_nodes).where(F.col("src") != F.col("dst"))
-    starts = rel_nodes.where(F.col("parent_key").isNull()).select(
-        F.col("goal_key").alias("root_key"), F.col("goal_key").alias("node"),
+    down = child_edges(nodes).where(F.col("src") != F.col("dst"))
+    starts = nodes.where(F.col("parent_key").isNull()).select(
+        F.col("goal_key").alias("node"),
+        F.col("goal_key").alias("root_key"),
         F.lit(None).cast("string").alias("parent_key"),
+        F.array(F.col("goal_key")).alias("path"),
     )
-    tree = walk(starts, down, group=["root_key"], carry={"parent_key": lambda f, e: F.col("f.node")})
+    carry = {
+        "root_key": lambda f, e: F.col("f.root_key"),
+        "parent_key": lambda f, e: F.col("f.node"),
+        "path": lambda f, e: F.concat(F.col("f.path"), F.array(F.col("e.dst"))),
+    }
+    tree = walk(starts, down, carry=carry)
     return tree.select(
-        F.col("node").alias("goal_key"), "root_key", F.col("depth").alias("level"), "parent_key"
-    ).join(rel_nodes.select("goal_key", "goal_name", "owner"), "goal_key", "inner")
+        F.col("node").alias("goal_key"), "root_key", F.col("depth").alias("level"), "parent_key", "path"
+    )
+
+
+def cohort_forest(goals: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Trees of cohort-related goals from their roots.
+
+    Returns goal_key, root_key, level (0 at the root), parent_key and the
+    ancestor path, plus the trimmed goal name and owner for the outline.
+    A goal is related when it or a descendant is owned by the cohort; every
+    ancestor of a related goal is related too, so the related part of the
+    rooted forest is exactly the union of the paths of cohort-owned goals.
+    That needs one downward walk and no upward one.  Orphans and goals that
+    sit only on cycles are never reached from a root.
+    """
+    nodes = cohort_owned(goal_nodes(goals), cohort)
+    forest = materialize(rooted_forest(goals))
+    owned = forest.join(nodes.where("cohort_owned").select("goal_key"), "goal_key", "left_semi")
+    related = owned.select(F.explode("path").alias("goal_key")).distinct()
+    return forest.join(related, "goal_key", "left_semi").join(
+        nodes.select("goal_key", "goal_name", "owner"), "goal_key", "inner"
+    )
 
 
 def sibling_order(forest: DataFrame) -> DataFrame:
@@ -156,28 +183,32 @@ ELBOW = "└── "
 def forest_outline(forest: DataFrame) -> DataFrame:
     """Printable outline: one line per goal in pre-order, siblings by (name, key).
 
-    The prefix of each line is carried down the tree level by level: a
-    child's prefix is its parent's prefix plus a bar when the parent has
-    later siblings (blank otherwise); roots have none.  Line numbers come
-    from a global numbering by the root-to-goal path of (name, key) pairs.
+    Each goal's line is built from its ancestor path, with no further walk.
+    The path is exploded, joined to the sibling flags and gathered back per
+    goal (at most the tree depth rows each), in path order.  The prefix is a
+    bar for every ancestor below the root that has later siblings and blank
+    space for the others.  The pre-order sort key is the path of
+    (name, key) steps, and line numbers come from a global numbering by it.
     """
     checkpoint_root(forest.sparkSession)
-    ordered = sibling_order(forest).checkpoint(eager=True)
-    step = F.struct(
-        F.col("goal_name").isNull().alias("z"), F.col("goal_name").alias("n"), F.col("goal_key").alias("k")
+    ordered = materialize(sibling_order(forest))
+    steps = ordered.select(
+        F.col("goal_key").alias("_anc"),
+        F.struct(
+            F.col("goal_name").isNull().alias("z"), F.col("goal_name").alias("n"), F.col("goal_key").alias("k")
+        ).alias("_step"),
+        F.when(F.col("is_last"), F.lit(BLANK)).otherwise(F.lit(VERTICAL)).alias("_mark"),
     )
-    starts = ordered.where(F.col("parent_key").isNull()).select(
-        F.col("goal_key").alias("node"),
-        F.array(step).alias("path"),
-        F.lit("").alias("line_prefix"),
-        "is_last",
+    exploded = ordered.select("goal_key", "level", F.posexplode("path").alias("_pos", "_anc"))
+    gathered = exploded.join(steps, "_anc", "inner").groupBy("goal_key").agg(
+        F.sort_array(F.collect_list(F.struct("_pos", "_step", "_mark", "level"))).alias("_items")
     )
-    edges = ordered.where(F.col("parent_key").isNotNull()).select(
-        F.col("parent_key").alias("src"), F.col("goal_key").alias("dst"),
-        step.alias("step"), "is_last",
+    sort_path = F.transform("_items", lambda x: x["_step"])
+    marks = F.transform(
+        F.filter("_items", lambda x: (x["_pos"] >= 1) & (x["_pos"] < x["level"])), lambda x: x["_mark"]
     )
-    carried = walk(starts, edges, carry=_outline_carry()).drop("is_last")
-    lines = carried.join(ordered.select(F.col("goal_key").alias("node"), "goal_name", "owner", "is_last", "parent_key"), "node")
+    prefixes = gathered.select("goal_key", sort_path.alias("sort_path"), F.array_join(marks, "").alias("line_prefix"))
+    lines = prefixes.join(ordered.select("goal_key", "goal_name", "owner", "is_last", "parent_key"), "goal_key")
     owner = utrim("owner")
     suffix = F.when(present("owner"), F.concat(F.lit(" ("), owner, F.lit(")"))).otherwise(F.lit(""))
     connector = F.when(F.col("is_last"), F.lit(ELBOW)).otherwise(F.lit(TEE))
@@ -186,27 +217,10 @@ def forest_outline(forest: DataFrame) -> DataFrame:
     text = F.when(
         F.col("parent_key").isNull(), F.concat(name, suffix)
     ).otherwise(F.concat(F.col("line_prefix"), connector, name, suffix))
-    numbered = number_rows(lines.select(F.col("node").alias("goal_key"), "path", text.alias("line")), [F.col("path")], "line_no")
+    numbered = number_rows(lines.select("goal_key", "sort_path", text.alias("line")), [F.col("sort_path")], "line_no")
     return numbered.select("line_no", "goal_key", "line")
 
 
-def _outline_carry() -> dict:
-    """Carried values for the outline walk.
-
-    ``line_prefix`` is the prefix printed before a goal's connector: the
-    parent's line prefix plus the parent's own continuation mark (bar when
-    the parent is not the last sibling, blank when it is), except that the
-    root contributes nothing.
-    """
-    return {
-        "path": lambda f, e: F.concat(F.col("f.path"), F.array(F.col("e.step"))),
-        "line_prefix": lambda f, e: F.when(F.col("f.depth") == 0, F.lit("")).otherwise(
-            F.concat(F.col("f.line_prefix"), F.when(F.col("f.is_last"), F.lit(BLANK)).otherwise(F.lit(VERTICAL)))
-        ),
-        "is_last": lambda f, e: F.col("e.is_last"),
-    }
-
-
 def forest_sizes(forest: DataFrame) -> DataFrame:
     """Goals per tree plus a summary row with a NULL root_key holding the total."""
     per_tree = forest.groupBy("root_key").agg(F.count(F.lit(1)).alias("tree_goals"))
