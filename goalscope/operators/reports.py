@@ -59,12 +59,25 @@ def team_health(audited: DataFrame) -> DataFrame:
     ``is_total`` marks the summary row, so a real team that happens to be
     called TOTAL stays distinguishable and sorts among the teams.
     """
-    per_team = audited.groupBy("team_name").agg(*_health_counts())
-    total = per_team.agg(
-        F.coalesce(F.sum("total_okrs"), F.lit(0)).cast("bigint").alias("total_okrs"),
-        F.coalesce(F.sum("healthy_okrs"), F.lit(0)).cast("bigint").alias("healthy_okrs"),
-    ).select(F.lit(TOTAL_LABEL).alias("team_name"), "total_okrs", "healthy_okrs", F.lit(True).alias("is_total"))
-    rows = per_team.withColumn("is_total", F.lit(False)).unionByName(total)
+    # One pass: rollup gives the per-team rows and the grand total together.
+    # A zero total row is added so TOTAL exists on empty input; the final
+    # aggregation only sees one row per team plus two.
+    grouped = audited.rollup("team_name").agg(*_health_counts(), F.grouping("team_name").alias("_rolled"))
+    zero = audited.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("team_name"),
+        F.lit(0).cast("bigint").alias("total_okrs"),
+        F.lit(0).cast("bigint").alias("healthy_okrs"),
+        F.lit(1).cast(grouped.schema["_rolled"].dataType).alias("_rolled"),
+    )
+    merged = grouped.unionByName(zero).groupBy("team_name", "_rolled").agg(
+        F.sum("total_okrs").cast("bigint").alias("total_okrs"),
+        F.sum("healthy_okrs").cast("bigint").alias("healthy_okrs"),
+    )
+    is_total = F.col("_rolled") == 1
+    rows = merged.select(
+        F.when(is_total, F.lit(TOTAL_LABEL)).otherwise(F.col("team_name")).alias("team_name"),
+        "total_okrs", "healthy_okrs", is_total.alias("is_total"),
+    )
     return rows.select(
         "team_name",
         "total_okrs",
