@@ -419,7 +419,7 @@ SELECT t.goal_key, t.parent_key,
   position = count(*) OVER (PARTITION BY t.parent_key) AS is_last
 FROM tree t JOIN goals g USING (goal_key)"""
 
-SUBTREE_GOALS_SQL = WITH_GOALS + """,
+_SUBTREE_WALK = """
 starts AS (SELECT DISTINCT a.objective, g.goal_key FROM anchors a JOIN goals g ON g.goal_name = a.main_goal),
 walk(objective, goal_key, depth, path) AS (
   SELECT objective, goal_key, 0::BIGINT, [goal_key] FROM starts
@@ -427,9 +427,25 @@ walk(objective, goal_key, depth, path) AS (
   SELECT w.objective, c.goal_key, w.depth + 1, list_append(w.path, c.goal_key)
   FROM walk w JOIN goals c ON c.parent_key = w.goal_key
   WHERE c.goal_key <> c.parent_key AND NOT list_contains(w.path, c.goal_key)
-)
+)"""
+
+SUBTREE_GOALS_SQL = WITH_GOALS + "," + _SUBTREE_WALK + """
 SELECT objective, goal_key, min(depth) AS depth FROM walk GROUP BY objective, goal_key"""
 
+CONTRIBUTING_EXAMPLES_SQL = WITH_GOALS + "," + _SUBTREE_WALK + f""",
+cohort AS (SELECT DISTINCT {_trim('name')} AS name FROM roster WHERE name IS NOT NULL AND team IN (SELECT team FROM cohort_teams)),
+owned AS (
+  SELECT DISTINCT w.objective, g.goal_key, g.goal_name, g.owner FROM walk w JOIN goals g USING (goal_key)
+  WHERE {_trim('g.owner')} IN (SELECT name FROM cohort)
+),
+examples AS (
+  SELECT objective, row_number() OVER (PARTITION BY objective ORDER BY goal_key) AS rank, goal_key,
+    CASE WHEN length(goal_name) > 60 THEN substr(goal_name, 1, 60) || '...' ELSE goal_name END AS goal_name,
+    {_trim('owner')} AS owner
+  FROM owned
+)
+SELECT * FROM examples WHERE rank <= 10"""
+
 # --- files, retention and landed responses -------------------------------------
 
 NEWEST_EXPORT_FILE_SQL = """

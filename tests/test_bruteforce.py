@@ -414,3 +414,89 @@ def test_entity_ids_and_urls(spark, folder):
     assert urls == sorted((k, f"https://goals.example.org/o/acme/s/eu/goal/{k}") for k in ids)
     blank = jobs.goal_urls(spark, path, "https://goals.example.org", "", "eu", placeholder="n/a").collect()
     assert {r["url"] for r in blank} <= {"n/a"} and len(blank) == len(ids)
+
+
+# --- flattening and encoding landed responses ---------------------------------------
+
+
+def _edge_values(block, field):
+    out = []
+    for e in ((block or {}).get("edges")) or []:
+        value = ((e or {}).get("node") or {}).get(field)
+        if value:
+            out.append(value)
+    return out
+
+
+def _flat(goal):
+    return {
+        "goal_key": goal.get("key"),
+        "entity_id": goal.get("id"),
+        "name": goal.get("name"),
+        "owner": ((goal.get("owner") or {}).get("pii") or {}).get("name"),
+        "archived": goal.get("archived") is True,
+        "target_date": goal.get("targetDate"),
+        "start_date": goal.get("startDate"),
+        "creation_date": goal.get("creationDate"),
+        "progress_type": (goal.get("progress") or {}).get("type"),
+        "parent_goal": (goal.get("parentGoal") or {}).get("key"),
+        "sub_goals": _edge_values(goal.get("subGoals"), "key"),
+        "tags": _edge_values(goal.get("tags"), "name"),
+        "teams": _edge_values(goal.get("teamsV2"), "name"),
+        "lineage": _first_value(goal),
+    }
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flatten_goals(spark, folder):
+    path = data_dir(folder)
+    responses = _responses(duck(path))
+    df = jobs.flatten_goals(spark, path)
+    cols = [c for c in df.columns if c != "request_key"]
+    want = sorted(((k, *[_flat(g)[c] for c in cols]) for k, g in responses.items()), key=repr)
+    got = sorted(((r["request_key"], *[r[c] for c in cols]) for r in df.collect()), key=repr)
+    assert got == want
+
+
+def _text(v):
+    return v if v else "null"
+
+
+def _export_row(goal, stamp, key, owner):
+    flat = _flat(goal)
+    name = flat["name"].replace(",", ";") if flat["name"] is not None else None
+    return (
+        stamp, owner, key, _text(flat["target_date"]), _text(name), _text(flat["parent_goal"]),
+        _text(";".join(flat["sub_goals"])), _text(";".join(flat["tags"])), _text(flat["progress_type"]),
+        _text(";".join(flat["teams"])), _text(flat["start_date"]), _text(flat["creation_date"]),
+        _text(flat["lineage"]), _text(flat["entity_id"]),
+    )
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_encode_export_rows_and_crawl_rows(spark, folder):
+    path = data_dir(folder)
+    depth, responses = _bfs(duck(path), skip_archived=False)
+    stamp = "202501010000"
+    live = {k: g for k, g in responses.items() if g.get("archived") is not True}
+
+    def owner_of(goal):
+        return ((goal.get("owner") or {}).get("pii") or {}).get("name")
+
+    want = sorted(
+        ((k, *_export_row(g, stamp, _text(g.get("key")), _text(owner_of(g) and owner_of(g).replace(",", ";"))))
+         for k, g in live.items()),
+        key=repr,
+    )
+    got = sorted((tuple(r) for r in jobs.encode_export_rows(spark, path, stamp).collect()), key=repr)
+    assert got == want
+
+    def crawl_owner(goal):
+        owner = owner_of(goal)
+        return None if owner is None else _strip(owner).replace(",", ";")
+
+    want_crawl = sorted(
+        (_export_row(g, stamp, k, crawl_owner(g)) for k, g in live.items() if k in depth), key=repr
+    )
+    got_crawl = sorted((tuple(r) for r in jobs.crawl_goal_tree_to_snapshot(spark, path, stamp).collect()), key=repr)
+    assert got_crawl == want_crawl

@@ -54,6 +54,7 @@ CASES = [
     (jobs.cohort_goal_forest_report, ref.COHORT_GOAL_FOREST_REPORT_SQL),
     (jobs.sibling_order, ref.SIBLING_ORDER_SQL),
     (jobs.subtree_goals, ref.SUBTREE_GOALS_SQL),
+    (jobs.contributing_examples, ref.CONTRIBUTING_EXAMPLES_SQL),
     (jobs.newest_export_file, ref.NEWEST_EXPORT_FILE_SQL),
     (jobs.newest_export_audit, ref.NEWEST_EXPORT_AUDIT_SQL),
     (jobs.retain_snapshots, ref.RETAIN_SNAPSHOTS_SQL),
