@@ -128,12 +128,16 @@ TYPED_COLUMNS = (
 )
 
 
-def type_goals(raw: DataFrame) -> DataFrame:
+def type_goals(raw: DataFrame, on_error: str = "null") -> DataFrame:
     """The typed projection of raw export rows with a usable key.
 
     Adds ``_bad_parse``: true when a present date, time or stamp did not
-    parse; such rows carry NULL there and are quarantined by the loader.
+    parse.  With ``on_error="null"`` such rows carry NULL there (the loader
+    quarantines them); with ``on_error="fail"`` the first such row fails
+    the query, as a strict warehouse load would.
     """
+    if on_error not in ("null", "fail"):
+        raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
     healthy = (
         present("name")
         & present("target_date")
@@ -149,7 +153,7 @@ def type_goals(raw: DataFrame) -> DataFrame:
         | (present("creation_date") & parse_creation_time("creation_date").isNull())
     )
     kept_or_null = lambda c: F.when(present(c), F.col(c)).alias(c)
-    return drop_invalid_keys(raw).select(
+    typed = drop_invalid_keys(raw).select(
         "created_at",
         parse_stamp("created_at").alias("scraped_at"),
         utrim("owner").alias("owner"),
@@ -172,6 +176,10 @@ def type_goals(raw: DataFrame) -> DataFrame:
         F.when(healthy, F.lit("healthy")).otherwise(F.lit("needs_attention")).alias("health_status"),
         bad_parse.alias("_bad_parse"),
     )
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("unparsable date or time in goal "), utrim("goal_key")))
+        typed = typed.withColumn("_bad_parse", F.when(F.col("_bad_parse"), failure).otherwise(F.lit(False)))
+    return typed
 
 
 def retain_snapshots(raw: DataFrame, as_of, days: int = 90) -> DataFrame:

@@ -45,15 +45,19 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
+def typed_rows(raw: DataFrame, on_error: str = "null") -> DataFrame:
     """Typed history rows plus the quarantine flag, in table order."""
-    typed = type_goals(raw).withColumnRenamed("_bad_parse", QUARANTINE_FLAG)
+    typed = type_goals(raw, on_error).withColumnRenamed("_bad_parse", QUARANTINE_FLAG)
     return typed.select(*TYPED_COLUMNS, QUARANTINE_FLAG)
 
 
-def write_history(raw: DataFrame, path: str, quarantine_path: str | None = None) -> str:
-    """Replace the history at ``path`` with the typed rows of ``raw``, partitioned by run."""
-    rows = typed_rows(raw)
+def write_history(raw: DataFrame, path: str, quarantine_path: str | None = None, on_error: str = "null") -> str:
+    """Replace the history at ``path`` with the typed rows of ``raw``, partitioned by run.
+
+    ``on_error="fail"`` makes an unparsable date or time fail the load
+    instead of quarantining the row.
+    """
+    rows = typed_rows(raw, on_error)
     rows.write.mode("overwrite").partitionBy("created_at").parquet(path)
     if quarantine_path is not None:
         read_history(raw.sparkSession, path, include_flag=True).where(F.col(QUARANTINE_FLAG)).drop(

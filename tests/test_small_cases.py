@@ -63,3 +63,21 @@ def test_number_rows_is_a_global_order_even_with_one_hot_key(spark):
     got = sorted((r["pos"], r["owner"], r["n"]) for r in numbered)
     want = [(i + 1, o, n) for i, (o, n) in enumerate(sorted(rows))]
     assert got == want
+
+
+def test_typing_nulls_or_fails_on_a_bad_date(spark):
+    from goalscope.operators import snapshots
+    from goalscope.sources.tables import EXPORT_COLUMNS
+
+    # Made-up export rows; the second has an impossible day.
+    base = ["202501010800", "Ana", "K-1", "2025-7-1", "n", "P", "null", "null", "MANUAL", "T", "2025-01-01",
+            "2024-01-01T10:00:00.5+02:00", "org", "e1"]
+    bad = list(base)
+    bad[2], bad[3] = "K-2", "2025-02-30"
+    raw = spark.createDataFrame([base, bad], ", ".join(f"{c} string" for c in EXPORT_COLUMNS))
+    typed = {r["goal_key"]: r for r in snapshots.type_goals(raw).collect()}
+    assert str(typed["K-1"]["target_date"]) == "2025-07-01" and not typed["K-1"]["_bad_parse"]
+    assert str(typed["K-1"]["creation_date"]) == "2024-01-01 10:00:00"
+    assert typed["K-2"]["target_date"] is None and typed["K-2"]["_bad_parse"]
+    with pytest.raises(Exception, match="unparsable date"):
+        snapshots.type_goals(raw, on_error="fail").collect()
