@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import parse_stamp, utrim
-from goalscope.operators import audit, changes, coverage, crawl, hierarchy, messages, reports, roster as roster_ops, snapshots
+from goalscope.operators import (
+    audit, changes, coverage, crawl, hierarchy, hygiene, messages, reports, roster as roster_ops, snapshots,
+)
 from goalscope.plans.inputs import GoalInputs
 from goalscope.session import materialize, shared_output_dir
 from goalscope.sources import exports, history, tables
@@ -270,6 +272,17 @@ def late_export_files(spark: SparkSession, data_dir: str, max_delay_hours: float
     return late.select("source_file", "created_at", _as_instant("landed_at"), "delay_hours")
 
 
+def overdue_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals of the newest run whose target date has passed, by how many days."""
+    return hygiene.overdue_goals(_inputs(spark, data_dir).latest)
+
+
+def unknown_goal_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team names written on the newest run's goals that match no roster team."""
+    g = _inputs(spark, data_dir)
+    return hygiene.unknown_goal_teams(g.latest, g.roster)
+
+
 # --- goal hierarchy -----------------------------------------------------------
 
 

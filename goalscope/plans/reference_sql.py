@@ -563,3 +563,31 @@ SELECT source_file, created_at, landed_at,
   (epoch_us(landed_at) - epoch_us(strptime(created_at, '%Y%m%d%H%M'))) / 3600000000.0 AS delay_hours
 FROM files
 WHERE (epoch_us(landed_at) - epoch_us(strptime(created_at, '%Y%m%d%H%M'))) / 3600000000.0 > 24"""
+
+# --- hygiene -----------------------------------------------------------------------
+
+OVERDUE_GOALS_SQL = WITH_LATEST + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {_trim('goal_key')}
+    ORDER BY parent_goal NULLS LAST, name NULLS LAST, owner NULLS LAST, {_TIES}) AS rn
+  FROM latest
+),
+g AS (
+  SELECT {_trim('goal_key')} AS goal_key, {_trim('owner')} AS owner,
+    CASE WHEN {_missing('target_date')} THEN NULL
+      ELSE try_strptime({_trim('target_date')}, '%Y-%m-%d')::DATE END AS target_date,
+    strptime(created_at, '%Y%m%d%H%M')::DATE AS run_day
+  FROM ranked WHERE rn = 1
+)
+SELECT goal_key, owner, target_date, date_diff('day', target_date, run_day) AS days_overdue
+FROM g WHERE date_diff('day', target_date, run_day) > 0"""
+
+UNKNOWN_GOAL_TEAMS_SQL = WITH_LATEST + f""",
+listed AS (
+  SELECT {_trim('goal_key')} AS goal_key, {_trim('t')} AS team_name
+  FROM (SELECT goal_key, unnest(string_split(teams, ';')) AS t FROM latest WHERE NOT {_missing('teams')})
+)
+SELECT team_name, count(DISTINCT goal_key) AS goals FROM listed
+WHERE length(team_name) > 0
+  AND team_name NOT IN (SELECT {_trim('team')} FROM roster WHERE team IS NOT NULL)
+GROUP BY 1"""
