@@ -1 +1 @@
-"""Jobs that read a data folder and return result DataFrames, plus their reference SQL."""
+"""Jobs that read a data folder and return result DataFrames, plus SQL stating their results."""

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``jobs.py``, in the DuckDB dialect.
+"""SQL stating what each job in ``jobs.py`` returns, in the DuckDB dialect.
 
 Each constant states, in plain SQL over the same tables (registered as
 views under their table names), what one job returns.  The tests run both

@@ -16,7 +16,7 @@ import pytest
 
 from goalscope.functions.text import UNICODE_WHITESPACE
 from goalscope.plans import jobs
-from goalscope.plans import reference_sql as ref
+from goalscope.plans import result_sql as ref
 
 from conftest import data_dir, duck
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from goalscope.plans import jobs, reference_sql as ref
+from goalscope.plans import jobs, result_sql as ref
 
 from conftest import assert_same_rows, data_dir, duck
 
@@ -72,6 +72,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_result_sql(spark, folder, job, sql):
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
