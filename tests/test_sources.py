@@ -93,3 +93,16 @@ def test_newest_landed_file_and_views(spark):
     for name in names:
         assert spark.table(name).columns
     assert spark.sql("SELECT count(*) FROM goals_latest").first()[0] == jobs.latest_snapshot(spark, path).count()
+
+
+def test_scan_snapshots_rejects_a_short_row(spark):
+    # A made-up export whose second data row has only 13 fields.
+    out = _scratch()
+    good = ",".join(f'"{v}"' for v in ["202401010800", "Ana", "PAY-1", "2025-1-31", "n", "null", "null", "null",
+                                         "MANUAL", "Payments", "2024-01-01", "2024-01-01T10:00:00Z", "org", "e1"])
+    short = ",".join(good.split(",")[:13])
+    with open(os.path.join(out, "export-202401010800_processed.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(f'"{h}"' for h in exports.EXPORT_HEADER) + "\n" + good + "\n" + short + "\n")
+    with pytest.raises(Exception):
+        exports.scan_snapshots(spark, out).collect()
+    assert exports.scan_snapshots(spark, out, mode="PERMISSIVE").count() == 2
