@@ -50,10 +50,12 @@ class GoalInputs:
         """Latest goals, one row per trimmed key."""
         return snapshots.dedupe_goals(self.latest)
 
-    def team_rows(self, loose: bool = False) -> DataFrame:
+    def team_rows(self) -> DataFrame:
+        """Latest goals joined to roster entries by name, ignoring case and padding."""
         return roster_ops.team_goals(self.latest, self.roster)
 
     def team_audited(self, loose: bool = False) -> DataFrame:
+        """Team goals with the six rule flags (``loose`` also treats spreadsheet tokens as missing)."""
         return audit.with_rule_flags(self.team_rows(), loose=loose)
 
     def history_team_audited(self, runs: list[str] | None = None) -> DataFrame:
