@@ -3,8 +3,10 @@
 A goal is complete when it has a target date, teams, a parent goal, an
 owner, a progress metric (any type but NONE) and a lineage.  The rules are
 one ordered list, so flags, counts, label lists and check marks can never
-disagree.  Two tests of "missing" exist: the strict one of the warehouse
-reports and the loose one of the spreadsheet audit (``loose=True``).
+disagree.  Two tests of "missing" exist, chosen by profile: ``sql``, the
+strict one of the warehouse reports (only NULL, empty and 'null'), and
+``frame``, the loose one of the spreadsheet audit (also 'none', 'nan',
+'na' and 'n/a' in any case).
 """
 
 from __future__ import annotations
@@ -26,6 +28,16 @@ RULES = (
 FLAG_COLUMNS = tuple(flag for _, flag, _ in RULES)
 METRIC_LABEL = "Progress Type (Metric)"
 
+# Profiles: the warehouse reports' strict missing test, or the spreadsheet audit's loose one.
+PROFILES = ("sql", "frame")
+
+
+def is_loose(profile: str) -> bool:
+    """Whether a profile uses the loose missing-value test."""
+    if profile not in PROFILES:
+        raise ValueError(f"profile must be one of {PROFILES}, not {profile!r}")
+    return profile == "frame"
+
 
 def rule_passes(field: str, loose: bool = False) -> Column:
     if field == "progress_type":

@@ -259,9 +259,11 @@ def children_counts(latest: DataFrame, metric=None) -> DataFrame:
     )
 
 
-def child_metric_counts(latest: DataFrame) -> DataFrame:
+def child_metric_counts(latest: DataFrame, loose: bool = False) -> DataFrame:
+    """Per distinct trimmed key: child rows pointing to it and those with a metric (0 when none)."""
     keys = latest.select(utrim("goal_key").alias("goal_key")).distinct()
-    return keys.join(children_counts(latest), "goal_key", "left").select(
+    counts = children_counts(latest, has_metric("progress_type", loose=loose))
+    return keys.join(counts, "goal_key", "left").select(
         "goal_key",
         F.coalesce("children", F.lit(0)).cast("bigint").alias("children"),
         F.coalesce("children_with_metric", F.lit(0)).cast("bigint").alias("children_with_metric"),

@@ -89,11 +89,16 @@ def exclude_owners(goals: DataFrame, exclusions: DataFrame) -> DataFrame:
     return in_region(goals, exclusions, "_keep").where("_keep").drop("_keep")
 
 
-def people_without_goals(roster: DataFrame, latest: DataFrame) -> DataFrame:
-    """Distinct (team, trimmed name) of roster entries with a team whose person owns no goal."""
-    owners = latest.select(norm_key("owner").alias("_person")).distinct()
+def people_without_goals(roster: DataFrame, latest: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    """Distinct (team, trimmed name) of roster entries with a team whose person owns no goal.
+
+    Names match ignoring case by default (the warehouse report); with
+    ``case_sensitive`` the trimmed names must be equal (the spreadsheet audit).
+    """
+    key = utrim if case_sensitive else norm_key
+    owners = latest.select(key("owner").alias("_person")).distinct()
     people = roster.where(F.col("team").isNotNull()).select(
-        "team", utrim("name").alias("name"), norm_key("name").alias("_person")
+        "team", utrim("name").alias("name"), key("name").alias("_person")
     )
     return people.join(owners, "_person", "left_anti").select("team", "name").distinct()
 

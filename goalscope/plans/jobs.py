@@ -84,14 +84,15 @@ def retain_snapshots(spark: SparkSession, data_dir: str, as_of=None, days: int =
 # --- completeness audit -----------------------------------------------------
 
 
-def audit_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.audit_table(_inputs(spark, data_dir).team_audited())
+def audit_goals(spark: SparkSession, data_dir: str, profile: str = "sql") -> DataFrame:
+    """Per team goal, the six rule flags and how many fail, under the given missing-value profile."""
+    return reports.audit_table(_inputs(spark, data_dir).team_audited(loose=audit.is_loose(profile)))
 
 
-def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed labels per latest goal with the loose missing-value test."""
+def missing_fields(spark: SparkSession, data_dir: str, profile: str = "frame") -> DataFrame:
+    """Failed labels per latest goal; the spreadsheet profile's loose missing test by default."""
     latest = _inputs(spark, data_dir).latest
-    return audit.with_missing_fields(latest, loose=True).select(
+    return audit.with_missing_fields(latest, loose=audit.is_loose(profile)).select(
         utrim("goal_key").alias("goal_key"), "missing_fields", "is_sane"
     )
 
@@ -121,9 +122,10 @@ def member_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(utrim("goal_key").alias("goal_key"), utrim("owner").alias("owner"), "name")
 
 
-def people_without_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_without_goals(spark: SparkSession, data_dir: str, profile: str = "sql") -> DataFrame:
+    """Roster entries whose person owns no latest goal; ``frame`` matches names case-sensitively."""
     g = _inputs(spark, data_dir)
-    return roster_ops.people_without_goals(g.roster, g.latest)
+    return roster_ops.people_without_goals(g.roster, g.latest, case_sensitive=audit.is_loose(profile))
 
 
 def people_without_goals_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +188,9 @@ def rollup_ready_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rollup_ready_count(reports.rollup_candidates_observed(g.member_rows(), g.latest))
 
 
-def child_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.child_metric_counts(_inputs(spark, data_dir).latest)
+def child_metric_counts(spark: SparkSession, data_dir: str, profile: str = "sql") -> DataFrame:
+    """Per latest goal, its children and those with a metric, under the given missing-value profile."""
+    return reports.child_metric_counts(_inputs(spark, data_dir).latest, loose=audit.is_loose(profile))
 
 
 def declared_children_absent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -591,3 +591,34 @@ SELECT team_name, count(DISTINCT goal_key) AS goals FROM listed
 WHERE length(team_name) > 0
   AND team_name NOT IN (SELECT {_trim('team')} FROM roster WHERE team IS NOT NULL)
 GROUP BY 1"""
+
+# --- the spreadsheet ("frame") profile ------------------------------------------------
+
+AUDIT_GOALS_FRAME_SQL = WITH_LATEST + f""",
+team AS (
+  SELECT l.*, r.team AS team_name FROM latest l JOIN roster r ON lower({_trim('l.owner')}) = lower({_trim('r.name')})
+  WHERE r.team IS NOT NULL
+),
+flagged AS (SELECT *, {_flags(_loose_missing)} FROM team),
+audited AS (SELECT *, {_COUNT} AS missing_count, {_COUNT} = 0 AS is_healthy FROM flagged)
+SELECT {_trim('goal_key')} AS goal_key, team_name, has_target_date, has_teams, has_parent_goal, has_owner_set,
+  has_metric, has_lineage, missing_count, is_healthy
+FROM audited"""
+
+PEOPLE_WITHOUT_GOALS_FRAME_SQL = WITH_LATEST + f""",
+owners AS (SELECT DISTINCT {_trim('owner')} AS p FROM latest WHERE owner IS NOT NULL)
+SELECT DISTINCT team, {_trim('name')} AS name FROM roster
+WHERE team IS NOT NULL AND {_trim('name')} NOT IN (SELECT p FROM owners)"""
+
+CHILD_METRIC_COUNTS_FRAME_SQL = WITH_LATEST + f""",
+children AS (
+  SELECT {_trim('parent_goal')} AS goal_key, count(*) AS children,
+    count(*) FILTER (WHERE {_metric('progress_type', _loose_missing)}) AS children_with_metric
+  FROM latest WHERE NOT {_missing('parent_goal')} GROUP BY 1
+)
+SELECT k.goal_key, coalesce(c.children, 0) AS children, coalesce(c.children_with_metric, 0) AS children_with_metric
+FROM (SELECT DISTINCT {_trim('goal_key')} AS goal_key FROM latest) k LEFT JOIN children c USING (goal_key)"""
+
+MISSING_FIELDS_STRICT_SQL = WITH_LATEST + f""",
+f AS (SELECT *, {_flags()} FROM latest)
+SELECT {_trim('goal_key')} AS goal_key, {_LABELS} AS missing_fields, len({_LABELS}) = 0 AS is_sane FROM f"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from functools import partial, update_wrapper
+
 from goalscope.plans import jobs, result_sql as ref
 
 from conftest import assert_same_rows, data_dir, duck
@@ -70,6 +72,20 @@ CASES = [
 ]
 
 
+def _with_profile(job, profile):
+    fn = update_wrapper(partial(job, profile=profile), job)
+    fn.__name__ = f"{job.__name__}_{profile}"
+    return fn
+
+
+CASES += [
+    (_with_profile(jobs.audit_goals, "frame"), ref.AUDIT_GOALS_FRAME_SQL),
+    (_with_profile(jobs.people_without_goals, "frame"), ref.PEOPLE_WITHOUT_GOALS_FRAME_SQL),
+    (_with_profile(jobs.child_metric_counts, "frame"), ref.CHILD_METRIC_COUNTS_FRAME_SQL),
+    (_with_profile(jobs.missing_fields, "sql"), ref.MISSING_FIELDS_STRICT_SQL),
+]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_result_sql(spark, folder, job, sql):
