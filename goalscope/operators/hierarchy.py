@@ -73,16 +73,16 @@ def hierarchy_anomalies(goals: DataFrame) -> DataFrame:
     labelled = reached.select(F.col("node").alias("goal_key"), "kind")
 
     rest = edges.join(labelled, "goal_key", "left_anti").select("goal_key", "parent_key")
-    rest = rest.checkpoint(eager=True)
+    rest = materialize(rest)
     below = []
     current = rest
     while True:
         parents = current.select(F.col("parent_key").alias("goal_key")).distinct()
-        leaves = current.join(parents, "goal_key", "left_anti").checkpoint(eager=True)
+        leaves = materialize(current.join(parents, "goal_key", "left_anti"))
         if leaves.isEmpty():
             break
         below.append(leaves.select("goal_key"))
-        current = current.join(leaves.select("goal_key"), "goal_key", "left_anti").checkpoint(eager=True)
+        current = materialize(current.join(leaves.select("goal_key"), "goal_key", "left_anti"))
     on_cycle = current.select(
         "goal_key",
         F.when(F.col("parent_key") == F.col("goal_key"), F.lit("self_loop")).otherwise(F.lit("cycle")).alias("kind"),

@@ -159,7 +159,7 @@ def team_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_health_report(spark: SparkSession, data_dir: str, fmt: str = "csv", path: str | None = None) -> DataFrame:
     """Report 2 written as CSV or JSON in report order; returns the report."""
-    table = team_health(spark, data_dir).checkpoint(eager=True)
+    table = materialize(team_health(spark, data_dir))
     ordered = table.orderBy(F.col("team_name") == F.lit(reports.TOTAL_LABEL), F.desc("total_okrs"), "team_name")
     exports.write_report(ordered.coalesce(1), path or shared_output_dir(spark, "team_health"), fmt)
     return table
@@ -335,7 +335,7 @@ def cohort_goal_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table has one row per tree.
     """
     g = _inputs(spark, data_dir)
-    forest = _forest(g).checkpoint(eager=True)
+    forest = materialize(_forest(g))
     out = shared_output_dir(spark, "cohort_goal_forest")
     outline = hierarchy.forest_outline(forest)
     outline.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out}/outline")
@@ -425,7 +425,7 @@ def objective_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional coverage per objective; the same rows with tier advice are written beside it."""
     g = _inputs(spark, data_dir)
-    table = _regional_coverage(g).checkpoint(eager=True)
+    table = materialize(_regional_coverage(g))
     out = shared_output_dir(spark, "regional_coverage")
     coverage.with_tier_advice(table).write.mode("overwrite").json(f"{out}/with_advice")
     return table
@@ -478,7 +478,7 @@ def owner_fix_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _inputs(spark, data_dir)
     audited = g.team_audited()
     numbers = reports.number_owner_messages(audited)
-    digest = messages.numbered_digest(messages.owner_message_lines(audited), numbers).checkpoint(eager=True)
+    digest = materialize(messages.numbered_digest(messages.owner_message_lines(audited), numbers))
     out = shared_output_dir(spark, "owner_fix_messages")
     digest.orderBy("number", "line_no").select("line").write.mode("overwrite").text(f"{out}/digest")
     return digest
@@ -528,7 +528,7 @@ def encode_export_rows(spark: SparkSession, data_dir: str, stamp: str | None = N
     """Live responses as export rows, also written as one stamped CSV export."""
     g = _inputs(spark, data_dir)
     stamp = stamp or crawl_stamp(g)
-    rows = crawl.encode_export_rows(_responses(g), stamp).checkpoint(eager=True)
+    rows = materialize(crawl.encode_export_rows(_responses(g), stamp))
     exports.write_snapshot(rows, shared_output_dir(spark, "encoded_exports"), stamp)
     return rows
 
@@ -537,7 +537,7 @@ def crawl_goal_tree_to_snapshot(spark: SparkSession, data_dir: str, stamp: str |
     """Walk the landed tree from the seeds and write one live export row per reachable goal."""
     g = _inputs(spark, data_dir)
     stamp = stamp or crawl_stamp(g)
-    rows = crawl.crawl_goal_tree_to_snapshot(g.table(tables.DIRECTORY), _responses(g), stamp).checkpoint(eager=True)
+    rows = materialize(crawl.crawl_goal_tree_to_snapshot(g.table(tables.DIRECTORY), _responses(g), stamp))
     exports.write_snapshot(rows, shared_output_dir(spark, "crawl_exports"), stamp)
     return rows
 
@@ -631,7 +631,7 @@ def export_report(
     if name not in table_fns:
         raise ValueError(f"unknown report {report!r}; choose one of {sorted(table_fns)}")
     fn, order = table_fns[name]
-    table = fn(spark, data_dir).checkpoint(eager=True)
+    table = materialize(fn(spark, data_dir))
     out = table.orderBy(*[c.desc() if down else c.asc() for c, down in order]) if order else table
     exports.write_report(out, path or shared_output_dir(spark, f"report-{name}"), fmt)
     return table
@@ -660,7 +660,7 @@ def default_report_bundle(spark: SparkSession, data_dir: str, fmt: str = "json",
     bundle = parts[0]
     for other in parts[1:]:
         bundle = bundle.unionByName(other)
-    bundle = bundle.checkpoint(eager=True)
+    bundle = materialize(bundle)
     out = bundle.orderBy("_report_no", "row_no").drop("_report_no")
     exports.write_report(out.coalesce(1), path or shared_output_dir(spark, "report-bundle"), fmt)
     return bundle.drop("_report_no")
