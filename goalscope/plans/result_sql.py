@@ -622,3 +622,45 @@ FROM (SELECT DISTINCT {_trim('goal_key')} AS goal_key FROM latest) k LEFT JOIN c
 MISSING_FIELDS_STRICT_SQL = WITH_LATEST + f""",
 f AS (SELECT *, {_flags()} FROM latest)
 SELECT {_trim('goal_key')} AS goal_key, {_LABELS} AS missing_fields, len({_LABELS}) = 0 AS is_sane FROM f"""
+
+# --- typed history ------------------------------------------------------------------
+
+def _day(x: str) -> str:
+    return f"CASE WHEN {_missing(x)} THEN NULL ELSE try_strptime({_trim(x)}, '%Y-%m-%d')::DATE END"
+
+
+def _split(x: str) -> str:
+    return f"CASE WHEN {_missing(x)} THEN []::VARCHAR[] ELSE string_split({x}, ';') END"
+
+
+def _kept(x: str) -> str:
+    return f"CASE WHEN {_missing(x)} THEN NULL ELSE {x} END"
+
+
+_CREATION = (f"CASE WHEN {_missing('creation_date')} THEN NULL ELSE TRY_CAST(regexp_replace({_trim('creation_date')}, "
+             f"'(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP) END")
+
+_TYPED = f"""
+typed AS (
+  SELECT created_at, try_strptime(created_at, '%Y%m%d%H%M') AS scraped_at, {_trim('owner')} AS owner,
+    {_trim('goal_key')} AS goal_key, {_day('target_date')} AS target_date, {_trim('name')} AS goal_name,
+    {_kept('parent_goal')} AS parent_goal, {_split('sub_goals')} AS sub_goals_array, {_split('tags')} AS tags_array,
+    {_trim('progress_type')} AS progress_type, {_split('teams')} AS teams_array, {_day('start_date')} AS start_date,
+    {_CREATION} AS creation_date, {_kept('lineage')} AS lineage, {_kept('entity_id')} AS entity_id,
+    NOT {_missing('target_date')} AS has_target_date, NOT {_missing('lineage')} AS has_lineage,
+    NOT {_missing('entity_id')} AS has_entity_id, {_metric('progress_type')} AS has_metric,
+    CASE WHEN NOT {_missing('name')} AND NOT {_missing('target_date')} AND NOT {_missing('owner')}
+      AND NOT {_missing('lineage')} AND NOT {_missing('teams')} AND {_trim('progress_type')} = 'ATTACHED_METRIC'
+      THEN 'healthy' ELSE 'needs_attention' END AS health_status,
+    (NOT {_missing('target_date')} AND {_day('target_date')} IS NULL)
+      OR (NOT {_missing('start_date')} AND {_day('start_date')} IS NULL)
+      OR (NOT {_missing('creation_date')} AND {_CREATION} IS NULL)
+      OR try_strptime(created_at, '%Y%m%d%H%M') IS NULL AS quarantined
+  FROM goal_snapshots WHERE NOT {_missing('goal_key')}
+)"""
+
+LOAD_SNAPSHOT_HISTORY_SQL = "WITH " + _TYPED + """
+SELECT * EXCLUDE (quarantined) FROM typed"""
+
+MATERIALIZE_HISTORY_SQL = "WITH " + _TYPED + """
+SELECT created_at, count(*) AS rows, count(*) FILTER (WHERE quarantined) AS quarantined FROM typed GROUP BY 1"""

@@ -69,6 +69,8 @@ CASES = [
     (jobs.late_export_files, ref.LATE_EXPORT_FILES_SQL),
     (jobs.overdue_goals, ref.OVERDUE_GOALS_SQL),
     (jobs.unknown_goal_teams, ref.UNKNOWN_GOAL_TEAMS_SQL),
+    (jobs.load_snapshot_history, ref.LOAD_SNAPSHOT_HISTORY_SQL),
+    (jobs.materialize_history, ref.MATERIALIZE_HISTORY_SQL),
 ]
 
 
