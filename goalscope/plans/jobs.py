@@ -49,26 +49,32 @@ def dedupe_latest_goals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per latest goal row: whether target date, lineage, entity id and a metric are present."""
     return snapshots.presence_flags(_inputs(spark, data_dir).latest)
 
 
 def strict_health_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per latest goal row: 'healthy' under the strict status rule (metric attached, parent not checked)."""
     return snapshots.strict_health_status(_inputs(spark, data_dir).latest)
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest goal rows per strict health status, plus a NULL-status row counting them all."""
     return snapshots.status_counts(_inputs(spark, data_dir).latest)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Rows with a usable key per export run, for the ``n`` newest runs."""
     return snapshots.snapshot_history(_inputs(spark, data_dir).raw, n)
 
 
 def goal_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per goal key: first and last run, number of runs, and whether it is in the newest run."""
     return snapshots.goal_lifespans(_inputs(spark, data_dir).raw)
 
 
 def snapshot_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export run: rows, invalid keys, exact repeats, duplicate keys, bad dates and files."""
     return snapshots.snapshot_quality_checks(_inputs(spark, data_dir).raw)
 
 
@@ -98,14 +104,17 @@ def missing_fields(spark: SparkSession, data_dir: str, profile: str = "frame") -
 
 
 def first_missing_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed team goals with their failure count and the first failed rule's label."""
     return reports.first_missing_field(_inputs(spark, data_dir).team_audited())
 
 
 def malformed_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team goals that fail at least one completeness rule, with the failure count."""
     return reports.malformed_goals(_inputs(spark, data_dir).team_audited())
 
 
 def malformed_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 4: malformed team goals with a check mark per rule, sorted by owner."""
     return reports.malformed_details(_inputs(spark, data_dir).team_audited())
 
 
@@ -113,11 +122,13 @@ def malformed_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest goals with team and role of each roster entry matching the owner, ignoring case."""
     rows = _inputs(spark, data_dir).team_rows()
     return rows.select(utrim("goal_key").alias("goal_key"), utrim("owner").alias("owner"), "team_name", "team_role")
 
 
 def member_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest goals whose trimmed owner is a roster name, matched exactly, never duplicated."""
     rows = _inputs(spark, data_dir).member_rows()
     return rows.select(utrim("goal_key").alias("goal_key"), utrim("owner").alias("owner"), "name")
 
@@ -129,16 +140,19 @@ def people_without_goals(spark: SparkSession, data_dir: str, profile: str = "sql
 
 
 def people_without_goals_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 6: per team, the members who own no latest goal, listed and counted."""
     g = _inputs(spark, data_dir)
     return reports.people_without_goals_by_team(roster_ops.people_without_goals(g.roster, g.latest))
 
 
 def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trimmed names of roster entries in the cohort teams."""
     g = _inputs(spark, data_dir)
     return roster_ops.cohort_members(g.roster, g.table(tables.COHORT_TEAMS))
 
 
 def exclude_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest goals without a blank owner or one matching an exclusion fragment."""
     g = _inputs(spark, data_dir)
     kept = roster_ops.exclude_owners(g.latest, g.table(tables.OWNER_EXCLUSIONS))
     return kept.select(utrim("goal_key").alias("goal_key"), utrim("owner").alias("owner"))
@@ -166,10 +180,12 @@ def team_health_report(spark: SparkSession, data_dir: str, fmt: str = "csv", pat
 
 
 def progress_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 3: team goals by health category and progress type, with the share in the category."""
     return reports.progress_distribution(_inputs(spark, data_dir).team_audited())
 
 
 def rollup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 5: member goals with declared sub-goals and no attached metric, with metric children counted."""
     g = _inputs(spark, data_dir)
     owned_roster = g.roster.select(
         F.lower(utrim("name")).alias("_person")
@@ -179,11 +195,13 @@ def rollup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_candidates_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member goals without a metric that have observed children, with children and metric children."""
     g = _inputs(spark, data_dir)
     return reports.rollup_candidates_observed(g.member_rows(), g.latest)
 
 
 def rollup_ready_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many observed roll-up candidates have at least one child with a metric."""
     g = _inputs(spark, data_dir)
     return reports.rollup_ready_count(reports.rollup_candidates_observed(g.member_rows(), g.latest))
 
@@ -194,6 +212,7 @@ def child_metric_counts(spark: SparkSession, data_dir: str, profile: str = "sql"
 
 
 def declared_children_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared sub-goal keys of latest goals that no latest goal has, such as archived children."""
     return reports.declared_children_absent(_inputs(spark, data_dir).latest)
 
 
@@ -209,36 +228,44 @@ def health_trend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def team_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and team: team goals and healthy share over all history, against the current roster."""
     return reports.team_health_trend(_inputs(spark, data_dir).history_team_audited())
 
 
 def management_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 9: report 1's health counts plus how many roster members own team goals."""
     g = _inputs(spark, data_dir)
     return reports.management_summary(g.team_audited(), g.roster)
 
 
 def entity_id_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct latest goals that carry an entity id."""
     return reports.entity_id_count(_inputs(spark, data_dir).latest)
 
 
 def goals_with_entity_id(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` latest goals by key that carry an entity id."""
     return reports.goals_with_entity_id(_inputs(spark, data_dir).latest, n)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load summary: members, teams, goals loaded, member goals, malformed ones and their owners."""
     g = _inputs(spark, data_dir)
     return reports.load_counts(g.roster, g.latest, g.member_rows())
 
 
 def preview_team_goals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` team goal rows by key, team and owner."""
     return reports.preview_team_goals(_inputs(spark, data_dir).team_rows(), n)
 
 
 def owner_health_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners of team goals with their goal and malformed counts, densely ranked by malformed."""
     return reports.owner_health_ranking(_inputs(spark, data_dir).team_audited())
 
 
 def number_owner_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners with malformed team goals, numbered from 1 in name order, with their goal counts."""
     return reports.number_owner_messages(_inputs(spark, data_dir).team_audited())
 
 
@@ -294,14 +321,17 @@ def _cohort(g: GoalInputs) -> DataFrame:
 
 
 def goal_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per latest goal: its parent key and whether it is a root or an orphan."""
     return hierarchy.goal_edges(_inputs(spark, data_dir).goals)
 
 
 def hierarchy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest goals whose parent chain is broken: self-loops, cycles, orphans and goals below them."""
     return hierarchy.hierarchy_anomalies(_inputs(spark, data_dir).goals)
 
 
 def cohort_related_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals owned by the cohort or having a cohort-owned descendant."""
     g = _inputs(spark, data_dir)
     return hierarchy.cohort_related_goals(g.goals, _cohort(g))
 
@@ -311,19 +341,23 @@ def _forest(g: GoalInputs) -> DataFrame:
 
 
 def cohort_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trees of cohort-related goals from their roots, with root, level and parent per goal."""
     return _forest(_inputs(spark, data_dir)).select("goal_key", "root_key", "level", "parent_key")
 
 
 def sibling_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort-forest goal's position among its siblings by name, and whether it is the last."""
     ordered = hierarchy.sibling_order(_forest(_inputs(spark, data_dir)))
     return ordered.select("goal_key", "parent_key", "position", "is_last")
 
 
 def forest_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort forest as printable outline lines in pre-order, numbered from 1."""
     return hierarchy.forest_outline(_forest(_inputs(spark, data_dir)))
 
 
 def forest_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals per cohort tree, plus a NULL-root row with the total."""
     return hierarchy.forest_sizes(_forest(_inputs(spark, data_dir)))
 
 
@@ -344,6 +378,7 @@ def cohort_goal_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subtree_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per objective: goals named like an anchor and all their descendants, with the fewest steps."""
     g = _inputs(spark, data_dir)
     return hierarchy.subtree_goals(g.goals, g.table(tables.ANCHORS))
 
@@ -357,11 +392,13 @@ def roster_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_objectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objective and goal-name pairs scored by search terms and text similarity, above the threshold."""
     g = _inputs(spark, data_dir)
     return coverage.match_objectives(g.latest, g.table(tables.OBJECTIVES))
 
 
 def top_matches(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` best-scoring goal names per objective."""
     g = _inputs(spark, data_dir)
     return coverage.top_matches(coverage.match_objectives(g.latest, g.table(tables.OBJECTIVES)), k)
 
@@ -375,14 +412,17 @@ def _members(g: GoalInputs, regional: bool) -> DataFrame:
 
 
 def unimpacted_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per objective: in-region goals of its subtree that the cohort does not own."""
     return coverage.unimpacted_goals(_members(_inputs(spark, data_dir), regional=True))
 
 
 def unimpacted_examples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` unimpacted goals per objective, least keys first."""
     return coverage.unimpacted_examples(_members(_inputs(spark, data_dir), regional=True), k)
 
 
 def contributing_examples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` cohort-owned goals per objective subtree, least keys first, names cut."""
     return coverage.contributing_examples(_members(_inputs(spark, data_dir), regional=False), k)
 
 
@@ -397,10 +437,12 @@ def _regional_coverage(g: GoalInputs) -> DataFrame:
 
 
 def alignment_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean coverage over all objectives and a good / partial / low verdict."""
     return coverage.alignment_verdict(_objective_coverage(_inputs(spark, data_dir)))
 
 
 def action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals over analysed objectives: unimpacted goals and the number of critical areas."""
     return coverage.action_plan(_regional_coverage(_inputs(spark, data_dir)))
 
 
@@ -440,14 +482,17 @@ LINK_SITE = "main"
 
 
 def goal_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One comment per malformed team goal naming all its missing fields."""
     return messages.goal_comments(_inputs(spark, data_dir).team_audited())
 
 
 def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per malformed team goal row: the failed labels and one symbol per label."""
     return messages.missing_symbols(_inputs(spark, data_dir).team_audited())
 
 
 def resolve_entity_ids(spark: SparkSession, data_dir: str, prefix: str | None = None, fallback: str | None = None) -> DataFrame:
+    """Per latest goal: the entity id to comment on, else ``prefix`` + key, else ``fallback``."""
     return messages.resolve_entity_ids(_inputs(spark, data_dir).latest, prefix, fallback)
 
 
@@ -459,6 +504,7 @@ def goal_urls(
     site: str | None = LINK_SITE,
     placeholder: str | None = None,
 ) -> DataFrame:
+    """A link per latest goal from base address, organisation and site, else ``placeholder``."""
     return messages.goal_urls(_inputs(spark, data_dir).latest, base, org, site, placeholder)
 
 
@@ -498,28 +544,34 @@ def crawl_stamp(g: GoalInputs) -> str:
 
 
 def seed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct seed goal keys listed on the directory pages, with how many pages list each."""
     return crawl.seed_keys(_inputs(spark, data_dir).table(tables.DIRECTORY))
 
 
 def flatten_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat goal records from the latest landed response per request."""
     return crawl.flatten_goals(_responses(_inputs(spark, data_dir)))
 
 
 def extract_lineage(spark: SparkSession, data_dir: str, default_to_key: bool = False) -> DataFrame:
+    """Lineage of each landed goal: the first non-empty custom-field value (or the key)."""
     return crawl.extract_lineage(_responses(_inputs(spark, data_dir)), default_to_key)
 
 
 def active_goal_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest landed responses whose goal is not archived."""
     live = crawl.active_goal_responses(_responses(_inputs(spark, data_dir)))
     return live.select("request_key", "goal_key", _as_instant("fetched_at"))
 
 
 def reachable_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals reachable from the seeds through declared sub-goals, walking through archived ones."""
     g = _inputs(spark, data_dir)
     return crawl.reachable_goals(g.table(tables.DIRECTORY), _responses(g))
 
 
 def crawl_active_goal_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals reachable from the seeds without entering an archived child; archived seeds stay."""
     g = _inputs(spark, data_dir)
     return crawl.crawl_active_goal_tree(g.table(tables.DIRECTORY), _responses(g))
 
@@ -543,6 +595,7 @@ def crawl_goal_tree_to_snapshot(spark: SparkSession, data_dir: str, stamp: str |
 
 
 def crawl_snapshot_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal keys of the latest crawl against those of the newest export run."""
     g = _inputs(spark, data_dir)
     export_keys = g.latest.select(utrim("goal_key").alias("goal_key"))
     return crawl.crawl_snapshot_parity(_responses(g), export_keys)
