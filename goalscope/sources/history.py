@@ -57,7 +57,11 @@ def write_history(raw: DataFrame, path: str, quarantine_path: str | None = None,
     ``on_error="fail"`` makes an unparsable date or time fail the load
     instead of quarantining the row.
     """
-    rows = typed_rows(raw, on_error)
+    # Rebalancing on the run lets adaptive execution cut each run into
+    # partitions near the advisory size (splitting large runs, merging small
+    # ones) before the partitioned write, so a run gets a few right-sized
+    # files instead of one small file from every input task.
+    rows = typed_rows(raw.hint("rebalance", "created_at"), on_error)
     rows.write.mode("overwrite").partitionBy("created_at").parquet(path)
     if quarantine_path is not None:
         read_history(raw.sparkSession, path, include_flag=True).where(F.col(QUARANTINE_FLAG)).drop(
