@@ -81,3 +81,14 @@ def test_typing_nulls_or_fails_on_a_bad_date(spark):
     assert typed["K-2"]["target_date"] is None and typed["K-2"]["_bad_parse"]
     with pytest.raises(Exception, match="unparsable date"):
         snapshots.type_goals(raw, on_error="fail").collect()
+
+
+def test_substring_hits_with_mixed_pattern_lengths_and_no_patterns(spark):
+    texts = spark.createDataFrame([("zoë quint",), ("ab",), ("a",), ("xyz",)], "t string")
+    patterns = spark.createDataFrame([(1, "a"), (2, "ab"), (3, "quint"), (4, "ë"), (5, "zz")], "id int, p string")
+    got = sorted((r["t"], r["id"]) for r in textmatch.substring_hits(texts, "t", patterns, "p").collect())
+    want = sorted((t, i) for t in ["zoë quint", "ab", "a", "xyz"] for i, p in
+                  [(1, "a"), (2, "ab"), (3, "quint"), (4, "ë"), (5, "zz")] if p in t)
+    assert got == want
+    none = spark.createDataFrame([(1, "")], "id int, p string")
+    assert textmatch.substring_hits(texts, "t", none, "p").count() == 0
