@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalscope.functions.text import clean_or_null, parse_stamp, utrim
+from goalscope.functions.text import clean_or_null, parse_stamp
 from goalscope.operators.snapshots import dedupe_goals, drop_invalid_keys
 
 # Fields compared between runs, in the order their names are listed.

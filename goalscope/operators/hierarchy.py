@@ -12,8 +12,6 @@ forest never lands in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +56,9 @@ def hierarchy_anomalies(goals: DataFrame) -> DataFrame:
     """Goals whose parent chain is broken: self_loop, cycle, orphan, under_cycle, under_orphan.
 
     Goals below a root are fine.  Orphans and the goals below them are found
-    by one downward walk from the orphans.  Everything else lies on or below
-    a cycle; the goals below are peeled off level by level (a goal with no
-    remaining child is not on a cycle), leaving exactly the cycle members.
+    by one downward walk from the roots and orphans together.  Every other
+    goal lies on or below a cycle, and so does its parent; ``cycle_members``
+    finds the goals on the cycles, and the rest hang below them.
     """
     edges = goal_edges(goals)
     down = child_edges(goal_nodes(goals)).where(F.col("src") != F.col("dst"))
@@ -72,24 +70,40 @@ def hierarchy_anomalies(goals: DataFrame) -> DataFrame:
     )
     labelled = reached.select(F.col("node").alias("goal_key"), "kind")
 
-    rest = edges.join(labelled, "goal_key", "left_anti").select("goal_key", "parent_key")
-    rest = materialize(rest)
-    below = []
-    current = rest
-    while True:
-        parents = current.select(F.col("parent_key").alias("goal_key")).distinct()
-        leaves = materialize(current.join(parents, "goal_key", "left_anti"))
-        if leaves.isEmpty():
-            break
-        below.append(leaves.select("goal_key"))
-        current = materialize(current.join(leaves.select("goal_key"), "goal_key", "left_anti"))
-    on_cycle = current.select(
-        "goal_key",
-        F.when(F.col("parent_key") == F.col("goal_key"), F.lit("self_loop")).otherwise(F.lit("cycle")).alias("kind"),
+    rest = materialize(edges.join(labelled, "goal_key", "left_anti").select("goal_key", "parent_key"))
+    members = cycle_members(rest).withColumn("_on_cycle", F.lit(True))
+    kind = (
+        F.when(F.col("_on_cycle").isNull(), F.lit("under_cycle"))
+        .when(F.col("parent_key") == F.col("goal_key"), F.lit("self_loop"))
+        .otherwise(F.lit("cycle"))
     )
-    under_cycle = [b.withColumn("kind", F.lit("under_cycle")) for b in below]
+    on_or_under = rest.join(members, "goal_key", "left").select("goal_key", kind.alias("kind"))
     broken = labelled.where(F.col("kind") != "fine")
-    return reduce(DataFrame.unionByName, [broken, on_cycle, *under_cycle])
+    return broken.unionByName(on_or_under)
+
+
+def cycle_members(pointers: DataFrame) -> DataFrame:
+    """Keys on a cycle, given (goal_key, parent_key) where every parent is itself a key.
+
+    Following parents from any key ends on a cycle, and after enough steps
+    the keys reached are exactly the cycle members.  The jump table is
+    doubled each round (the 2^k-th ancestor of every key, by one self-join),
+    and the set of keys reached stops shrinking once 2^k covers the longest
+    chain hanging below a cycle, so the rounds grow with the logarithm of
+    that length.  Returns one column, ``goal_key``.
+    """
+    jump = materialize(pointers.select(F.col("goal_key").alias("node"), F.col("parent_key").alias("to")))
+    size = None
+    while True:
+        image = jump.select(F.col("to").alias("goal_key")).distinct()
+        now = image.count()
+        if now == size:
+            return image
+        size = now
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = materialize(
+            a.join(b, F.col("a.to") == F.col("b.node"), "inner").select(F.col("a.node").alias("node"), F.col("b.to").alias("to"))
+        )
 
 
 def cohort_related_goals(goals: DataFrame, cohort: DataFrame) -> DataFrame:
