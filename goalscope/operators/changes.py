@@ -8,10 +8,10 @@ and the comparison is a single full outer join on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalscope.functions.text import clean_or_null, parse_stamp
+from goalscope.functions.text import clean_or_null, parse_stamp, utrim
 from goalscope.operators.snapshots import dedupe_goals, drop_invalid_keys
 
 # Fields compared between runs, in the order their names are listed.
@@ -61,3 +61,27 @@ def late_export_files(raw: DataFrame, max_delay_hours: float = 24.0) -> DataFram
     return files.select("source_file", "created_at", "landed_at", delay.alias("delay_hours")).where(
         F.col("delay_hours") > F.lit(max_delay_hours)
     )
+
+
+def goal_reparenting(raw: DataFrame) -> DataFrame:
+    """Goals whose parent changed between consecutive runs they appear in, over all history.
+
+    Each run is reduced to one row per trimmed key first, keeping the parent
+    of the least row by (parent_goal, name, owner) as the hierarchy does;
+    that row always holds the least parent value, so a grouped ``min`` gives
+    it.  The previous appearance comes from a window partitioned by key and
+    ordered by run, so a partition holds one goal's runs only.  A missing
+    parent compares equal to another missing parent.
+    """
+    valid = drop_invalid_keys(raw)
+    per_run = (
+        valid.groupBy("created_at", utrim("goal_key").alias("goal_key"))
+        .agg(F.min("parent_goal").alias("parent_goal"))
+        .select("goal_key", "created_at", clean_or_null("parent_goal").alias("new_parent"))
+    )
+    order = Window.partitionBy("goal_key").orderBy("created_at")
+    with_prev = per_run.withColumn("previous_run", F.lag("created_at").over(order)).withColumn(
+        "old_parent", F.lag("new_parent").over(order)
+    )
+    changed = F.col("previous_run").isNotNull() & ~F.col("old_parent").eqNullSafe(F.col("new_parent"))
+    return with_prev.where(changed).select("goal_key", "previous_run", "created_at", "old_parent", "new_parent")

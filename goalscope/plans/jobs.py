@@ -288,6 +288,11 @@ def goal_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.goal_changes(g.raw, runs[0], runs[1])
 
 
+def goal_reparenting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals whose parent changed between consecutive runs they appear in, with old and new parent."""
+    return changes.goal_reparenting(_inputs(spark, data_dir).raw)
+
+
 def owner_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and trimmed owner: team goals and healthy share over all history, current roster."""
     audited = _inputs(spark, data_dir).history_team_audited().withColumn("owner", utrim("owner"))

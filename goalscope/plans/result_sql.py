@@ -664,3 +664,21 @@ SELECT * EXCLUDE (quarantined) FROM typed"""
 
 MATERIALIZE_HISTORY_SQL = "WITH " + _TYPED + """
 SELECT created_at, count(*) AS rows, count(*) FILTER (WHERE quarantined) AS quarantined FROM typed GROUP BY 1"""
+
+GOAL_REPARENTING_SQL = f"""
+WITH per_run AS (
+  SELECT {_trim('goal_key')} AS goal_key, created_at, min(parent_goal) AS parent_goal FROM goal_snapshots
+  WHERE NOT {_missing('goal_key')} GROUP BY 1, 2
+),
+clean AS (
+  SELECT goal_key, created_at,
+    CASE WHEN {_missing('parent_goal')} THEN NULL ELSE {_trim('parent_goal')} END AS new_parent
+  FROM per_run
+),
+w AS (
+  SELECT *, lag(created_at) OVER (PARTITION BY goal_key ORDER BY created_at) AS previous_run,
+    lag(new_parent) OVER (PARTITION BY goal_key ORDER BY created_at) AS old_parent
+  FROM clean
+)
+SELECT goal_key, previous_run, created_at, old_parent, new_parent FROM w
+WHERE previous_run IS NOT NULL AND old_parent IS DISTINCT FROM new_parent"""

@@ -66,6 +66,7 @@ CASES = [
     (jobs.crawl_snapshot_parity, ref.CRAWL_SNAPSHOT_PARITY_SQL),
     (jobs.goal_changes_between_runs, ref.GOAL_CHANGES_BETWEEN_RUNS_SQL),
     (jobs.owner_health_trend, ref.OWNER_HEALTH_TREND_SQL),
+    (jobs.goal_reparenting, ref.GOAL_REPARENTING_SQL),
     (jobs.late_export_files, ref.LATE_EXPORT_FILES_SQL),
     (jobs.overdue_goals, ref.OVERDUE_GOALS_SQL),
     (jobs.unknown_goal_teams, ref.UNKNOWN_GOAL_TEAMS_SQL),
