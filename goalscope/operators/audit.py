@@ -11,6 +11,8 @@ strict one of the warehouse reports (only NULL, empty and 'null'), and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,26 +47,43 @@ def rule_passes(field: str, loose: bool = False) -> Column:
     return ~(is_missing_loose(field) if loose else is_missing(field))
 
 
-def with_rule_flags(goals: DataFrame, loose: bool = False) -> DataFrame:
-    """Add one boolean per rule, ``missing_count`` (0 to 6) and ``is_healthy``."""
+def extra_flag(label: str) -> str:
+    """Flag column name for a caller's extra rule, derived from its label."""
+    slug = "".join(ch if ch.isalnum() else "_" for ch in label.lower()).strip("_")
+    return f"has_extra_{slug}"
+
+
+def with_rule_flags(
+    goals: DataFrame, loose: bool = False, extra_rules: Sequence[tuple[str, Column]] = ()
+) -> DataFrame:
+    """Add one boolean per rule, ``missing_count`` (0 to 6 plus extras) and ``is_healthy``.
+
+    ``extra_rules`` are (label, passes) pairs a caller adds after the six
+    rules; ``passes`` is a boolean column, and a NULL counts as failing.
+    """
     flags = {flag: rule_passes(field, loose) for _, flag, field in RULES}
+    flags.update({extra_flag(label): F.coalesce(passes, F.lit(False)) for label, passes in extra_rules})
     out = goals.withColumns(flags)
-    failures = sum((~F.col(flag)).cast("bigint") for flag in FLAG_COLUMNS)
+    failures = sum((~F.col(flag)).cast("bigint") for flag in flags)
     return out.withColumns({"missing_count": failures}).withColumn(
         "is_healthy", F.col("missing_count") == 0
     )
 
 
-def failed_labels(rename: dict[str, str] | None = None) -> Column:
-    """Array of the failed rule labels in rule order (needs the flag columns)."""
+def failed_labels(rename: dict[str, str] | None = None, extra_rules: Sequence[tuple[str, Column]] = ()) -> Column:
+    """Array of the failed rule labels in rule order, extras last (needs the flag columns)."""
     rename = rename or {}
-    items = [F.when(~F.col(flag), F.lit(rename.get(label, label))) for label, flag, _ in RULES]
+    named = [(label, flag) for label, flag, _ in RULES] + [(label, extra_flag(label)) for label, _ in extra_rules]
+    items = [F.when(~F.col(flag), F.lit(rename.get(label, label))) for label, flag in named]
     return F.array_compact(F.array(*items))
 
 
-def with_missing_fields(goals: DataFrame, loose: bool = False) -> DataFrame:
-    flagged = with_rule_flags(goals, loose)
-    return flagged.withColumn("missing_fields", failed_labels()).withColumn(
+def with_missing_fields(
+    goals: DataFrame, loose: bool = False, extra_rules: Sequence[tuple[str, Column]] = ()
+) -> DataFrame:
+    """Rule flags plus ``missing_fields`` (failed labels in order) and ``is_sane`` (none failed)."""
+    flagged = with_rule_flags(goals, loose, extra_rules)
+    return flagged.withColumn("missing_fields", failed_labels(extra_rules=extra_rules)).withColumn(
         "is_sane", F.size("missing_fields") == 0
     )
 

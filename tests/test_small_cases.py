@@ -92,3 +92,17 @@ def test_substring_hits_with_mixed_pattern_lengths_and_no_patterns(spark):
     assert got == want
     none = spark.createDataFrame([(1, "")], "id int, p string")
     assert textmatch.substring_hits(texts, "t", none, "p").count() == 0
+
+
+def test_callers_can_add_rules_after_the_six(spark):
+    # Made-up goal rows; the extra rule asks for tags.
+    rows = spark.createDataFrame(
+        [("K-1", "2025-1-1", "T", "P", "Ana", "ATTACHED_METRIC", "org", "a;b"),
+         ("K-2", "2025-1-1", "T", "P", "Ana", "ATTACHED_METRIC", "org", None)],
+        "goal_key string, target_date string, teams string, parent_goal string, owner string, "
+        "progress_type string, lineage string, tags string",
+    )
+    extra = [("Tags", F.col("tags").isNotNull())]
+    out = {r["goal_key"]: r for r in audit.with_missing_fields(rows, extra_rules=extra).collect()}
+    assert out["K-1"]["is_sane"] and out["K-1"]["missing_count"] == 0
+    assert list(out["K-2"]["missing_fields"]) == ["Tags"] and out["K-2"]["missing_count"] == 1
