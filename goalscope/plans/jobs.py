@@ -366,7 +366,7 @@ def forest_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.forest_sizes(_forest(_inputs(spark, data_dir)))
 
 
-def cohort_goal_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_goal_forest_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The cohort tree job: outline lines and totals are written, tree sizes returned.
 
     The outline (one line per goal) and the totals (trees and goals) are
@@ -375,7 +375,7 @@ def cohort_goal_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     g = _inputs(spark, data_dir)
     forest = materialize(_forest(g))
-    out = shared_output_dir(spark, "cohort_goal_forest")
+    out = path or shared_output_dir(spark, "cohort_goal_forest")
     outline = hierarchy.forest_outline(forest)
     outline.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out}/outline")
     hierarchy.forest_totals(forest).write.mode("overwrite").json(f"{out}/totals")
@@ -451,7 +451,7 @@ def action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.action_plan(_regional_coverage(_inputs(spark, data_dir)))
 
 
-def objective_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def objective_coverage_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Coverage per objective; the alignment verdict and action plan are written beside it.
 
     The subtree members (with ownership and in-region flags) are
@@ -462,18 +462,18 @@ def objective_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     members = materialize(_members(g, regional=True))
     objectives = g.table(tables.OBJECTIVES)
     table = materialize(coverage.objective_coverage(objectives, g.table(tables.ANCHORS), members))
-    out = shared_output_dir(spark, "objective_coverage")
+    out = path or shared_output_dir(spark, "objective_coverage")
     coverage.alignment_verdict(table).write.mode("overwrite").json(f"{out}/alignment_verdict")
     regional = coverage.regional_coverage(objectives, members)
     coverage.action_plan(regional).write.mode("overwrite").json(f"{out}/action_plan")
     return table.drop("_coverage_unrounded")
 
 
-def regional_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_coverage_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Regional coverage per objective; the same rows with tier advice are written beside it."""
     g = _inputs(spark, data_dir)
     table = materialize(_regional_coverage(g))
-    out = shared_output_dir(spark, "regional_coverage")
+    out = path or shared_output_dir(spark, "regional_coverage")
     coverage.with_tier_advice(table).write.mode("overwrite").json(f"{out}/with_advice")
     return table
 
@@ -524,13 +524,13 @@ def owner_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.owner_message_lines(_inputs(spark, data_dir).team_audited())
 
 
-def owner_fix_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_fix_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Numbered per-owner messages, also written in order as one text digest."""
     g = _inputs(spark, data_dir)
     audited = g.team_audited()
     numbers = reports.number_owner_messages(audited)
     digest = materialize(messages.numbered_digest(messages.owner_message_lines(audited), numbers))
-    out = shared_output_dir(spark, "owner_fix_messages")
+    out = path or shared_output_dir(spark, "owner_fix_messages")
     digest.orderBy("number", "line_no").select("line").write.mode("overwrite").text(f"{out}/digest")
     return digest
 
@@ -581,21 +581,25 @@ def crawl_active_goal_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_active_goal_tree(g.table(tables.DIRECTORY), _responses(g))
 
 
-def encode_export_rows(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+def encode_export_rows(
+    spark: SparkSession, data_dir: str, stamp: str | None = None, path: str | None = None
+) -> DataFrame:
     """Live responses as export rows, also written as one stamped CSV export."""
     g = _inputs(spark, data_dir)
     stamp = stamp or crawl_stamp(g)
     rows = materialize(crawl.encode_export_rows(_responses(g), stamp))
-    exports.write_snapshot(rows, shared_output_dir(spark, "encoded_exports"), stamp)
+    exports.write_snapshot(rows, path or shared_output_dir(spark, "encoded_exports"), stamp)
     return rows
 
 
-def crawl_goal_tree_to_snapshot(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+def crawl_goal_tree_to_snapshot(
+    spark: SparkSession, data_dir: str, stamp: str | None = None, path: str | None = None
+) -> DataFrame:
     """Walk the landed tree from the seeds and write one live export row per reachable goal."""
     g = _inputs(spark, data_dir)
     stamp = stamp or crawl_stamp(g)
     rows = materialize(crawl.crawl_goal_tree_to_snapshot(g.table(tables.DIRECTORY), _responses(g), stamp))
-    exports.write_snapshot(rows, shared_output_dir(spark, "crawl_exports"), stamp)
+    exports.write_snapshot(rows, path or shared_output_dir(spark, "crawl_exports"), stamp)
     return rows
 
 
