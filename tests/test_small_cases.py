@@ -106,3 +106,32 @@ def test_callers_can_add_rules_after_the_six(spark):
     out = {r["goal_key"]: r for r in audit.with_missing_fields(rows, extra_rules=extra).collect()}
     assert out["K-1"]["is_sane"] and out["K-1"]["missing_count"] == 0
     assert list(out["K-2"]["missing_fields"]) == ["Tags"] and out["K-2"]["missing_count"] == 1
+
+
+def test_text_helpers_on_the_traps(spark):
+    from goalscope.functions import text
+
+    row = spark.range(1).select(
+        text.pad_right(F.lit("abcdef"), 3).alias("long"),
+        text.pad_right(F.lit("ab"), 5).alias("short"),
+        text.split_list(F.lit("")).alias("empty"),
+        text.split_list(F.lit(" null ")).alias("null_word"),
+        text.split_list(F.lit("a;b;")).alias("trailing"),
+        text.utrim(F.lit("\t x y　 ")).alias("trimmed"),
+        text.parse_day(F.lit("2025-7-1")).alias("short_month"),
+        text.parse_day(F.lit("2025-02-30")).alias("bad_day"),
+        text.percentage(F.lit(1), F.lit(16)).alias("half"),
+        text.percentage_text(text.percentage(F.lit(1), F.lit(16))).alias("half_text"),
+        text.percentage(F.lit(1), F.lit(0)).alias("zero"),
+        text.parse_creation_time(F.lit("2024-01-01T10:00:00.123")).alias("no_zone"),
+        text.parse_creation_time(F.lit("2024-01-01T10:00:00.123+02:00")).alias("zoned"),
+        text.parse_stamp(F.lit("202501310815")).alias("stamp"),
+        text.parse_stamp(F.lit("2025013108")).alias("short_stamp"),
+    ).first()
+    assert row["long"] == "abcdef" and row["short"] == "ab   "
+    assert list(row["empty"]) == [] and list(row["null_word"]) == [] and list(row["trailing"]) == ["a", "b", ""]
+    assert row["trimmed"] == "x y"
+    assert str(row["short_month"]) == "2025-07-01" and row["bad_day"] is None
+    assert row["half"] == 6.3 and row["half_text"] == "6.3%" and row["zero"] is None
+    assert str(row["no_zone"]) == "2024-01-01 10:00:00.123000" and str(row["zoned"]) == "2024-01-01 10:00:00"
+    assert str(row["stamp"]) == "2025-01-31 08:15:00" and row["short_stamp"] is None
