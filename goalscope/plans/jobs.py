@@ -441,6 +441,13 @@ def _regional_coverage(g: GoalInputs) -> DataFrame:
     return coverage.regional_coverage(g.table(tables.OBJECTIVES), _members(g, regional=True))
 
 
+def team_coverage_of_objectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per objective and team: how many goals of the objective's subtree the team's members own."""
+    g = _inputs(spark, data_dir)
+    subtrees = hierarchy.subtree_goals(g.goals, g.table(tables.ANCHORS))
+    return coverage.team_coverage(subtrees, g.goals, g.roster)
+
+
 def alignment_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean coverage over all objectives and a good / partial / low verdict."""
     return coverage.alignment_verdict(_objective_coverage(_inputs(spark, data_dir)))

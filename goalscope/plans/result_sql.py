@@ -682,3 +682,16 @@ w AS (
 )
 SELECT goal_key, previous_run, created_at, old_parent, new_parent FROM w
 WHERE previous_run IS NOT NULL AND old_parent IS DISTINCT FROM new_parent"""
+
+TEAM_COVERAGE_OF_OBJECTIVES_SQL = WITH_GOALS + "," + _SUBTREE_WALK + f""",
+sub AS (SELECT DISTINCT objective, goal_key FROM walk),
+sizes AS (SELECT objective, count(*) AS subtree_goals FROM sub GROUP BY 1),
+owned AS (
+  SELECT s.objective, r.team AS team_name, count(DISTINCT s.goal_key) AS team_goals
+  FROM sub s JOIN goals g USING (goal_key)
+  JOIN roster r ON lower({_trim('g.owner')}) = lower({_trim('r.name')})
+  WHERE r.team IS NOT NULL GROUP BY 1, 2
+)
+SELECT o.objective, o.team_name, o.team_goals, z.subtree_goals,
+  round(100.0 * o.team_goals / z.subtree_goals, 1)::DOUBLE AS share_percentage
+FROM owned o JOIN sizes z USING (objective)"""

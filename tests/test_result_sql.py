@@ -67,6 +67,7 @@ CASES = [
     (jobs.goal_changes_between_runs, ref.GOAL_CHANGES_BETWEEN_RUNS_SQL),
     (jobs.owner_health_trend, ref.OWNER_HEALTH_TREND_SQL),
     (jobs.goal_reparenting, ref.GOAL_REPARENTING_SQL),
+    (jobs.team_coverage_of_objectives, ref.TEAM_COVERAGE_OF_OBJECTIVES_SQL),
     (jobs.late_export_files, ref.LATE_EXPORT_FILES_SQL),
     (jobs.overdue_goals, ref.OVERDUE_GOALS_SQL),
     (jobs.unknown_goal_teams, ref.UNKNOWN_GOAL_TEAMS_SQL),
