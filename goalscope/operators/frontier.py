@@ -46,7 +46,9 @@ def walk(
     The result has the group columns, ``node``, ``depth`` and carried
     columns; each (group, node) appears once.  When a node is reached at
     the same depth through several parents, the carried values of one of
-    them are kept.
+    them are kept.  When ``edges`` also has some of the group columns (say
+    a run stamp), a walk only follows edges of its own group, so many
+    separate graphs are walked at once.
     """
     spark = starts.sparkSession
     checkpoint_root(spark)
@@ -55,6 +57,7 @@ def walk(
     keys = group + ["node"]
     carried = list(carry)
 
+    scoped = [g for g in group if g in edges.columns]
     edges = materialize(edges)
     level = starts.select(*keys, *carried).dropDuplicates(keys).withColumn("depth", F.lit(0).cast("bigint"))
     level = materialize(level)
@@ -66,7 +69,10 @@ def walk(
             raise DepthExceeded(f"walk deeper than {max_depth} levels")
         e = edges.alias("e")
         f = level.alias("f")
-        stepped = f.join(e, F.col("f.node") == F.col("e.src"), "inner")
+        on = F.col("f.node") == F.col("e.src")
+        for g in scoped:
+            on = on & (F.col(f"f.{g}") == F.col(f"e.{g}"))
+        stepped = f.join(e, on, "inner")
         values = [F.col(f"f.{g}").alias(g) for g in group] + [F.col("e.dst").alias("node")]
         values += [fn(f, e).alias(name) for name, fn in carry.items()]
         reached = stepped.select(*values).dropDuplicates(keys)

@@ -53,22 +53,24 @@ def with_clean_key(df: DataFrame) -> DataFrame:
     return df.withColumn("goal_key", utrim("goal_key"))
 
 
-def dedupe_goals(latest: DataFrame) -> DataFrame:
+def dedupe_goals(latest: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per trimmed key: the least by (parent_goal, name, owner), NULLs last.
 
     Adds ``copies``, the number of rows that shared the key.  Hierarchy
     operators need one row per key; reports keep the repeats.  Written as a
     grouped ``min`` over a struct whose leading fields are the sort keys, so
     a key repeated across many rows is combined map-side before the shuffle.
+    ``by`` adds grouping columns, such as the run stamp for one row per key
+    and run.
     """
     keyed = with_clean_key(latest)
-    rest = [c for c in keyed.columns if c != "goal_key"]
+    rest = [c for c in keyed.columns if c != "goal_key" and c not in by]
     order = []
     for c in ("parent_goal", "name", "owner"):
         order += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(f"_sort_{c}")]
     best = F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("_best")
-    grouped = keyed.groupBy("goal_key").agg(best, F.count(F.lit(1)).alias("copies"))
-    return grouped.select("goal_key", *[F.col(f"_best.{c}").alias(c) for c in rest], "copies")
+    grouped = keyed.groupBy(*by, "goal_key").agg(best, F.count(F.lit(1)).alias("copies"))
+    return grouped.select(*by, "goal_key", *[F.col(f"_best.{c}").alias(c) for c in rest], "copies")
 
 
 def dedupe_latest_goals(latest: DataFrame) -> DataFrame:

@@ -448,6 +448,13 @@ def team_coverage_of_objectives(spark: SparkSession, data_dir: str) -> DataFrame
     return coverage.team_coverage(subtrees, g.goals, g.roster)
 
 
+def objective_coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per objective and export run: the anchored subtree and the cohort's share of it, over all history."""
+    g = _inputs(spark, data_dir)
+    valid = snapshots.drop_invalid_keys(g.raw)
+    return coverage.objective_coverage_trend(valid, g.table(tables.ANCHORS), _cohort(g))
+
+
 def alignment_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean coverage over all objectives and a good / partial / low verdict."""
     return coverage.alignment_verdict(_objective_coverage(_inputs(spark, data_dir)))

@@ -695,3 +695,33 @@ owned AS (
 SELECT o.objective, o.team_name, o.team_goals, z.subtree_goals,
   round(100.0 * o.team_goals / z.subtree_goals, 1)::DOUBLE AS share_percentage
 FROM owned o JOIN sizes z USING (objective)"""
+
+OBJECTIVE_COVERAGE_TREND_SQL = f"""
+WITH RECURSIVE ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY created_at, {_trim('goal_key')}
+    ORDER BY parent_goal NULLS LAST, name NULLS LAST, owner NULLS LAST) AS rn
+  FROM goal_snapshots WHERE NOT {_missing('goal_key')}
+),
+g AS (
+  SELECT created_at, {_trim('goal_key')} AS goal_key,
+    CASE WHEN {_missing('parent_goal')} THEN NULL ELSE {_trim('parent_goal')} END AS parent_key,
+    {_trim('name')} AS goal_name, owner
+  FROM ranked WHERE rn = 1
+),
+starts AS (SELECT DISTINCT a.objective, g.created_at, g.goal_key FROM anchors a JOIN g ON g.goal_name = a.main_goal),
+walk(objective, created_at, goal_key, path) AS (
+  SELECT objective, created_at, goal_key, [goal_key] FROM starts
+  UNION ALL
+  SELECT w.objective, w.created_at, c.goal_key, list_append(w.path, c.goal_key)
+  FROM walk w JOIN g c ON c.created_at = w.created_at AND c.parent_key = w.goal_key
+  WHERE c.goal_key <> c.parent_key AND NOT list_contains(w.path, c.goal_key)
+),
+sub AS (SELECT DISTINCT objective, created_at, goal_key FROM walk),
+cohort AS (SELECT DISTINCT {_trim('name')} AS name FROM roster WHERE name IS NOT NULL AND team IN (SELECT team FROM cohort_teams)),
+m AS (
+  SELECT s.objective, s.created_at, coalesce({_trim('g.owner')} IN (SELECT name FROM cohort), false) AS owned
+  FROM sub s JOIN g USING (created_at, goal_key)
+)
+SELECT objective, created_at, count(*) AS total_okrs, count(*) FILTER (WHERE owned) AS cohort_okrs,
+  round(100.0 * count(*) FILTER (WHERE owned) / count(*), 1)::DOUBLE AS coverage_percentage
+FROM m GROUP BY 1, 2"""
