@@ -185,7 +185,11 @@ def type_goals(raw: DataFrame, on_error: str = "null") -> DataFrame:
 
 
 def retain_snapshots(raw: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Rows whose run lies in [as_of - days, as_of]; nothing is deleted."""
+    """Rows whose run lies in [as_of - days, as_of]; nothing is deleted.
+
+    ``as_of`` is a zone-less wall-clock time: a Column, or text such as
+    '2025-06-26 08:00:00'.
+    """
     ts = parse_stamp("created_at")
     start = F.lit(as_of).cast("timestamp_ntz") - F.make_interval(days=F.lit(days))
     end = F.lit(as_of).cast("timestamp_ntz")

@@ -82,7 +82,9 @@ def retain_snapshots(spark: SparkSession, data_dir: str, as_of=None, days: int =
     """Rows of runs within ``days`` before ``as_of`` (default: the newest run's time)."""
     g = _inputs(spark, data_dir)
     if as_of is None:
-        as_of = spark.range(1).select(parse_stamp(F.lit(g.stamp)).alias("t")).first()["t"]
+        # Kept as a column: the newest run's wall-clock time never passes
+        # through the driver's local time zone.
+        as_of = parse_stamp(F.lit(g.stamp))
     kept = snapshots.retain_snapshots(g.raw, as_of, days)
     return kept.select("created_at", "owner", "goal_key", "name", "source_file", _as_instant("landed_at"))
 

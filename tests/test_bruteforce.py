@@ -500,3 +500,24 @@ def test_encode_export_rows_and_crawl_rows(spark, folder):
     )
     got_crawl = sorted((tuple(r) for r in jobs.crawl_goal_tree_to_snapshot(spark, path, stamp).collect()), key=repr)
     assert got_crawl == want_crawl
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_retain_snapshots_with_a_given_time(spark, folder):
+    import datetime
+
+    path = data_dir(folder)
+    stamps = [r[0] for r in duck(path).execute("SELECT created_at FROM goal_snapshots").fetchall()]
+    as_of = datetime.datetime(2025, 6, 1)
+    low = as_of - datetime.timedelta(days=14)
+
+    def kept(stamp):
+        try:
+            t = datetime.datetime.strptime(stamp, "%Y%m%d%H%M")
+        except (TypeError, ValueError):
+            return False
+        return low <= t <= as_of
+
+    want = sorted(s for s in stamps if kept(s))
+    got = sorted(r["created_at"] for r in jobs.retain_snapshots(spark, path, "2025-06-01 00:00:00", 14).collect())
+    assert got == want
