@@ -377,3 +377,18 @@ def number_in_order(table: DataFrame, order: list[tuple]) -> DataFrame:
     """Add ``row_no``, the 1-based place of each row by (column, descending) pairs."""
     order = list(order) or [(F.lit(0), False)]
     return number_rows(table, [c for c, _ in order], "row_no", descending=[d for _, d in order])
+
+
+def team_health_change(audited_history: DataFrame, newest: str, previous: str) -> DataFrame:
+    """Per team in either run: healthy share in the previous and newest run, and the change.
+
+    Both runs come from one aggregation by (run, team); the two shares are
+    then pivoted with conditional aggregates over at most two rows per team.
+    """
+    per_run = run_health(audited_history.where(F.col("created_at").isin(newest, previous)), ["created_at", "team_name"])
+    pivoted = per_run.groupBy("team_name").agg(
+        F.max(F.when(F.col("created_at") == F.lit(previous), F.col("health_percentage"))).alias("previous_percentage"),
+        F.max(F.when(F.col("created_at") == F.lit(newest), F.col("health_percentage"))).alias("newest_percentage"),
+    )
+    change = F.round(F.col("newest_percentage") - F.col("previous_percentage"), 1)
+    return pivoted.select("team_name", "previous_percentage", "newest_percentage", change.alias("change"))

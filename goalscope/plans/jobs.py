@@ -295,6 +295,15 @@ def goal_reparenting(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.goal_reparenting(_inputs(spark, data_dir).raw)
 
 
+def team_health_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: healthy share in the previous and the newest run and the change, against today's roster."""
+    g = _inputs(spark, data_dir)
+    runs = snapshots.newest_stamps(g.raw, 2)
+    if len(runs) < 2:
+        runs = runs + runs
+    return reports.team_health_change(g.history_team_audited(runs), runs[0], runs[1])
+
+
 def owner_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and trimmed owner: team goals and healthy share over all history, current roster."""
     audited = _inputs(spark, data_dir).history_team_audited().withColumn("owner", utrim("owner"))

@@ -725,3 +725,20 @@ m AS (
 SELECT objective, created_at, count(*) AS total_okrs, count(*) FILTER (WHERE owned) AS cohort_okrs,
   round(100.0 * count(*) FILTER (WHERE owned) / count(*), 1)::DOUBLE AS coverage_percentage
 FROM m GROUP BY 1, 2"""
+
+TEAM_HEALTH_CHANGE_SQL = _HISTORY + f""",
+runs AS (SELECT DISTINCT created_at FROM goal_snapshots ORDER BY created_at DESC LIMIT 2),
+per AS (
+  SELECT created_at, team_name,
+    {_pct('count(*) FILTER (WHERE is_healthy)', 'count(*)')} AS pct
+  FROM audited WHERE created_at IN (SELECT created_at FROM runs) GROUP BY 1, 2
+),
+piv AS (
+  SELECT team_name,
+    max(pct) FILTER (WHERE created_at = (SELECT min(created_at) FROM runs)) AS previous_percentage,
+    max(pct) FILTER (WHERE created_at = (SELECT max(created_at) FROM runs)) AS newest_percentage
+  FROM per GROUP BY 1
+)
+SELECT team_name, previous_percentage, newest_percentage,
+  round(newest_percentage - previous_percentage, 1) AS change
+FROM piv"""
