@@ -106,26 +106,17 @@ def people_without_goals(roster: DataFrame, latest: DataFrame, case_sensitive: b
 def roster_name_conflicts(roster: DataFrame) -> DataFrame:
     """People whose name has several raw spellings, or who sit in several teams.
 
-    A person is the NFC-normalised, trimmed, lower-cased name.  Spellings
-    and teams are made distinct before they are collected, so each group is
-    bounded by one person's variants, not by their rows.
+    A person is the NFC-normalised, trimmed, lower-cased name.  The Python
+    normalisation runs once per distinct raw name; spellings and teams are
+    then gathered in one aggregation as sets, so each group is bounded by
+    one person's variants and teams, not by their rows.
     """
     from goalscope.functions.unicode import nfc
 
-    names = roster.where(F.col("name").isNotNull()).select("name").distinct()
-    people = names.select("name", F.lower(utrim(nfc("name"))).alias("person"))
-    keyed = roster.where(F.col("name").isNotNull()).select("name", "team").distinct().join(people, "name", "inner")
-    variants = keyed.select("person", "name").distinct().groupBy("person").agg(
-        F.array_sort(F.collect_list("name")).alias("variants")
+    rows = roster.where(F.col("name").isNotNull()).select("name", "team").distinct()
+    people = rows.select("name").distinct().select("name", F.lower(utrim(nfc("name"))).alias("person"))
+    grouped = rows.join(people, "name", "inner").groupBy("person").agg(
+        F.array_sort(F.collect_set("name")).alias("variants"),
+        F.array_sort(F.collect_set("team")).alias("teams"),
     )
-    teams = (
-        keyed.where(F.col("team").isNotNull())
-        .select("person", "team")
-        .distinct()
-        .groupBy("person")
-        .agg(F.array_sort(F.collect_list("team")).alias("teams"))
-    )
-    rows = variants.join(teams, "person", "left").select(
-        "person", "variants", F.coalesce("teams", F.array().cast("array<string>")).alias("teams")
-    )
-    return rows.where((F.size("variants") > 1) | (F.size("teams") > 1))
+    return grouped.where((F.size("variants") > 1) | (F.size("teams") > 1))

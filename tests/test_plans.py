@@ -48,3 +48,8 @@ def test_similarity_is_the_only_python_in_matching(spark):
     plan = _plan(jobs.match_objectives(spark, data_dir("sf0.001")))
     python_nodes = set(re.findall(r"ArrowEvalPython \((\d+)\)", plan))
     assert len(python_nodes) == 1 and "BatchEvalPython" not in plan
+
+
+def test_name_normalisation_runs_once(spark):
+    plan = _plan(jobs.roster_name_conflicts(spark, data_dir("sf0.001")))
+    assert len(set(re.findall(r"ArrowEvalPython \((\d+)\)", plan))) == 1
