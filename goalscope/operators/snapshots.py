@@ -226,7 +226,14 @@ def _bad_day(c: str):
 
 
 def snapshot_quality_checks(raw: DataFrame) -> DataFrame:
-    """Per run: rows, invalid keys, repeated rows, duplicate keys, bad dates and files."""
+    """Per run: rows, invalid keys, repeated rows, duplicate keys, bad dates and files.
+
+    Only the exact-repeat count needs every column (a full-row distinct);
+    the other figures read a few columns each, which a columnar scan makes
+    cheap.  Deriving everything from the full-row grouping was measured to
+    be slower, because the distinct file count then needs an expansion of
+    the grouped rows.
+    """
     base = raw.groupBy("created_at").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_missing("goal_key")).alias("invalid_keys"),
