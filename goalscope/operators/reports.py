@@ -392,3 +392,24 @@ def team_health_change(audited_history: DataFrame, newest: str, previous: str) -
     )
     change = F.round(F.col("newest_percentage") - F.col("previous_percentage"), 1)
     return pivoted.select("team_name", "previous_percentage", "newest_percentage", change.alias("change"))
+
+
+def owner_follow_up_effect(audited_two_runs: DataFrame, newest: str, previous: str) -> DataFrame:
+    """Per owner of goals malformed in the previous run: how many are fixed, still malformed or gone.
+
+    A key is healthy in a run when every team row of it passes; owners are
+    the trimmed owners of the previous run's rows of that key.  Status in
+    the newest run: fixed (healthy), still malformed, or gone (no team row).
+    """
+    keyed = audited_two_runs.withColumn("goal_key", utrim("goal_key"))
+    per_key = keyed.groupBy("created_at", "goal_key").agg(F.bool_and("is_healthy").alias("healthy"))
+    before = per_key.where((F.col("created_at") == previous) & ~F.col("healthy")).select("goal_key")
+    owners = keyed.where(F.col("created_at") == previous).select(utrim("owner").alias("owner"), "goal_key").distinct()
+    after = per_key.where(F.col("created_at") == newest).select("goal_key", F.col("healthy").alias("now_healthy"))
+    rows = owners.join(before, "goal_key", "left_semi").join(after, "goal_key", "left")
+    return rows.groupBy("owner").agg(
+        F.count(F.lit(1)).alias("malformed_before"),
+        F.count_if(F.col("now_healthy")).alias("fixed"),
+        F.count_if(~F.col("now_healthy")).alias("still_malformed"),
+        F.count_if(F.col("now_healthy").isNull()).alias("gone"),
+    )

@@ -304,6 +304,15 @@ def team_health_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.team_health_change(g.history_team_audited(runs), runs[0], runs[1])
 
 
+def owner_follow_up_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner with malformed team goals in the previous run: how many were fixed by the newest run."""
+    g = _inputs(spark, data_dir)
+    runs = snapshots.newest_stamps(g.raw, 2)
+    if len(runs) < 2:
+        runs = runs + runs
+    return reports.owner_follow_up_effect(g.history_team_audited(runs), runs[0], runs[1])
+
+
 def owner_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and trimmed owner: team goals and healthy share over all history, current roster."""
     audited = _inputs(spark, data_dir).history_team_audited().withColumn("owner", utrim("owner"))

@@ -742,3 +742,22 @@ piv AS (
 SELECT team_name, previous_percentage, newest_percentage,
   round(newest_percentage - previous_percentage, 1) AS change
 FROM piv"""
+
+OWNER_FOLLOW_UP_EFFECT_SQL = _HISTORY + f""",
+runs AS (SELECT DISTINCT created_at FROM goal_snapshots ORDER BY created_at DESC LIMIT 2),
+per AS (
+  SELECT created_at, {_trim('goal_key')} AS goal_key, bool_and(is_healthy) AS healthy FROM audited
+  WHERE created_at IN (SELECT created_at FROM runs) GROUP BY 1, 2
+),
+before AS (SELECT goal_key FROM per WHERE created_at = (SELECT min(created_at) FROM runs) AND NOT healthy),
+owners AS (
+  SELECT DISTINCT {_trim('owner')} AS owner, {_trim('goal_key')} AS goal_key FROM audited
+  WHERE created_at = (SELECT min(created_at) FROM runs)
+),
+after AS (SELECT goal_key, healthy FROM per WHERE created_at = (SELECT max(created_at) FROM runs)),
+rows AS (
+  SELECT o.owner, a.healthy FROM owners o JOIN before b USING (goal_key) LEFT JOIN after a USING (goal_key)
+)
+SELECT owner, count(*) AS malformed_before, count(*) FILTER (WHERE healthy) AS fixed,
+  count(*) FILTER (WHERE NOT healthy) AS still_malformed, count(*) FILTER (WHERE healthy IS NULL) AS gone
+FROM rows GROUP BY 1"""

@@ -70,6 +70,7 @@ CASES = [
     (jobs.team_coverage_of_objectives, ref.TEAM_COVERAGE_OF_OBJECTIVES_SQL),
     (jobs.objective_coverage_trend, ref.OBJECTIVE_COVERAGE_TREND_SQL),
     (jobs.team_health_change, ref.TEAM_HEALTH_CHANGE_SQL),
+    (jobs.owner_follow_up_effect, ref.OWNER_FOLLOW_UP_EFFECT_SQL),
     (jobs.late_export_files, ref.LATE_EXPORT_FILES_SQL),
     (jobs.overdue_goals, ref.OVERDUE_GOALS_SQL),
     (jobs.unknown_goal_teams, ref.UNKNOWN_GOAL_TEAMS_SQL),
