@@ -26,7 +26,10 @@ from goalscope.llm.tables import read_table, tokenizer_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encodings of pieces that a worker remembers; it starts afresh beyond this many.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 400_000
+
+#: Pairs of tokens that a worker remembers.
+REMEMBERED_PAIRS = 300_000
 
 _NEVER = 1 << 62
 
@@ -83,7 +86,7 @@ class Vocabulary:
     def may_follow(self, left: int, right: int) -> bool:
         known = self._apart.get((left, right))
         if known is None:
-            if len(self._apart) > 2_000_000:
+            if len(self._apart) >= REMEMBERED_PAIRS:
                 self._apart.clear()
             known = self._apart[left, right] = self._stay_apart(left, right)
         return known
