@@ -14,7 +14,6 @@ so a score is its exact log-probability under the model.
 from __future__ import annotations
 
 import math
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -43,38 +42,42 @@ FIRST_TEXTS, FIRST_ROUNDS = 3_000, 12
 BATCH_TOKENS = 400_000
 SMOOTHING = 0.1
 #: Stands for the end of a text; words never hold a line feed.
-END = "\n"
+END = b"\n"
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-def tokens(text: str | None) -> list[str]:
-    """Words in lower case, then the end.  Only ASCII white space separates words."""
-    lowered = (text or "").translate(_LOWER)
-    return _WORD.findall(lowered) + [END]
+def tokens(text: str | None) -> list[bytes]:
+    """Words in lower case as UTF-8, then the end.  Only ASCII white space separates words."""
+    return (text or "").encode().translate(_LOWER).split() + [END]
+
+
+def ending(word: bytes) -> int:
+    """The emission class of a word without one of its own."""
+    return OWN_WORDS + zlib.crc32(word[-3:]) % ENDINGS
 
 
 @dataclass
 class Words:
-    """Word counts that every worker holds, most frequent first."""
+    """Word counts that every worker holds, most frequent first, with their emission classes."""
 
-    known: dict[str, int]
+    known: dict[bytes, int]
     counts: np.ndarray
+    classes: np.ndarray
     total: int
     distinct: int
 
-    def classes(self, places: np.ndarray, words: list[str]) -> np.ndarray:
-        """Emission class of each word, given its place in ``known`` or -1."""
-        classes = places.copy()
-        for i in np.flatnonzero((places < 0) | (places >= OWN_WORDS)):
-            classes[i] = OWN_WORDS + zlib.crc32(words[i][-3:].encode()) % ENDINGS
-        return classes
-
-    def places(self, words: list[str]) -> np.ndarray:
+    def places(self, words: list[bytes]) -> np.ndarray:
         get = self.known.get
         return np.array([get(w, -1) for w in words], np.int64)
 
+    def classes_of(self, places: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Emission class of each word, given its place in ``known`` or -1."""
+        classes = np.append(self.classes, 0)[places]
+        unknown = np.flatnonzero(places < 0)
+        classes[unknown] = [ending(words[i]) for i in unknown.tolist()]
+        return classes
+
 
 @dataclass
 class Model:
@@ -179,10 +182,10 @@ def _first_model(texts: list[np.ndarray], overall: np.ndarray, states: int) -> M
 def _token_batches(batches: Iterator[pa.RecordBatch], words: Words) -> Iterator[tuple]:
     """Row ids, tokens, their places, classes and the texts' lengths, some hundred thousand tokens at a time."""
 
-    def packed(ids: list, texts: list[list[str]]) -> tuple:
+    def packed(ids: list, texts: list[list[bytes]]) -> tuple:
         flat = [w for text in texts for w in text]
         places = words.places(flat)
-        return ids, flat, places, words.classes(places, flat), np.array([len(t) for t in texts])
+        return ids, flat, places, words.classes_of(places, flat), np.array([len(t) for t in texts])
 
     ids, texts, size = [], [], 0
     for batch in batches:
@@ -202,7 +205,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
-        flushed = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+        flushed = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch["text"]:
                 found.update(tokens(text.as_py()))
@@ -211,20 +214,21 @@ def count_words(docs: DataFrame) -> DataFrame:
                     found.clear()
         yield flushed()
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _held(counts: DataFrame) -> Words:
     """The most frequent words, bounded by HELD_WORDS and LONGEST_HELD."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.where(F.length("word") <= LONGEST_HELD).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
-    order = np.lexsort((np.array(top["word"].to_pylist(), object), -np.array(top["n"]))) if top.num_rows else []
-    names = top["word"].to_pylist()
-    return Words({names[i]: at for at, i in enumerate(order)}, np.array(top["n"], np.int64)[order] if top.num_rows else np.zeros(0, np.int64), total, distinct)
+    ranked = sorted(zip(top["word"].to_pylist(), top["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
+    known = {word: at for at, (word, _) in enumerate(ranked)}
+    classes = np.array([at if at < OWN_WORDS else ending(word) for word, at in known.items()], np.int64)
+    return Words(known, np.array([n for _, n in ranked], np.int64), classes, total, distinct)
 
 
 def _ending(word: Column) -> Column:
-    return F.lit(OWN_WORDS) + F.pmod(F.crc32(F.right(word, F.lit(3)).cast("binary")), F.lit(ENDINGS))
+    return F.lit(OWN_WORDS) + F.pmod(F.crc32(F.substring(word, -3, 3)), F.lit(ENDINGS))
 
 
 def train(docs: DataFrame, counts: DataFrame, words: Words, states: int = STATES, passes: int = PASSES) -> Model:
@@ -234,7 +238,7 @@ def train(docs: DataFrame, counts: DataFrame, words: Words, states: int = STATES
     size = OWN_WORDS + ENDINGS
     overall = np.full(size, 1e-3)
     overall[: min(OWN_WORDS, len(words.counts))] += words.counts[:OWN_WORDS]
-    own = F.broadcast(spark.createDataFrame([(w,) for w, at in words.known.items() if at < OWN_WORDS] or [("",)], "word string"))
+    own = F.broadcast(spark.createDataFrame([(w,) for w, at in words.known.items() if at < OWN_WORDS] or [(b"",)], "word binary"))
     for row in counts.join(own, "word", "left_anti").groupBy(_ending(F.col("word")).alias("class")).agg(F.sum("n").alias("n")).collect():
         overall[row["class"]] += row["n"]
     overall /= overall.sum()
@@ -280,7 +284,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, words: Words)
     one row for each row of ``docs``.
     """
     spark = docs.sparkSession
-    own = F.broadcast(spark.createDataFrame([(w,) for w, at in words.known.items() if at < OWN_WORDS] or [("",)], "word string"))
+    own = F.broadcast(spark.createDataFrame([(w,) for w, at in words.known.items() if at < OWN_WORDS] or [(b"",)], "word binary"))
     in_ending = np.full(ENDINGS, SMOOTHING)
     rest = counts.join(own, "word", "left_anti").groupBy(_ending(F.col("word")).alias("class"))
     for row in rest.agg(F.sum(F.col("n") + F.lit(SMOOTHING)).alias("n")).collect():
@@ -298,7 +302,9 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, words: Words)
             within = np.where(ending, count_log - ending_logs[np.maximum(classes - OWN_WORDS, 0)], 0.0)
             starts = np.cumsum(lengths) - lengths
             total = lambda x: np.add.reduceat(x, starts)
-            rare = [list(Counter(flat[a + i] for i in np.flatnonzero(~known[a: a + n])).items()) for a, n in zip(starts, lengths)]
+            unknown = np.flatnonzero(~known)
+            cuts = np.searchsorted(unknown, np.append(starts, len(flat)))
+            rare = [list(Counter([flat[i] for i in unknown[a:b].tolist()]).items()) for a, b in zip(cuts, cuts[1:])]
             columns = [ids, np.arange(number, number + len(ids)), lengths, total(known.astype(np.int64)), total(count_log), likely + total(within), rare]
             number += len(ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, SCORED.types)], schema=SCORED)
@@ -322,9 +328,9 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, words: Words)
 
 SCORED = pa.schema([
     ("doc_id", pa.int64()), ("row", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("count_log", pa.float64()),
-    ("likely", pa.float64()), ("rare", pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))),
+    ("likely", pa.float64()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))),
 ])
-SCORED_DDL = "doc_id long, row long, n_tokens long, n_known long, count_log double, likely double, rare array<struct<word: string, times: long>>"
+SCORED_DDL = "doc_id long, row long, n_tokens long, n_known long, count_log double, likely double, rare array<struct<word: binary, times: long>>"
 
 
 def held_out(doc_id: Column) -> Column:
