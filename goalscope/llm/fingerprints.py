@@ -21,8 +21,8 @@ SCALE = 8
 
 
 def _kept_below(hashes: Column, scale: int) -> Column:
-    limit = F.lit(-(1 << 63) + (1 << 64) // scale)
-    low = F.filter(hashes, lambda h: h < limit)
+    highest = F.lit(-(1 << 63) + (1 << 64) // scale - 1)
+    low = F.filter(hashes, lambda h: h <= highest)
     smallest = F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull())
     return F.array_sort(F.array_distinct(F.concat(low, smallest)))
 
