@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalscope.functions.text import clean_or_null, parse_stamp, utrim
+from goalscope.functions.text import clean_or_null, norm_key, parse_stamp, utrim
 from goalscope.operators.snapshots import dedupe_goals, drop_invalid_keys
 
 # Fields compared between runs, in the order their names are listed.
@@ -51,6 +51,27 @@ def goal_changes(raw: DataFrame, newer: str, older: str) -> DataFrame:
     return out.where((F.col("change") != "changed") | (F.size("changed_fields") > 0))
 
 
+def goal_churn(raw: DataFrame, members: DataFrame) -> DataFrame:
+    """Per run and team, its goals that the run before lacks and those that are gone since.
+
+    ``members`` has ``_person`` (folded name) and ``team_name``.  The first run
+    has no rows.  A goal counts once for a team however many rows or people match.
+    """
+    runs = raw.select("created_at").distinct()
+    # One row for each export run.
+    in_order = Window.orderBy("created_at")
+    steps = runs.select("created_at", F.lag("created_at").over(in_order).alias("before"), F.lead("created_at").over(in_order).alias("after"))
+    goals = drop_invalid_keys(raw).select("created_at", utrim("goal_key").alias("goal_key"), norm_key("owner").alias("_person"))
+    present_in = goals.select("created_at", "goal_key").distinct()
+    owned = goals.join(members, "_person").select("created_at", "goal_key", "team_name").distinct().join(steps, "created_at")
+    earlier = present_in.select(F.col("created_at").alias("before"), "goal_key", F.lit(True).alias("_was"))
+    later = present_in.select(F.col("created_at").alias("after"), "goal_key", F.lit(True).alias("_stays"))
+    marked = owned.join(earlier, ["before", "goal_key"], "left").join(later, ["after", "goal_key"], "left")
+    new = marked.where("before is not null").select("created_at", "team_name", F.col("_was").isNull().cast("bigint").alias("appeared"), F.lit(0).alias("disappeared"))
+    gone = marked.where("after is not null").select(F.col("after").alias("created_at"), "team_name", F.lit(0).alias("appeared"), F.col("_stays").isNull().cast("bigint").alias("disappeared"))
+    return new.unionByName(gone).groupBy("created_at", "team_name").agg(F.sum("appeared").alias("appeared"), F.sum("disappeared").alias("disappeared"))
+
+
 def late_export_files(raw: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
     """Export files that landed more than ``max_delay_hours`` after their run stamp."""
     files = raw.groupBy("source_file").agg(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalscope.functions.text import utrim
+from goalscope.functions.text import present, utrim
 from goalscope.operators.frontier import walk
 
 NULL_TEXT = "null"
@@ -172,6 +172,23 @@ def export_columns(goal: Column, stamp: str, goal_key: Column, owner: Column) ->
     ]
 
 
+def typed_export_columns(typed: DataFrame) -> DataFrame:
+    """Typed history rows as the fourteen export fields, every missing value as 'null'.
+
+    Creation times are written in UTC with a ``Z``.  Loading the rows again
+    gives the same dates and flags.
+    """
+    day = lambda c: F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NULL_TEXT)).alias(c)
+    text = lambda c, name=None: F.when(present(c), utrim(c)).otherwise(F.lit(NULL_TEXT)).alias(name or c)
+    items = lambda c, name: F.when(F.size(c) > 0, F.array_join(c, ";")).otherwise(F.lit(NULL_TEXT)).alias(name)
+    created = F.concat(F.translate(F.col("creation_date").cast("string"), " ", "T"), F.lit("Z"))
+    return typed.select(
+        "created_at", text("owner"), text("goal_key"), day("target_date"), text("goal_name", "name"), text("parent_goal"),
+        items("sub_goals_array", "sub_goals"), items("tags_array", "tags"), text("progress_type"), items("teams_array", "teams"),
+        day("start_date"), F.coalesce(created, F.lit(NULL_TEXT)).alias("creation_date"), text("lineage"), text("entity_id"),
+    )
+
+
 def encode_export_rows(latest: DataFrame, stamp: str) -> DataFrame:
     """Live responses as export rows with the given run stamp."""
     goal = F.col("data.goal")

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from goalscope.session import checkpoint_root, materialize
 
-DEFAULT_MAX_DEPTH = 10_000
-
 
 class DepthExceeded(RuntimeError):
     """Raised instead of silently cutting a walk that is deeper than allowed."""
@@ -34,7 +32,7 @@ def walk(
     edges: DataFrame,
     group: list[str] | None = None,
     carry: dict | None = None,
-    max_depth: int = DEFAULT_MAX_DEPTH,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Nodes reachable from ``starts`` with the fewest steps as ``depth``.
 
@@ -48,7 +46,8 @@ def walk(
     the same depth through several parents, the carried values of one of
     them are kept.  When ``edges`` also has some of the group columns (say
     a run stamp), a walk only follows edges of its own group, so many
-    separate graphs are walked at once.
+    separate graphs are walked at once.  A walk ends by itself; ``max_depth``
+    makes one that goes deeper fail.
     """
     spark = starts.sparkSession
     checkpoint_root(spark)
@@ -65,7 +64,7 @@ def walk(
     depth = 0
     while True:
         depth += 1
-        if depth > max_depth:
+        if max_depth is not None and depth > max_depth:
             raise DepthExceeded(f"walk deeper than {max_depth} levels")
         e = edges.alias("e")
         f = level.alias("f")

@@ -114,12 +114,10 @@ def strict_health_status(latest: DataFrame) -> DataFrame:
 
 
 def status_counts(latest: DataFrame) -> DataFrame:
-    """Goals per strict status plus a total row with a NULL status (a rollup)."""
-    return (
-        strict_health(latest)
-        .rollup("health_status")
-        .agg(F.count(F.lit(1)).alias("goals"))
-    )
+    """Goals per strict status plus a total row with a NULL status, also when there are no goals."""
+    counts = strict_health(latest).rollup("health_status").agg(F.count(F.lit(1)).alias("goals"))
+    zero = latest.sparkSession.range(1).select(F.lit(None).cast("string").alias("health_status"), F.lit(0).cast("bigint").alias("goals"))
+    return counts.unionByName(zero).groupBy("health_status").agg(F.sum("goals").alias("goals"))
 
 
 TYPED_COLUMNS = (

@@ -7,7 +7,7 @@ defaults of the operator they wrap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import parse_stamp, utrim
@@ -16,7 +16,7 @@ from goalscope.operators import (
 )
 from goalscope.plans.inputs import GoalInputs
 from goalscope.session import materialize, shared_output_dir
-from goalscope.sources import exports, history, tables
+from goalscope.sources import exports, history, landed, tables
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> GoalInputs:
@@ -175,10 +175,7 @@ def team_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_health_report(spark: SparkSession, data_dir: str, fmt: str = "csv", path: str | None = None) -> DataFrame:
     """Report 2 written as CSV or JSON in report order; returns the report."""
-    table = materialize(team_health(spark, data_dir))
-    ordered = table.orderBy(F.col("team_name") == F.lit(reports.TOTAL_LABEL), F.desc("total_okrs"), "team_name")
-    exports.write_report(ordered.coalesce(1), path or shared_output_dir(spark, "team_health"), fmt)
-    return table
+    return export_report(spark, data_dir, "team_health", fmt, path)
 
 
 def progress_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,12 +268,15 @@ def number_owner_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.number_owner_messages(_inputs(spark, data_dir).team_audited())
 
 
+def _two_newest_runs(g: GoalInputs) -> list[str]:
+    """The newest and the previous run's stamps; an empty stamp, which no row has, for a run that is missing."""
+    return (snapshots.newest_stamps(g.raw, 2) + ["", ""])[:2]
+
+
 def goals_fixed_since_previous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team goals malformed in the previous run and healthy in the newest one."""
     g = _inputs(spark, data_dir)
-    runs = snapshots.newest_stamps(g.raw, 2)
-    if len(runs) < 2:
-        runs = runs + runs
+    runs = _two_newest_runs(g)
     audited = g.history_team_audited(runs)
     return reports.goals_fixed_since_previous_run(audited, runs[0], runs[1])
 
@@ -284,9 +284,7 @@ def goals_fixed_since_previous_run(spark: SparkSession, data_dir: str) -> DataFr
 def goal_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals added, removed or edited between the two newest runs, with the edited fields."""
     g = _inputs(spark, data_dir)
-    runs = snapshots.newest_stamps(g.raw, 2)
-    if len(runs) < 2:
-        runs = runs + runs
+    runs = _two_newest_runs(g)
     return changes.goal_changes(g.raw, runs[0], runs[1])
 
 
@@ -298,18 +296,14 @@ def goal_reparenting(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_health_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team: healthy share in the previous and the newest run and the change, against today's roster."""
     g = _inputs(spark, data_dir)
-    runs = snapshots.newest_stamps(g.raw, 2)
-    if len(runs) < 2:
-        runs = runs + runs
+    runs = _two_newest_runs(g)
     return reports.team_health_change(g.history_team_audited(runs), runs[0], runs[1])
 
 
 def owner_follow_up_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner with malformed team goals in the previous run: how many were fixed by the newest run."""
     g = _inputs(spark, data_dir)
-    runs = snapshots.newest_stamps(g.raw, 2)
-    if len(runs) < 2:
-        runs = runs + runs
+    runs = _two_newest_runs(g)
     return reports.owner_follow_up_effect(g.history_team_audited(runs), runs[0], runs[1])
 
 
@@ -386,6 +380,11 @@ def forest_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.forest_sizes(_forest(_inputs(spark, data_dir)))
 
 
+def _one_line(column: str) -> Column:
+    """Printed text without the line breaks that some goal names hold."""
+    return F.regexp_replace(column, r"[\r\n]+", " ").alias(column)
+
+
 def cohort_goal_forest_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The cohort tree job: outline lines and totals are written, tree sizes returned.
 
@@ -397,7 +396,7 @@ def cohort_goal_forest_report(spark: SparkSession, data_dir: str, path: str | No
     forest = materialize(_forest(g))
     out = path or shared_output_dir(spark, "cohort_goal_forest")
     outline = hierarchy.forest_outline(forest)
-    outline.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out}/outline")
+    outline.orderBy("line_no").select(_one_line("line")).write.mode("overwrite").text(f"{out}/outline")
     hierarchy.forest_totals(forest).write.mode("overwrite").json(f"{out}/totals")
     return hierarchy.forest_sizes(forest).where(F.col("root_key").isNotNull())
 
@@ -565,7 +564,7 @@ def owner_fix_messages(spark: SparkSession, data_dir: str, path: str | None = No
     numbers = reports.number_owner_messages(audited)
     digest = materialize(messages.numbered_digest(messages.owner_message_lines(audited), numbers))
     out = path or shared_output_dir(spark, "owner_fix_messages")
-    digest.orderBy("number", "line_no").select("line").write.mode("overwrite").text(f"{out}/digest")
+    digest.orderBy("number", "line_no").select(_one_line("line")).write.mode("overwrite").text(f"{out}/digest")
     return digest
 
 
@@ -670,6 +669,27 @@ def materialize_history(spark: SparkSession, data_dir: str, path: str | None = N
     )
 
 
+def publish_goal_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the views for ad-hoc SQL; returns the newest run's typed goals with their teams."""
+    g = _inputs(spark, data_dir)
+    landed.register_views(g.raw, g.roster)
+    return spark.table("goals_with_teams")
+
+
+def export_stored_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The typed history as export rows again, also written as export files."""
+    typed = snapshots.type_goals(_inputs(spark, data_dir).raw).drop("_bad_parse")
+    rows = crawl.typed_export_columns(typed)
+    exports.write_history(rows, path or shared_output_dir(spark, "exported-history"))
+    return rows
+
+
+def goal_churn_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and run: goals that appeared and disappeared since the run before."""
+    g = _inputs(spark, data_dir)
+    return changes.goal_churn(g.raw, roster_ops.team_roster(g.roster).select("_person", "team_name"))
+
+
 def newest_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export file that landed last, its run stamp and row count."""
     newest = snapshots.newest_export_file(_inputs(spark, data_dir).raw)
@@ -690,10 +710,14 @@ def newest_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_tables(spark: SparkSession, data_dir: str) -> dict:
     """Numbered reports by name, each with the (column, descending) pairs giving its row order."""
-    total_last = F.col("team_name") == F.lit(reports.TOTAL_LABEL)
+
+    def flagged_team_health(spark: SparkSession, data_dir: str) -> DataFrame:
+        # A real team may be called TOTAL, so only the flag tells the total apart.
+        return reports.team_health(_inputs(spark, data_dir).team_audited())
+
     return {
         "health_summary": (health_summary, []),
-        "team_health": (team_health, [(total_last, False), (F.col("total_okrs"), True), (F.col("team_name"), False)]),
+        "team_health": (flagged_team_health, [(F.col("is_total"), False), (F.col("total_okrs"), True), (F.col("team_name"), False)]),
         "progress_distribution": (
             progress_distribution, [(F.col("category"), False), (F.col("count"), True), (F.col("progress_type"), False)]
         ),
@@ -729,8 +753,8 @@ def export_report(
     fn, order = table_fns[name]
     table = materialize(fn(spark, data_dir))
     out = table.orderBy(*[c.desc() if down else c.asc() for c, down in order]) if order else table
-    exports.write_report(out, path or shared_output_dir(spark, f"report-{name}"), fmt)
-    return table
+    exports.write_report(out.drop("is_total"), path or shared_output_dir(spark, f"report-{name}"), fmt)
+    return table.drop("is_total")
 
 
 BUNDLE_REPORTS = ("health_summary", "team_health", "people_without_goals_by_team")
@@ -750,7 +774,7 @@ def default_report_bundle(spark: SparkSession, data_dir: str, fmt: str = "json",
         parts.append(
             numbered.select(
                 F.lit(name).alias("report"), F.lit(position).alias("_report_no"), "row_no",
-                F.to_json(F.struct(*table.columns)).alias("record"),
+                F.to_json(F.struct(*[c for c in table.columns if c != "is_total"])).alias("record"),
             )
         )
     bundle = parts[0]
@@ -758,5 +782,5 @@ def default_report_bundle(spark: SparkSession, data_dir: str, fmt: str = "json",
         bundle = bundle.unionByName(other)
     bundle = materialize(bundle)
     out = bundle.orderBy("_report_no", "row_no").drop("_report_no")
-    exports.write_report(out.coalesce(1), path or shared_output_dir(spark, "report-bundle"), fmt)
+    exports.write_report(out, path or shared_output_dir(spark, "report-bundle"), fmt)
     return bundle.drop("_report_no")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalscope.operators import snapshots
+from goalscope.operators.roster import team_goals
 from goalscope.sources.exports import CSV_READ_OPTIONS, scan_export
 
 ROSTER_SCHEMA = "team string, name string, role string"
@@ -38,7 +39,7 @@ DIRECTORY_SCHEMA = (
     f"response struct<data: struct<goalTqlFullHierarchy: {_EDGES_OF.format('key: string')}>>"
 )
 
-VIEW_NAMES = ("goal_snapshots", "goals_typed", "goals_latest", "team_roster")
+VIEW_NAMES = ("goal_snapshots", "goals_typed", "goals_latest", "goals_with_teams", "team_roster")
 
 # Fetch times in landed JSON carry microseconds and no zone; writers use the
 # same options so a round trip keeps every digit.
@@ -88,10 +89,12 @@ def scan_directory_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def register_views(raw: DataFrame, roster: DataFrame) -> tuple[str, ...]:
-    """Publish the raw rows, their typed form, the newest run and the roster as temporary views."""
+    """Publish temporary views: raw rows, typed rows, the typed newest run, that run with teams, and the roster."""
     stamp = snapshots.newest_stamp(raw)
     raw.createOrReplaceTempView("goal_snapshots")
     snapshots.type_goals(raw).drop("_bad_parse").createOrReplaceTempView("goals_typed")
-    snapshots.latest_snapshot(raw, stamp).createOrReplaceTempView("goals_latest")
+    latest = snapshots.type_goals(snapshots.latest_snapshot(raw, stamp)).drop("_bad_parse")
+    latest.createOrReplaceTempView("goals_latest")
+    team_goals(latest, roster).createOrReplaceTempView("goals_with_teams")
     roster.createOrReplaceTempView("team_roster")
     return VIEW_NAMES

@@ -68,7 +68,7 @@ def test_comment_outbox_keeps_approved_goals_with_ids(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_missing_symbols_follow_the_labels(spark, folder):
     path = data_dir(folder)
-    symbols = dict(messages.DEFAULT_SYMBOLS)
+    symbols = messages.label_codes()
     for r in jobs.missing_symbols(spark, path).collect():
         labels = r["missing_fields"].split(", ")
         assert r["missing_symbols"] == " ".join(symbols[label] for label in labels)
