@@ -23,6 +23,11 @@ SELECT {ref._trim('goal_key')} AS goal_key, owner, entity_id,
     THEN 'Progress Metric' ELSE x END), ', ') AS missing_fields, missing_count
 FROM audited WHERE NOT is_healthy"""
 
+# Malformed goals by owner: different goals can share a key.
+_OWNED_GOALS_SQL = ref.WITH_TEAM + f"""
+SELECT DISTINCT {ref._trim('owner')}, {ref._trim('goal_key')}, {ref._trim('name')}, array_to_string({ref._LABELS}, ', ')
+FROM audited WHERE NOT is_healthy"""
+
 
 def _malformed(path):
     rows = duck(path).execute(_MISSING_TEXT_SQL).fetchall()
@@ -78,9 +83,8 @@ def test_missing_symbols_follow_the_labels(spark, folder):
 def test_owner_messages_have_one_row_per_malformed_goal(spark, folder):
     path = data_dir(folder)
     per_owner = {}
-    for key, rows in _malformed(path).items():
-        for owner, *_ in rows:
-            per_owner.setdefault(owner.strip(" \t"), set()).add(key)
+    for owner, *one in duck(path).execute(_OWNED_GOALS_SQL).fetchall():
+        per_owner.setdefault(owner, set()).add(tuple(one))
     lines = {}
     for r in jobs.owner_messages(spark, path).collect():
         lines.setdefault(r["owner"], []).append((r["line_no"], r["line"]))
