@@ -8,8 +8,11 @@ writer commits the files, so a task that is run again leaves no half file.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +27,13 @@ from goalscope.session import shared_output_dir
 
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 2_000_000
-#: Characters handed to the tokenizer at once.
-BATCH_CHARS = 400_000
+#: Encodings of pieces that a worker remembers; it starts afresh beyond this many.
+REMEMBERED_PIECES = 600_000
+#: Longer pieces are encoded anew each time.
+LONGEST_REMEMBERED = 64
+
+#: Between a Latin letter and a sign other than an apostrophe, where every split pattern without white space cuts too.
+_BEFORE_SIGN = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[\n!-&(-/:-@\[-`{-~])")
 
 SEGMENT_SCHEMA = pa.schema([
     ("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("steps", pa.int32()),
@@ -50,17 +58,42 @@ def _segment_row(part: int, number: int, doc_ids: list, pieces: list[np.ndarray]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, SEGMENT_SCHEMA.types)], schema=SEGMENT_SCHEMA)
 
 
-def _token_batches(tokenizer, texts: list[str]) -> Iterator[list[int]]:
-    """Ids of each text, in groups small enough for the tokenizer's own objects."""
-    group, chars = [], 0
-    for text in texts:
-        group.append(text)
-        chars += len(text)
-        if chars >= BATCH_CHARS:
-            yield from (x.ids for x in tokenizer.encode_batch_fast(group, add_special_tokens=False))
-            group, chars = [], 0
-    if group:
-        yield from (x.ids for x in tokenizer.encode_batch_fast(group, add_special_tokens=False))
+class PieceEncoder:
+    """Ids of whole texts, as little-endian bytes, from remembered ids of the pieces between spaces.
+
+    This equals encoding the text at once for tokenizers that drop white space
+    and never join text across it.  Others must be used with ``whole`` set.
+    """
+
+    def __init__(self, tokenizer, whole: bool = False):
+        self.tokenizer, self.whole = tokenizer, whole
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, text: str) -> bytes:
+        if self.whole:
+            return self._encode([text])[0]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        pieces, known = text.split(" "), self.known
+        # Words with signs behind them are mostly new, while the words alone are often known.
+        cut = {piece: _BEFORE_SIGN.split(piece) for piece in pieces if piece not in known}
+        new = list({part for parts in cut.values() for part in parts if part not in known})
+        found = dict(zip(new, self._encode(new)))
+        found |= {piece: b"".join([known[part] if part in known else found[part] for part in parts]) for piece, parts in cut.items() if len(parts) > 1}
+        known.update((piece, ids) for piece, ids in found.items() if len(piece) <= LONGEST_REMEMBERED)
+        return b"".join([known[piece] if piece in known else found[piece] for piece in pieces])
+
+
+def drops_spaces(tokenizer_json: str) -> bool:
+    """Whether a tokenizer keeps only what its split pattern matches, which never holds white space."""
+    settings = json.loads(tokenizer_json)
+    steps = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    kept = steps[0] if steps else {}
+    pattern = kept.get("pattern", {}).get("Regex", "")
+    return kept.get("behavior") == "Removed" and kept.get("invert") is True and pattern.endswith(r"[^\s\p{L}\p{N}]+") and " " not in pattern
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1) -> None:
@@ -72,7 +105,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     Strings of special tokens in a text count as ordinary text.
     """
     with open(tokenizer_json, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        settings = file.read()
+    shared, whole = docs.sparkSession.sparkContext.broadcast(settings), not drops_spaces(settings)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -80,14 +114,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
 
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.encode_special_tokens = True
+        encoder, end = PieceEncoder(tokenizer, whole), np.array([end_id], "<u4").tobytes()
         part, number, size = TaskContext.get().partitionId(), 0, 0
         doc_ids, pieces = [], []
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch["text"]]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _token_batches(tokenizer, texts)):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 doc_ids.append(doc_id)
-                pieces.append(np.array([*ids, end_id], np.uint32))
-                size += len(ids) + 1
+                pieces.append(np.frombuffer(encoder(text.as_py() or "") + end, "<u4"))
+                size += len(pieces[-1])
                 if size >= SEGMENT_IDS:
                     yield _segment_row(part, number, doc_ids, pieces)
                     doc_ids, pieces, size, number = [], [], 0, number + 1

@@ -8,8 +8,9 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
-from goalscope.llm import byte_bpe, licenses, rans
+from goalscope.llm import byte_bpe, licenses, rans, token_files
 from goalscope.llm.tables import tokenizer_file
 
 
@@ -42,6 +43,20 @@ def test_pieces_encode_as_tiktoken_does(vocabulary):
         assert vocabulary.decode(ids) == text.encode()
 
 
+def test_remembered_pieces_give_the_ids_of_the_whole_text():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        settings = file.read()
+    tokenizer = Tokenizer.from_str(settings)
+    tokenizer.encode_special_tokens = True
+    encode, chance = token_files.PieceEncoder(tokenizer), random.Random(4)
+    assert token_files.drops_spaces(settings)
+    # Made-up texts with combining marks, odd white space, final sigmas and strings of special tokens.
+    signs = ["a", "É", "e\u0301", "\u0301", "\u0327", "ΑΣ", "Σ", "İ", "'s", "'", "1", "漢", "🎉", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\u200b", "<|endoftext|>", ".", " ", " ", " ", "  "]
+    for _ in range(3000):
+        text = "".join(chance.choices(signs, k=chance.randrange(30)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_appends_and_edits_equal_a_fresh_encoding(vocabulary):
     chance = random.Random(5)
     data = bytes(chance.choice(b"the and of ") for _ in range(400))
