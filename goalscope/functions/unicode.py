@@ -17,3 +17,10 @@ from pyspark.sql.types import StringType
 @pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+
+
+@pandas_udf(StringType())
+def bare_letters(names: pd.Series) -> pd.Series:
+    """Names in lower case without accents and white space, so different spellings of one name are equal."""
+    bare = lambda s: "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.category(c).startswith("M") and not c.isspace()).lower()
+    return names.map(lambda s: None if s is None else bare(s))

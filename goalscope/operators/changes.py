@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import clean_or_null, norm_key, parse_stamp, utrim
+from goalscope.operators.audit import with_rule_flags
+from goalscope.operators.roster import team_roster
 from goalscope.operators.snapshots import dedupe_goals, drop_invalid_keys
+from goalscope.sources.tables import EXPORT_COLUMNS
 
 # Fields compared between runs, in the order their names are listed.
 TRACKED_FIELDS = ("owner", "name", "parent_goal", "target_date", "progress_type", "teams", "lineage")
@@ -106,3 +109,48 @@ def goal_reparenting(raw: DataFrame) -> DataFrame:
     )
     changed = F.col("previous_run").isNotNull() & ~F.col("old_parent").eqNullSafe(F.col("new_parent"))
     return with_prev.where(changed).select("goal_key", "previous_run", "created_at", "old_parent", "new_parent")
+
+
+def goal_versions(raw: DataFrame) -> DataFrame:
+    """Every distinct goal content with the unbroken sequences of runs that hold it.
+
+    Returns the 13 content columns, trimmed and with missing values as NULL, and
+    ``valid_from``, ``valid_to`` and ``runs``.  A run's goals are the rows whose
+    range includes it.  Contents are combined before the shuffle, so a goal that
+    never changes costs one row, however many runs there are.
+    """
+    content = [c for c in EXPORT_COLUMNS if c != "created_at"]
+    # One row for each export run.
+    runs = raw.select("created_at").distinct().withColumn("_no", F.row_number().over(Window.orderBy("created_at")))
+    rows = drop_invalid_keys(raw).select("created_at", *[clean_or_null(c).alias(c) for c in content]).join(runs, "created_at")
+    held = rows.groupBy(*content).agg(F.array_sort(F.collect_set(F.struct("_no", "created_at"))).alias("_held"))
+    each = held.select(*content, F.posexplode("_held").alias("_at", "_run"))
+    # Numbers without a gap keep their distance to the position.
+    spans = each.groupBy(*content, (F.col("_run._no") - F.col("_at")).alias("_span")).agg(
+        F.min("_run.created_at").alias("valid_from"), F.max("_run.created_at").alias("valid_to"), F.count(F.lit(1)).alias("runs")
+    )
+    return spans.drop("_span")
+
+
+def repair_time_by_team(raw: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per team: malformed spells of its goals that ended, those that did not, and the median days to the repair.
+
+    A spell is an unbroken sequence of runs in which a goal fails a rule; runs
+    without the goal are skipped.  It ends with the next run in which the goal is
+    healthy, and belongs to the teams of the goal's owners in that run, or in the
+    spell's last run if it never ended.
+    """
+    rows = with_rule_flags(drop_invalid_keys(raw).withColumn("goal_key", utrim("goal_key")))
+    states = rows.groupBy("goal_key", "created_at").agg(F.bool_and("is_healthy").alias("healthy"))
+    later = Window.partitionBy("goal_key").orderBy("created_at").rowsBetween(1, Window.unboundedFollowing)
+    repaired = states.withColumn("repaired", F.min(F.when(F.col("healthy"), F.col("created_at"))).over(later))
+    spells = repaired.where(~F.col("healthy")).groupBy("goal_key", "repaired").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    spells = spells.withColumn("created_at", F.coalesce("repaired", "last"))
+    owners = rows.select("goal_key", "created_at", norm_key("owner").alias("_person")).join(team_roster(roster), "_person")
+    owned = spells.join(owners.select("goal_key", "created_at", "team_name").distinct(), ["goal_key", "created_at"])
+    start, end = parse_stamp("first"), parse_stamp("repaired")
+    minutes = lambda t: F.hour(t) * 60 + F.minute(t)
+    days = F.date_diff(end.cast("date"), start.cast("date")) + (minutes(end) - minutes(start)) / F.lit(1440.0)
+    return owned.groupBy("team_name").agg(
+        F.count("repaired").alias("fixed"), F.count_if(F.col("repaired").isNull()).alias("unfixed"), F.median(days).alias("median_days")
+    )

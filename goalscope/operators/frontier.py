@@ -33,6 +33,7 @@ def walk(
     group: list[str] | None = None,
     carry: dict | None = None,
     max_depth: int | None = None,
+    meets_once: bool = False,
 ) -> DataFrame:
     """Nodes reachable from ``starts`` with the fewest steps as ``depth``.
 
@@ -47,7 +48,9 @@ def walk(
     them are kept.  When ``edges`` also has some of the group columns (say
     a run stamp), a walk only follows edges of its own group, so many
     separate graphs are walked at once.  A walk ends by itself; ``max_depth``
-    makes one that goes deeper fail.
+    makes one that goes deeper fail.  Set ``meets_once`` where no node can be
+    reached twice: every node has one incoming edge at most and the starts have
+    none.  Nodes reached earlier are then never compared with new ones.
     """
     spark = starts.sparkSession
     checkpoint_root(spark)
@@ -74,10 +77,11 @@ def walk(
         stepped = f.join(e, on, "inner")
         values = [F.col(f"f.{g}").alias(g) for g in group] + [F.col("e.dst").alias("node")]
         values += [fn(f, e).alias(name) for name, fn in carry.items()]
-        reached = stepped.select(*values).dropDuplicates(keys)
-        seen = reduce(DataFrame.unionByName, [lv.select(*keys) for lv in levels])
-        fresh = reached.join(seen, keys, "left_anti").withColumn("depth", F.lit(depth).cast("bigint"))
-        fresh = materialize(fresh)
+        reached = stepped.select(*values)
+        if not meets_once:
+            seen = reduce(DataFrame.unionByName, [lv.select(*keys) for lv in levels])
+            reached = reached.dropDuplicates(keys).join(seen, keys, "left_anti")
+        fresh = materialize(reached.withColumn("depth", F.lit(depth).cast("bigint")))
         if fresh.isEmpty():
             break
         levels.append(fresh)

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalscope.functions.text import clean_or_null, present, utrim
+from goalscope.functions.text import clean_or_null, percentage, present, utrim
+from goalscope.operators.audit import with_rule_flags
 from goalscope.operators.frontier import walk
 from goalscope.operators.ordering import number_rows
 from goalscope.operators.roster import cohort_owned
@@ -44,12 +45,14 @@ def goal_edges(goals: DataFrame) -> DataFrame:
     """One row per goal with its parent key and root / orphan flags."""
     nodes = goal_nodes(goals)
     keys = nodes.select(F.col("goal_key").alias("parent_key"), F.lit(True).alias("_parent_exists"))
-    return nodes.join(keys, "parent_key", "left").select(
-        "goal_key",
-        "parent_key",
-        F.col("parent_key").isNull().alias("is_root"),
-        (F.col("parent_key").isNotNull() & F.col("_parent_exists").isNull()).alias("is_orphan"),
+    # Roots stay out of the join, where their missing parents would all meet in one partition.
+    roots = nodes.where(F.col("parent_key").isNull()).select(
+        "goal_key", "parent_key", F.lit(True).alias("is_root"), F.lit(False).alias("is_orphan")
+    )
+    others = nodes.where(F.col("parent_key").isNotNull()).join(keys, "parent_key", "left").select(
+        "goal_key", "parent_key", F.lit(False).alias("is_root"), F.col("_parent_exists").isNull().alias("is_orphan")
     )
+    return roots.unionByName(others)
 
 
 def hierarchy_anomalies(goals: DataFrame) -> DataFrame:
@@ -65,9 +68,8 @@ def hierarchy_anomalies(goals: DataFrame) -> DataFrame:
     roots = edges.where("is_root").select(F.col("goal_key").alias("node"), F.lit("fine").alias("kind"))
     orphans = edges.where("is_orphan").select(F.col("goal_key").alias("node"), F.lit("orphan").alias("kind"))
     starts = roots.unionByName(orphans)
-    reached = walk(
-        starts, down, carry={"kind": lambda f, e: F.when(F.col("f.kind") == "orphan", F.lit("under_orphan")).otherwise(F.col("f.kind"))}
-    )
+    kind_below = F.when(F.col("f.kind") == "orphan", F.lit("under_orphan")).otherwise(F.col("f.kind"))
+    reached = walk(starts, down, carry={"kind": lambda f, e: kind_below}, meets_once=True)
     labelled = reached.select(F.col("node").alias("goal_key"), "kind")
 
     rest = materialize(edges.join(labelled, "goal_key", "left_anti").select("goal_key", "parent_key"))
@@ -137,7 +139,7 @@ def rooted_forest(goals: DataFrame) -> DataFrame:
         "parent_key": lambda f, e: F.col("f.node"),
         "path": lambda f, e: F.concat(F.col("f.path"), F.array(F.col("e.dst"))),
     }
-    tree = walk(starts, down, carry=carry)
+    tree = walk(starts, down, carry=carry, meets_once=True)
     return tree.select(
         F.col("node").alias("goal_key"), "root_key", F.col("depth").alias("level"), "parent_key", "path"
     )
@@ -264,6 +266,28 @@ def subtree_goals(goals: DataFrame, anchors: DataFrame) -> DataFrame:
     return reached.select("objective", F.col("node").alias("goal_key"), "depth")
 
 
+def branch_health(latest: DataFrame) -> DataFrame:
+    """Per goal with others below it: how many are in its whole branch and how many are healthy.
+
+    A goal is healthy when all its rows pass every completeness rule.  Every goal
+    walks up at once, so the rows are goals times their depth; a missing parent
+    or a cycle ends a walk.  On a cycle each goal is below all the others.
+    """
+    rows = with_rule_flags(latest.withColumn("goal_key", utrim("goal_key")))
+    goals = materialize(
+        rows.groupBy("goal_key").agg(F.min(clean_or_null("parent_goal")).alias("parent_key"), F.bool_and("is_healthy").alias("healthy"))
+    )
+    up = goals.join(goals.select(F.col("goal_key").alias("parent_key")), "parent_key", "left_semi").select(
+        F.col("goal_key").alias("src"), F.col("parent_key").alias("dst")
+    )
+    starts = goals.select("goal_key", "healthy", F.col("goal_key").alias("node"))
+    above = walk(starts, up.where("src <> dst"), group=["goal_key"], carry={"healthy": lambda f, e: F.col("f.healthy")})
+    counts = above.where("depth > 0").groupBy(F.col("node").alias("goal_key")).agg(
+        F.count(F.lit(1)).alias("goals_below"), F.count_if("healthy").alias("healthy_below")
+    )
+    return counts.withColumn("health_percentage", percentage("healthy_below", "goals_below"))
+
+
 def with_goal_details(keyed: DataFrame, goals: DataFrame) -> DataFrame:
     """Attach trimmed name, raw owner and trimmed parent to (..., goal_key) rows."""
     return keyed.join(goal_nodes(goals), "goal_key", "inner")

@@ -1,6 +1,6 @@
-"""Goal hygiene beyond the six completeness rules: overdue goals and unknown team names.
+"""Goal hygiene beyond the six completeness rules: overdue and unaligned goals, unknown teams and owners.
 
-Both read the newest run only.  Overdue goals compare each goal's target
+All read the newest run only.  Overdue goals compare each goal's target
 date with the run's own date, so re-running an old run gives the same
 answer.  Team names written on goals are matched against the roster's
 teams with an equi-join after exploding each goal's team list.
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalscope.functions.text import parse_day, parse_stamp, split_list, utrim
+from goalscope.functions.text import norm_key, parse_day, parse_stamp, percentage, present, split_list, utrim
+from goalscope.functions.unicode import bare_letters
+from goalscope.operators.roster import team_roster
 from goalscope.operators.snapshots import dedupe_goals
 
 
@@ -39,3 +41,28 @@ def unknown_goal_teams(latest: DataFrame, roster: DataFrame) -> DataFrame:
         .groupBy("team_name")
         .agg(F.count_distinct("goal_key").alias("goals"))
     )
+
+
+def owners_outside_roster(latest: DataFrame, roster: DataFrame) -> DataFrame:
+    """Owners whose name matches no roster entry with a team, their goals and the roster names they may mean.
+
+    Likely names differ from the owner only in accents, their encoding, letter
+    case or white space.
+    """
+    people = roster.where(F.col("team").isNotNull())
+    owners = latest.where(present("owner")).groupBy(utrim("owner").alias("owner")).agg(F.count_distinct(utrim("goal_key")).alias("goals"))
+    outside = owners.withColumn("_person", F.lower("owner")).join(people.select(norm_key("name").alias("_person")), "_person", "left_anti")
+    names = people.select(utrim("name").alias("name")).where("name is not null").distinct().select("name", bare_letters("name").alias("_bare"))
+    likely = outside.select("owner", "goals", bare_letters("owner").alias("_bare")).join(names, "_bare", "left")
+    return likely.groupBy("owner", "goals").agg(F.array_sort(F.collect_set("name")).alias("likely_names"))
+
+
+def unaligned_goals_by_team(latest: DataFrame, roster: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Per team its goals and those not among ``aligned`` (``goal_key``, repeats allowed)."""
+    goals = latest.select(utrim("goal_key").alias("goal_key"), norm_key("owner").alias("_person"))
+    owned = goals.join(team_roster(roster), "_person").select("team_name", "goal_key").distinct()
+    known = aligned.select("goal_key").distinct().withColumn("_aligned", F.lit(True))
+    counts = owned.join(known, "goal_key", "left").groupBy("team_name").agg(
+        F.count(F.lit(1)).alias("goals"), F.count_if(F.col("_aligned").isNull()).alias("unaligned")
+    )
+    return counts.withColumn("unaligned_percentage", percentage("unaligned", "goals"))

@@ -191,7 +191,10 @@ def retain_snapshots(raw: DataFrame, as_of, days: int = 90) -> DataFrame:
     ts = parse_stamp("created_at")
     start = F.lit(as_of).cast("timestamp_ntz") - F.make_interval(days=F.lit(days))
     end = F.lit(as_of).cast("timestamp_ntz")
-    return raw.where((ts >= start) & (ts <= end))
+    # Stamps begin with their date, so a range of dates, a day wider at both ends, can be tested on the stored text.
+    day = lambda t, off: F.date_format(F.date_add(t.cast("date"), off), "yyyyMMdd")
+    near = (F.col("created_at") >= day(start, -1)) & (F.col("created_at") < day(end, 2))
+    return raw.where(near & (ts >= start) & (ts <= end))
 
 
 def snapshot_history(raw: DataFrame, n: int = 10) -> DataFrame:
@@ -226,11 +229,8 @@ def _bad_day(c: str):
 def snapshot_quality_checks(raw: DataFrame) -> DataFrame:
     """Per run: rows, invalid keys, repeated rows, duplicate keys, bad dates and files.
 
-    Only the exact-repeat count needs every column (a full-row distinct);
-    the other figures read a few columns each, which a columnar scan makes
-    cheap.  Deriving everything from the full-row grouping was measured to
-    be slower, because the distinct file count then needs an expansion of
-    the grouped rows.
+    Exact repeats are looked for among rows whose hash repeats within a run, so
+    only those few are shuffled with all their columns.
     """
     base = raw.groupBy("created_at").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -238,8 +238,14 @@ def snapshot_quality_checks(raw: DataFrame) -> DataFrame:
         F.count_if(_bad_day("target_date") | _bad_day("start_date")).alias("bad_dates"),
         F.count_distinct("source_file").alias("files"),
     )
-    distinct_rows = (
-        raw.distinct().groupBy("created_at").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
+    again = hashed.groupBy("created_at", "_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    repeats = (
+        hashed.join(again, ["created_at", "_hash"], "left_semi")
+        .groupBy(*raw.columns)
+        .agg((F.count(F.lit(1)) - 1).alias("more"))
+        .groupBy("created_at")
+        .agg(F.sum("more").alias("repeated_rows"))
     )
     dup_keys = (
         with_clean_key(drop_invalid_keys(raw))
@@ -250,11 +256,11 @@ def snapshot_quality_checks(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("duplicate_keys"))
     )
     return (
-        base.join(distinct_rows, "created_at", "left")
+        base.join(repeats, "created_at", "left")
         .join(dup_keys, "created_at", "left")
         .select(
             "created_at", "rows", "invalid_keys",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+            F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
             F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
             "bad_dates", "files",
         )

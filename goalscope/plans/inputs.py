@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from goalscope.operators import audit, roster as roster_ops, snapshots
+from goalscope.session import materialize
 from goalscope.sources import tables
 
 
@@ -22,6 +23,7 @@ class GoalInputs:
     data_dir: str
     _stamp: str | None = field(default=None, init=False)
     _stamp_known: bool = field(default=False, init=False)
+    _goals: DataFrame | None = field(default=None, init=False)
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -47,8 +49,10 @@ class GoalInputs:
 
     @property
     def goals(self) -> DataFrame:
-        """Latest goals, one row per trimmed key."""
-        return snapshots.dedupe_goals(self.latest)
+        """Latest goals for tree operators, one row per trimmed key, written once for all of a job's steps."""
+        if self._goals is None:
+            self._goals = materialize(snapshots.dedupe_goals(self.latest.select("goal_key", "parent_goal", "name", "owner")))
+        return self._goals
 
     def team_rows(self) -> DataFrame:
         """Latest goals joined to roster entries by name, ignoring case and padding."""

@@ -110,9 +110,24 @@ def first_missing_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.first_missing_field(_inputs(spark, data_dir).team_audited())
 
 
-def malformed_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team goals that fail at least one completeness rule, with the failure count."""
-    return reports.malformed_goals(_inputs(spark, data_dir).team_audited())
+def malformed_goals(spark: SparkSession, data_dir: str, profile: str = "sql") -> DataFrame:
+    """Team goals that fail at least one completeness rule, with the failure count.
+
+    The ``frame`` profile takes the goals of roster members, matched exactly and
+    whatever their team, so ``team_name`` is NULL there.
+    """
+    g = _inputs(spark, data_dir)
+    if not audit.is_loose(profile):
+        return reports.malformed_goals(g.team_audited())
+    members = g.member_rows().withColumn("team_name", F.lit(None).cast("string"))
+    return reports.malformed_goals(audit.with_rule_flags(members, loose=True))
+
+
+def malformed_goal_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster members' malformed goals of the newest run as export rows with their missing fields."""
+    g = _inputs(spark, data_dir)
+    rows = roster_ops.member_goals(g.raw.where(F.col("created_at") == F.lit(g.stamp)), g.roster)
+    return audit.with_missing_fields(rows, loose=True).where(~F.col("is_sane")).select(*tables.EXPORT_COLUMNS, "missing_fields")
 
 
 def malformed_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +238,10 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_trend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Report 8: health of the ``n`` newest runs having team goals, against today's roster."""
-    return reports.health_trend(_inputs(spark, data_dir).history_team_audited(), n)
+    g = _inputs(spark, data_dir)
+    # The runs are found from three columns; all others are read for those runs only.
+    owned = roster_ops.team_goals(snapshots.drop_invalid_keys(g.raw.where("created_at is not null")), g.roster)
+    return reports.health_trend(g.history_team_audited(snapshots.newest_stamps(owned, n)), n)
 
 
 def team_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,16 +350,46 @@ def unknown_goal_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return hygiene.unknown_goal_teams(g.latest, g.roster)
 
 
+def owners_outside_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners whom team reports leave out, as no roster name matches, with likely roster names."""
+    g = _inputs(spark, data_dir)
+    return hygiene.owners_outside_roster(g.latest, g.roster)
+
+
+def unaligned_goals_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team, how many of its goals lie under no company objective."""
+    g = _inputs(spark, data_dir)
+    return hygiene.unaligned_goals_by_team(g.latest, g.roster, hierarchy.subtree_goals(g.goals, g.table(tables.ANCHORS)))
+
+
+def compact_goal_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stores each version of a goal once, with the runs it was valid for, and reads the table back."""
+    path = path or shared_output_dir(spark, "goal-versions")
+    changes.goal_versions(_inputs(spark, data_dir).raw).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def repair_time_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team, how many malformed goals were repaired over all history, and how long that took."""
+    g = _inputs(spark, data_dir)
+    return changes.repair_time_by_team(g.raw, g.roster)
+
+
 # --- goal hierarchy -----------------------------------------------------------
 
 
+def branch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per goal with others below it, the size and health of its whole branch."""
+    return hierarchy.branch_health(_inputs(spark, data_dir).latest)
+
+
 def _cohort(g: GoalInputs) -> DataFrame:
     return roster_ops.cohort_members(g.roster, g.table(tables.COHORT_TEAMS))
 
 
 def goal_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per latest goal: its parent key and whether it is a root or an orphan."""
-    return hierarchy.goal_edges(_inputs(spark, data_dir).goals)
+    return hierarchy.goal_edges(snapshots.dedupe_goals(_inputs(spark, data_dir).latest))
 
 
 def hierarchy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,8 @@ def test_similarity_is_the_only_python_in_matching(spark):
 def test_name_normalisation_runs_once(spark):
     plan = _plan(jobs.roster_name_conflicts(spark, data_dir("sf0.001")))
     assert len(set(re.findall(r"ArrowEvalPython \((\d+)\)", plan))) == 1
+
+
+@pytest.mark.parametrize("job, pushed", [(jobs.health_trend, "In(created_at,"), (jobs.retain_snapshots, "GreaterThanOrEqual(created_at,")])
+def test_history_jobs_read_only_the_runs_they_need(spark, job, pushed):
+    assert pushed in _plan(job(spark, data_dir("sf0.001")))
