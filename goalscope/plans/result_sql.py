@@ -722,9 +722,10 @@ m AS (
   SELECT s.objective, s.created_at, coalesce({_trim('g.owner')} IN (SELECT name FROM cohort), false) AS owned
   FROM sub s JOIN g USING (created_at, goal_key)
 )
-SELECT objective, created_at, count(*) AS total_okrs, count(*) FILTER (WHERE owned) AS cohort_okrs,
-  round(100.0 * count(*) FILTER (WHERE owned) / count(*), 1)::DOUBLE AS coverage_percentage
-FROM m GROUP BY 1, 2"""
+SELECT objective, created_at, count(owned) AS total_okrs, count(*) FILTER (WHERE owned) AS cohort_okrs,
+  coalesce(round(100.0 * count(*) FILTER (WHERE owned) / nullif(count(owned), 0), 1), 0)::DOUBLE AS coverage_percentage
+FROM (SELECT DISTINCT a.objective, g.created_at FROM anchors a, g WHERE a.objective IS NOT NULL)
+LEFT JOIN m USING (objective, created_at) GROUP BY 1, 2"""
 
 TEAM_HEALTH_CHANGE_SQL = _HISTORY + f""",
 runs AS (SELECT DISTINCT created_at FROM goal_snapshots ORDER BY created_at DESC LIMIT 2),
