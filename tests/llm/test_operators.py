@@ -8,6 +8,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -70,6 +71,28 @@ def test_similar_groups_equal_brute_force(docs, none):
     assert jaccard.linked_groups(none).count() == 0
 
 
+def test_shingle_sets_tell_texts_apart_as_words_do():
+    texts = [None, "", " ", "a", "A", "a b", "a b c d e f", "A B\tc d\x0be\nf ", "é É x", "x" * 8, "x" * 9, "x" * 64, "x" * 65, "y" * 65, "a\x00", "a\u00a0b c"]
+    words = [tuple(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))) for t in texts]
+    sets = [own.tobytes() for own in jaccard.shingle_sets(pa.array(["before", *texts]).slice(1), 5)]
+    assert [len(own) // 8 for own in sets] == [max(1, len(w) - 4) if w else 0 for w in words]
+    assert len(set(sets)) == len(set(words)) == len(set(zip(sets, words)))
+
+
+def test_lists_that_span_batches_keep_every_link(spark):
+    # Made-up near copies: each differs from the base in one word, so all link with it and most with each other.
+    copies = [(i, " ".join(f"w{j}" if j != i % 90 else f"other{i}" for j in range(100))) for i in range(300)]
+    others = [(1000 + i, " ".join(f"v{i}-{j}" for j in range(20))) for i in range(50)]
+    docs = spark.createDataFrame(copies + others, "doc_id long, text string").repartition(5)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, "7")
+    try:
+        found = {r["doc_id"]: r["component_id"] for r in jaccard.linked_groups(docs).collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert found == {i: 0 if i < 1000 else i for i, _ in copies + others}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((300, 16)).round(3)
     vectors[7] = vectors[3]
