@@ -28,7 +28,7 @@ BITS = 64
 #: Vectors in one forest, and queries that search it together, on average.
 FOREST_VECTORS = 16_384
 BLOCK_QUERIES = 8_192
-#: The ascent ends once all trees' ranges together hold this many times the forest's vectors.
+#: The ascent ends once all trees' ranges together hold this many times the forest's vectors, besides the query's own row.
 #: Vectors without any structure need as much for 9 in 10 true neighbours.
 CANDIDATE_SHARE = 1.2
 
@@ -56,8 +56,12 @@ class Forest:
         places = np.uint64(1) << np.arange(BITS - 1, -1, -1, dtype=np.uint64)
         return np.array([((vectors @ planes) > 0) @ places for planes in self.planes])
 
-    def candidates(self, vectors: np.ndarray, enough: float) -> Iterator[np.ndarray]:
-        """Rows that share long enough prefixes with each query, for each query in turn."""
+    def candidates(self, vectors: np.ndarray, own: np.ndarray, k: int, share: float) -> Iterator[np.ndarray]:
+        """Rows that share long enough prefixes with each query, for each query in turn: ``k`` others at least, if there are as many.
+
+        ``own`` is 1 for queries that are rows of the forest themselves, else 0.
+        """
+        enough = share * len(self.vectors) + k + len(self.planes) * own
         strings = self.strings(vectors)
         low = np.zeros((len(self.planes), len(vectors)), np.int64)
         high = np.full_like(low, len(self.vectors))
@@ -67,7 +71,9 @@ class Forest:
             for tree, own in enumerate(strings):
                 low[tree, waiting] = np.searchsorted(self.sorted[tree], own[waiting] & ~rest)
                 high[tree, waiting] = np.searchsorted(self.sorted[tree], own[waiting] | rest, side="right")
-            waiting = waiting[(high - low)[:, waiting].sum(0) < enough]
+            widths = (high - low)[:, waiting]
+            # Trees may hold the same rows, but one range never repeats a row, so the widest must have k others.
+            waiting = waiting[(widths.sum(0) < enough[waiting]) | (widths.max(0) < k + own[waiting])]
             if not len(waiting):
                 break
         low[:, waiting], high[:, waiting] = 0, len(self.vectors)
@@ -83,7 +89,7 @@ def nearest_in_forest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarra
     """``(query_id, vec_id, cosine)`` of the ``k`` nearest candidates of each query, without the query's own row."""
     forest = Forest(vectors)
     lengths, query_lengths = np.sqrt((vectors * vectors).sum(1)), np.sqrt((queries * queries).sum(1))
-    for i, rows in enumerate(forest.candidates(queries, share * len(ids) + k)):
+    for i, rows in enumerate(forest.candidates(queries, np.isin(query_ids, ids).astype(int), k, share)):
         rows = rows[ids[rows] != query_ids[i]]
         scores = vectors[rows] @ queries[i] / (lengths[rows] * query_lengths[i])
         if len(rows) > k:

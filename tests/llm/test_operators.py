@@ -107,6 +107,17 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_small_forests_find_all_neighbours_there_are():
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 3, 5, 6, 7, 20, 35, 36, 60, 120, 200):
+        vectors = rng.standard_normal((n, 16))
+        # Near copies fill the closest ranges of every tree.
+        vectors[: n // 20 + 2] = vectors[0] + rng.standard_normal((len(vectors[: n // 20 + 2]), 16)) * 1e-6
+        ids = np.arange(n)
+        found = list(neighbours.nearest_in_forest(ids, vectors, ids, vectors, 5, neighbours.CANDIDATE_SHARE))
+        assert np.bincount([q for q, _, _ in found], minlength=n).tolist() == [min(5, n - 1)] * n
+
+
 def test_archives_refer_to_the_largest_equal_page(spark):
     rows = [(1, "http://a", "x" * 2000, 5), (2, None, "x" * 2000, 5), (3, "http://c", "short", 5), (4, "http://d", "short", 5), (5, "http://e", None, 5)]
     path = tempfile.mkdtemp() + "/warc"
