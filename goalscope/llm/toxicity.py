@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,8 +32,10 @@ TRAINING_TOXIC, TRAINING_OTHER = 2_500, 5_000
 THRESHOLD = 0.3
 #: A stem is the beginning of a word, of one of these lengths; shorter words are stems themselves.
 STEM_LENGTHS = (4, 5, 6)
-#: A stem must be this many times as frequent in toxic documents, and occur in this share of them.
-LEAST_RATIO, LEAST_SHARE = 20.0, 0.03
+#: A stem must make up this many times as much of the words of toxic documents, and occur in so many of them.
+LEAST_RATIO, LEAST_DOCUMENTS = 4.0, 3
+#: Each stem is taken to have been seen this often before, as often in toxic documents as any word, so rare ones need more evidence.
+PRIOR_OCCURRENCES = 20.0
 
 # Function words of English, German, French and Spanish that mark a clause.
 TARGETS = frozenset("you your he she they them her him du dich euch ihr sie er tu te toi vous ils elles tú usted ustedes ellos ellas".split())
@@ -167,17 +169,27 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each stem of a document with one checksum: in toxic documents the smallest of the words beside it, in others that of the text."""
+    """How often each stem occurs in a document, with one checksum: in toxic documents the smallest of the words beside it, in others that of the text.
+
+    Repeats between the same words count once.  The empty stem stands for all words.
+    """
     for batch in batches:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words, found = _WORD.findall((text or "").lower()), {}
+            words = _WORD.findall((text or "").lower())
             whole = zlib.crc32((text or "").encode())
+            found, times, seen = {}, Counter(), set()
             for i, word in enumerate(words):
-                beside = zlib.crc32(" ".join(words[max(0, i - 1): i + 2]).encode()) if toxic else whole
-                for stem in stems(word):
+                around = zlib.crc32(" ".join(words[max(0, i - 1): i + 2]).encode())
+                if around in seen:
+                    continue
+                seen.add(around)
+                beside = around if toxic else whole
+                for stem in ["", *stems(word)]:
                     found[stem] = min(beside, found.get(stem, beside))
+                    times[stem] += 1
             names = list(found)
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(found.values(), pa.int64()), pa.array([toxic] * len(names), pa.int32())], ["stem", "beside", "toxic"])
+            columns = [pa.array(names, pa.string()), pa.array(found.values(), pa.int64()), pa.array([toxic] * len(names), pa.int32()), pa.array([times[n] for n in names], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["stem", "beside", "toxic", "times"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = TRAINING_TOXIC, most_other: int = TRAINING_OTHER) -> Grammar:
@@ -186,9 +198,11 @@ def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = TRAINING_TOXIC,
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null, which is ignored).  At
     most ``most_toxic`` and ``most_other`` of them are used, picked by a hash of
     the id; three in four teach the stems and the others what a match is worth.
-    A stem counts once for each document that has it, but toxic documents where
-    it stands between the same words count as one, so copies teach nothing.  Without labels of both kinds no stem is
-    learned and only threats count.
+    A stem counts by its share of all words, so one that clean documents hold
+    now and then is still learned if toxic ones are full of it.  Toxic documents
+    where it stands between the same words count as one, so copies teach
+    nothing.  Without labels of both kinds no stem is learned and only threats
+    count.
     """
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("pick"))
     totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
@@ -198,13 +212,19 @@ def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = TRAINING_TOXIC,
     # Bounded by the two limits.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     teaching = F.pmod(F.xxhash64("pick"), F.lit(4)) != 0
-    contexts = sample.where(teaching).select("text", "toxic").mapInArrow(_contexts, "stem string, beside long, toxic int")
-    counts = contexts.distinct().groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
-    least = max(3, round(LEAST_SHARE * min(most_toxic, totals[1]) * 3 / 4))
-    share = min(most_toxic, totals[1]) / min(most_other, totals[0])
-    ratio = (F.col("toxic") + 0.5) / (F.col("other") + 0.5) / F.lit(share)
-    # Each stem needs a share of the toxic sample, so there are few.
-    found = counts.where(F.col("toxic") >= least).where(ratio >= LEAST_RATIO).select("stem", F.log(ratio).alias("weight")).collect()
+    contexts = sample.where(teaching).select("text", "toxic").mapInArrow(_contexts, "stem string, beside long, toxic int, times long")
+    once = contexts.groupBy("stem", "beside", "toxic").agg(F.max("times").alias("times"))
+    toxic, other = F.col("toxic") * F.col("times"), (1 - F.col("toxic")) * F.col("times")
+    counts = once.groupBy("stem").agg(F.sum(toxic).alias("in_toxic"), F.sum(other).alias("in_other"), F.sum("toxic").alias("documents")).persist()
+    words = counts.where("stem = ''").first()
+    share = words["in_toxic"] / max(1, words["in_toxic"] + words["in_other"]) if words else 0.0
+    if not 0 < share < 1:
+        counts.unpersist()
+        return Grammar({})
+    ratio = (F.col("in_toxic") + PRIOR_OCCURRENCES * share) / (F.col("in_other") + PRIOR_OCCURRENCES * (1 - share)) * ((1 - share) / share)
+    # The sample is bounded, and so are the stems.
+    found = counts.where("stem != ''").where(F.col("documents") >= LEAST_DOCUMENTS).where(ratio >= LEAST_RATIO).select("stem", F.log(ratio).alias("weight")).collect()
+    counts.unpersist()
     weights = {row["stem"]: row["weight"] for row in found}
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +238,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = TRAINING_TOXIC,
         return Grammar(weights)
     worth, bias = _fit(np.array([row["features"] for row in rows]), np.array([row["toxic"] for row in rows], float))
     # The sample has more toxic documents than the labels do.
+    share = min(most_toxic, totals[1]) / min(most_other, totals[0])
     return Grammar(weights, worth, bias - max(0.0, math.log(share * totals[0] / totals[1])))
 
 

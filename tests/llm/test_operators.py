@@ -166,6 +166,21 @@ def test_toxic_words_are_learned_and_denials_count_less(spark, none):
     assert toxicity.remove_toxic(none, labels.limit(0)).count() == 0
 
 
+def test_words_that_clean_texts_hold_now_and_then_are_learned(spark):
+    # Texts and labels are made up for the test: toxic texts are full of "blorg", and every fourth clean one has it once.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        text = [f"w{''.join(chr(97 + c) for c in rng.integers(0, 26, 2))}" for _ in range(80)]
+        for at in rng.choice(80, 8 if i % 8 == 0 else int(i % 8 == 1 or i % 8 == 5), replace=False):
+            text[at] = "blorg"
+        rows.append((i, " ".join(text), int(i % 8 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.learn(table, table.where("doc_id < 300"))
+    found = {i for i, text, _ in rows[300:] if grammar.score(grammar.features(text)[0]) >= toxicity.THRESHOLD}
+    assert found == {i for i, _, toxic in rows[300:] if toxic}
+
+
 def test_language_model_beats_word_counts(spark, none):
     rows = [(i, " ".join(["ba be bi bo", "xu xe xi xo"][i % 2].split()[(i * j) % 4] for j in range(60)), "en", "a", 0, 1, 1) for i in range(200)] + [(999, None, "en", "a", 0, 1, 1)]
     docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")
