@@ -3,7 +3,9 @@
 A text is aligned with each license template: words that occur once in both are
 anchors, the longest run of anchors in the same order is kept, and the gaps
 between them are aligned in the same way.  The share of the template's words
-that find a partner is its coverage.
+that find a partner is its coverage.  Phrases that tell licenses apart, such as
+a version, must be found word for word, and each stretch of text counts for the
+one license that explains most of its words.
 """
 
 from __future__ import annotations
@@ -22,32 +24,111 @@ from goalscope.llm.tables import read_table
 #: Share of a template's words that must be found, in order.
 COVERAGE = 0.8
 
-# Public wording of common license notices and short licenses, by SPDX name.
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_CLAUSES = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+    " in the documentation and/or other materials provided with the distribution."
+)
+
+# Public wording of common license notices and short licenses, by SPDX name.  What stands in {{ }} tells a license from its
+# relatives, so it must be found word for word.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "Licensed under the {{Apache License, Version 2.0}} (the \"License\"); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
+    "Apache-1.1": [
+        _BSD + _BSD_CLAUSES + " 3. The {{end-user documentation included with the redistribution}}, if any, must include the following acknowledgment",
+    ],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the {{MIT License}}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
         "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "BSD-2-Clause": [_BSD],
+    "BSD-3-Clause": [
+        _BSD + _BSD_CLAUSES + " 3. Neither the name of the copyright holder nor the {{names of its contributors may be used to endorse or promote products}}",
+    ],
+    "BSD-4-Clause": [
+        _BSD + _BSD_CLAUSES + " 3. All {{advertising materials mentioning features or use of this software}} must display the following acknowledgement"
+        " 4. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
     ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "{{provided that the above copyright notice}} and this permission notice appear in all copies",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+        "redistribute it freely, {{subject to the following restrictions}}",
+    ],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {{Mozilla Public License, v. 2.0}}."],
+    "CC0-1.0": ["To the extent possible under law, the author has {{waived all copyright and related or neighboring rights}} to this work"],
+    "Unlicense": ["This is {{free and unencumbered software}} released into the public domain."],
+}
+
+# What licenses are called where a text only names them.
+_NAMES = {
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache License 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
+    "MIT": ["MIT License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License"],
+    "BSD-4-Clause": ["BSD 4-Clause", "4-Clause BSD"],
+    "ISC": ["ISC License"],
+    "0BSD": ["Zero-Clause BSD"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License, Version 2.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero"],
+    "Unlicense": ["Unlicense"],
+} | {
+    f"{short}-{version}": [f"{name}{between}{version}" for between in (" ", " version ", " v", " v. ")]
+    for short, name, versions in (("MPL", "Mozilla Public License", ("1.1", "2.0")), ("EPL", "Eclipse Public License", ("1.0", "2.0")))
+    for version in versions
 }
 
+
+def _add_gnu() -> None:
+    """GNU notices, which differ only in the license's name and version."""
+    kinds = (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")), ("LGPL", "Library General", ("2.0",)), ("AGPL", "Affero General", ("3.0",)))
+    for short, kind, versions in kinds:
+        name = f"GNU {kind} Public License"
+        for version in versions:
+            written = {version, version.removesuffix(".0")}
+            TEMPLATES[f"{short}-{version}"] = [
+                "This program is free software: you can redistribute it and/or modify it under the terms of the {{" + name + "}} as published "
+                "by the Free Software Foundation, either {{version " + v + "}} of the License, or (at your option) any later version."
+                for v in sorted(written)
+            ]
+            _NAMES[f"{short}-{version}"] = [
+                called for v in sorted(written)
+                for called in (f"{name} version {v}", f"{name} v{v}", f"{name} {v}", f"version {v} of the {name}", f"{short} version {v}", f"{short} v{v}", f"{short}v{v}", f"{short} {v}", f"{short}-{v}")
+            ]
+
+
+def _add_creative_commons() -> None:
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    for short, name in kinds.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            TEMPLATES[f"CC-{short}-{version}"] = [
+                "Licensed under {{CC " + short + " " + version + "}}.", "Licensed under {{CC-" + short + " " + version + "}}.",
+                "This work is licensed under a {{Creative Commons " + name + " " + version + "}} International License.",
+            ]
+
+
+_add_gnu()
+_add_creative_commons()
+for _license, _called in _NAMES.items():
+    TEMPLATES.setdefault(_license, []).extend("Licensed under the {{" + name + "}}" for name in _called)
+for _license, _texts in TEMPLATES.items():
+    _endings = ("", "-only", "-or-later") if "GPL" in _license else ("",)
+    _texts.extend("{{SPDX-License-Identifier: " + _license + ending + "}}" for ending in _endings)
+
+_TELLING = re.compile(r"\{\{(.*?)\}\}")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 FOUND_DDL = "doc_id long, license string, coverage double, first_word long, last_word long, licenses array<string>"
 
@@ -116,17 +197,58 @@ def _windows(text: list[str], template: list[str], coverage: float) -> Iterator[
         yield best[1], best[2] + 1
 
 
-def scan_text(text: list[str], templates: list[tuple[str, list[str]]], coverage: float = COVERAGE) -> list[tuple[float, int, str, int, int]]:
-    """``(coverage, template length, license, first word, last word)`` of each match, best first."""
-    present, found = set(text), []
+def parts(template: str) -> list[list[str]]:
+    """The template's words, cut before and after each telling phrase, so that every second part is one."""
+    return [words(part) for part in _TELLING.split(template)]
+
+
+def _around_phrases(text: list[str], starts: list[int], template: list[list[str]]) -> Iterator[list[int]]:
+    """Positions of the template's words in the text, for each place that has all telling phrases, in order and near enough."""
+    before, first, *rest = template
+    for start in starts:
+        if text[start:start + len(first)] != first:
+            continue
+        end = start + len(first)
+        # Aligned backwards, so that the words next to the phrase are preferred.
+        found = [start - 1 - x for x, _ in align(text[max(0, start - 2 * len(before)):start][::-1], before[::-1])][::-1] + list(range(start, end))
+        for i in range(0, len(rest), 2):
+            gap, phrase = rest[i], rest[i + 1] if i + 1 < len(rest) else []
+            stop = end + 2 * len(gap)
+            if phrase:
+                stop = next((at for at in range(end, stop + 1) if text[at:at + len(phrase)] == phrase), None)
+                if stop is None:
+                    break
+            found += [end + x for x, _ in align(text[end:stop], gap)] + list(range(stop, stop + len(phrase)))
+            end = stop + len(phrase)
+        else:
+            yield found
+
+
+def scan_text(text: list[str], templates: list[tuple[str, list[str] | list[list[str]]]], coverage: float = COVERAGE) -> list[tuple[float, int, str, int, int]]:
+    """``(coverage, template length, license, first word, last word)`` of the fullest match of each stretch of text, best first.
+
+    A template is a list of words, or of parts if it has telling phrases.
+    """
+    places: dict[str, list[int]] = {}
+    for i, word in enumerate(text):
+        places.setdefault(word, []).append(i)
+    found = []
     for name, template in templates:
-        if sum(w in present for w in template) < coverage * len(template):
+        template = [template] if isinstance(template[0], str) else template
+        size = sum(map(len, template))
+        if len(template) > 1:
+            matches = _around_phrases(text, places.get(template[1][0], []), template)
+        elif sum(w in places for w in template[0]) >= coverage * size:
+            matches = ([start + x for x, _ in align(text[start:stop], template[0])] for start, stop in _windows(text, template[0], coverage))
+        else:
             continue
-        for start, stop in _windows(text, template, coverage):
-            pairs = align(text[start:stop], template)
-            if len(pairs) >= coverage * len(template):
-                found.append((len(pairs) / len(template), len(template), name, start + pairs[0][0], start + pairs[-1][0]))
-    return sorted(found, key=lambda m: (-m[0], -m[1], m[2], m[3]))
+        found += [(len(at), len(at) / size, size, name, at[0], at[-1]) for at in matches if at and len(at) >= coverage * size]
+    taken, kept = bytearray(len(text)), []
+    for _, share, size, name, first, last in sorted(found, key=lambda m: (-m[0], -m[1], m[3], m[4])):
+        if taken.find(1, first, last + 1) < 0:
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
+            kept.append((share, size, name, first, last))
+    return sorted(kept, key=lambda m: (-m[0], -m[1], m[2], m[3]))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, coverage: float = COVERAGE) -> DataFrame:
@@ -136,9 +258,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     ``last_word`` (word positions from 0) and ``licenses``, one row for each row
     of ``docs``.  Without a match, and for null and empty texts, ``license`` is
     null and ``coverage`` 0.  Equal coverages go to the longer template, then by
-    name.  Other columns are ignored.
+    name.  Other columns are ignored.  In ``templates``, phrases in ``{{ }}`` must
+    be found word for word.
     """
-    known = [(name, words(text)) for name, texts in (TEMPLATES if templates is None else templates).items() for text in texts]
+    known = [(name, parts(text)) for name, texts in (TEMPLATES if templates is None else templates).items() for text in texts]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

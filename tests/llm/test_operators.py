@@ -196,3 +196,32 @@ def test_licenses(docs, none):
     found = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(docs).collect()}
     assert {i for i, name in found.items() if name} == {12} and found[12] == "MIT"
     assert licenses.scan_licenses(none).count() == 0
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+     "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1"]),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+     "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", ["AGPL-3.0"]),
+    ("Licensed under the Apache License, Version 1.1.", ["Apache-1.1"]),
+    ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+     "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+     "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+     "documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+     "contributors may be used to endorse or promote products derived from this software", ["BSD-3-Clause"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+     "copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("SPDX-License-Identifier: CC0-1.0", ["CC0-1.0"]),
+    ("Released under the MIT License.", ["MIT"]),
+    ("The general public may license this version.", []),
+])
+def test_related_licenses_are_told_apart(text, expected):
+    known = [(name, licenses.parts(template)) for name, templates in licenses.TEMPLATES.items() for template in templates]
+    found = licenses.scan_text(licenses.words(f"Some words before. {text} And some after."), known)
+    assert sorted(match[2] for match in found) == expected
