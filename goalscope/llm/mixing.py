@@ -76,18 +76,18 @@ def permuted(position: Column, size: Column, *seed: Column) -> Column:
 
 
 def _blocks(sized: DataFrame, block_words: int) -> DataFrame:
-    """The piece of each document in each block: ``rank``, ``block``, ``doc_id``, ``first_word``, ``n_words``."""
+    """The piece of each document in each block: ``rank``, ``block``, ``doc_id``, ``copy``, ``first_word``, ``n_words``."""
     chunked = sized.where("size > 0").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(CHUNKS)))
     before = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     chunks = chunked.groupBy("rank", "chunk").agg(F.sum("size").alias("size"))
     chunks = chunks.select("rank", "chunk", before(Window.partitionBy("rank").orderBy("chunk")).alias("chunk_start"))
-    placed = chunked.withColumn("start", before(Window.partitionBy("rank", "chunk").orderBy("doc_id"))).join(chunks, ["rank", "chunk"])
+    placed = chunked.withColumn("start", before(Window.partitionBy("rank", "chunk").orderBy("doc_id", "copy"))).join(chunks, ["rank", "chunk"])
     placed = placed.withColumn("start", F.col("start") + F.col("chunk_start"))
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    return pieces.select("rank", "block", "doc_id", (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
+    return pieces.select("rank", "block", "doc_id", "copy", (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
 
 
 def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
@@ -131,6 +131,24 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     return ready.select("shard", "rank", "pass", block.alias("block"))
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Adds ``copy``, which numbers the rows that share ``doc_id`` and ``source`` from 0, by ``text_hash``."""
+    alike = Window.partitionBy("doc_id", "source").orderBy("text_hash", "size")
+    return rows.withColumn("copy", F.row_number().over(alike) - 1)
+
+
+def _mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHT_CYCLE, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+    """As ``mix_sources``, from materialized ``doc_id``, ``source``, ``copy`` and ``size``; both tables have ``copy`` too."""
+    targets = materialize(source_targets(sizes, weights))
+    blocks = F.ceil(F.col("source_size") / block_words)
+    quota = F.least(F.round(F.col("target") * blocks / F.greatest("source_size", F.lit(1))).cast("long"), blocks * MOST_REPEATS)
+    sources = targets.select("rank", blocks.alias("blocks"), quota.alias("quota"))
+    named = targets.withColumnRenamed("source", "name")
+    sized = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    spans = _slots(sources, shard_slots, seed).join(_blocks(sized, block_words), ["rank", "block"])
+    return sized.drop("rank"), spans.join(targets.select("rank", "source"), "rank").drop("rank")
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHT_CYCLE, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 1
 ) -> tuple[DataFrame, DataFrame]:
@@ -144,15 +162,9 @@ def mix_sources(
     table gives an empty mix, a null source is a source, other columns are ignored.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sizes = materialize(sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
-    targets = materialize(source_targets(sizes, weights))
-    blocks = F.ceil(F.col("source_size") / block_words)
-    quota = F.least(F.round(F.col("target") * blocks / F.greatest("source_size", F.lit(1))).cast("long"), blocks * MOST_REPEATS)
-    sources = targets.select("rank", blocks.alias("blocks"), quota.alias("quota"))
-    named = targets.withColumnRenamed("source", "name")
-    sized = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    spans = _slots(sources, shard_slots, seed).join(_blocks(sized, block_words), ["rank", "block"])
-    return sized.drop("rank"), spans.join(targets.select("rank", "source"), "rank").drop("rank")
+    sizes = materialize(sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size")).withColumn("copy", F.lit(0)))
+    sized, spans = _mix(sizes, weights, block_words, shard_slots, seed)
+    return sized.drop("copy"), spans.drop("copy")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -160,14 +172,19 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A pass that took all of a document has its text unchanged; otherwise its text
     is the blocks taken, in their order.  ``doc_id`` repeats for each pass.
+    Each row is a document of its own here, also if its ``doc_id`` is null or repeats.
     """
-    _, spans = mix_sources(docs, **options)
-    taken = spans.groupBy("doc_id", "source", "pass").agg(
+    rows = docs.select(DOCUMENT_COLUMNS).withColumns({"size": word_count(F.col("text")), "text_hash": F.xxhash64("text")})
+    sizes = materialize(_number_copies(rows.select("doc_id", "source", "size", "text_hash")).drop("text_hash"))
+    # Whole texts are only numbered, and so dealt out once more, if there is anything to tell apart.
+    rows = rows.withColumn("copy", F.lit(0)) if sizes.where("copy > 0").isEmpty() else _number_copies(rows)
+    _, spans = _mix(sizes, **options)
+    taken = spans.groupBy("doc_id", "source", "copy", "pass").agg(
         F.sum("n_words").alias("taken"), F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
     )
-    taken = taken.groupBy("doc_id", F.col("source").alias("from")).agg(F.collect_list(F.struct("taken", "spans")).alias("passes"))
-    rows = docs.select(DOCUMENT_COLUMNS).withColumn("size", word_count(F.col("text")))
-    joined = rows.join(taken, "doc_id").where(F.col("source").eqNullSafe(F.col("from"))).withColumn("one", F.explode("passes"))
+    taken = taken.groupBy(F.col("doc_id").alias("from_id"), F.col("source").alias("from"), F.col("copy").alias("from_copy")).agg(F.collect_list(F.struct("taken", "spans")).alias("passes"))
+    same = F.col("doc_id").eqNullSafe(F.col("from_id")) & F.col("source").eqNullSafe(F.col("from")) & (F.col("copy") == F.col("from_copy"))
+    joined = rows.join(taken, same).withColumn("one", F.explode("passes"))
     # Each word with the white space behind it; white space before the first word is a piece of its own.
     pieces = F.split("text", f"(?<=[{SPACE}])(?=[^{SPACE}])")
     lead = F.when(F.col("text").rlike(f"^[{SPACE}]"), 1).otherwise(0)

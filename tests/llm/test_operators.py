@@ -142,6 +142,15 @@ def test_mix_meets_its_targets(spark, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
+def test_mix_keeps_rows_whose_id_is_null_or_repeats(spark):
+    # Each word names its row, and one source alone is taken exactly once.
+    texts = [" ".join(f"r{i}w{j}" for j in range(50 + i)) for i in range(12)]
+    rows = [([None, 7, i][i % 3], text, "en", "a", len(text), 1, 1) for i, text in enumerate(texts)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA), block_words=32).collect()
+    assert sorted(word for row in mixed for word in row["text"].split()) == sorted(word for text in texts for word in text.split())
+    assert {(row["doc_id"], row["text"].split("w")[0]) for row in mixed} == {(row[0], f"r{i}") for i, row in enumerate(rows)}
+
+
 def test_fingerprints(docs):
     own = fingerprints.fingerprint(F.col("text"), scale=1)
     kept = {r["doc_id"]: r["f"] for r in docs.select("doc_id", own.alias("f")).collect()}
