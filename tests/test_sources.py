@@ -106,3 +106,19 @@ def test_scan_snapshots_rejects_a_short_row(spark):
     with pytest.raises(Exception):
         exports.scan_snapshots(spark, out).collect()
     assert exports.scan_snapshots(spark, out, mode="PERMISSIVE").count() == 2
+
+
+def test_a_large_run_is_exported_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 8).select(*[
+        F.lit("202501060900").alias(c) if c == "created_at" else F.sha2(F.concat(F.lit(c), F.col("id").cast("string")), 256).alias(c)
+        for c in exports.EXPORT_COLUMNS
+    ])
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        exports.write_history(rows, str(tmp_path / "out"))
+    finally:
+        spark.conf.set(key, before)
+    assert len(list((tmp_path / "out").glob("run=*/part-*"))) > 1
+    assert exports.scan_snapshots(spark, str(tmp_path / "out" / "run=*")).count() == 20_000
