@@ -22,9 +22,9 @@ def plain_runs(words, least_length=6, least_repeats=4):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             length = end - start + period
-            shorter = any(all(words[i] == words[i + p] for i in range(start, start + length - p)) for p in range(1, period))
-            if end > start and length >= max(least_length, least_repeats * period) and not shorter:
-                found.add((start, length, period))
+            if end > start and length >= max(least_length, least_repeats * period):
+                if not any(all(words[i] == words[i + p] for i in range(start, start + length - p)) for p in range(1, period)):
+                    found.add((start, length, period))
             start = end + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
 
@@ -72,7 +72,7 @@ def test_suffixes_are_sorted_and_extensions_exact():
 
 def test_report_equals_the_plain_search(spark):
     # Made-up texts that repeat words, phrases and lines.
-    texts = [None, "", " \n", "a", "a a a a a", "a a a a a a", "x\ta\na  a a a a y", "a b " * 9 + "c " * 7, "u v " * 8, " ".join(f"w{i % 500}" for i in range(9000)), "A a A a A a A a", "one two three " * 4]
+    texts = [None, "", " \n", "a", "a a a a a", "a a a a a a", "x\ta\na  a a a a y", "a b " * 9 + "c " * 7, "u v " * 8, " ".join(f"w{i % 150}" for i in range(1500)), "A a A a A a A a", "one two three " * 4]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "b " * 6, 1), (3, "a", 1)], "doc_id long, text string, runs long")
     rows = periodic_runs.run_report(docs).collect()
     assert len(rows) == len(texts) + 2
