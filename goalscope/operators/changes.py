@@ -8,13 +8,15 @@ and the comparison is a single full outer join on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import clean_or_null, norm_key, parse_stamp, utrim
 from goalscope.operators.audit import with_rule_flags
+from goalscope.operators.reports import single_row_join
 from goalscope.operators.roster import team_roster
 from goalscope.operators.snapshots import dedupe_goals, drop_invalid_keys
+from goalscope.session import materialize
 from goalscope.sources.tables import EXPORT_COLUMNS
 
 # Fields compared between runs, in the order their names are listed.
@@ -133,7 +135,96 @@ def goal_versions(raw: DataFrame) -> DataFrame:
 
 
 def repair_time_by_team(raw: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per team: malformed spells of its goals that ended, those that did not, and the median days to the repair.
+    """Per team: malformed spells of its goals that ended, those that did not, and the median days to the repair."""
+    return team_spells(raw, roster).groupBy("team_name").agg(
+        F.count("repaired").alias("fixed"), F.count_if(F.col("repaired").isNull()).alias("unfixed"), F.median(_days("first", "repaired")).alias("median_days")
+    )
+
+
+def _days(first: str, last: str) -> Column:
+    """Days between two run stamps, with fractions."""
+    start, end = parse_stamp(first), parse_stamp(last)
+    minutes = lambda t: F.hour(t) * 60 + F.minute(t)
+    return F.date_diff(end.cast("date"), start.cast("date")) + (minutes(end) - minutes(start)) / F.lit(1440.0)
+
+
+def repair_curve(raw: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per team, the share of malformed spells still open after so many whole days, by the Kaplan-Meier estimate.
+
+    A spell without a repair counts as open up to its last run.  There is a
+    row for day 0 and one for each length at which a spell ended.
+    """
+    spells = team_spells(raw, roster).withColumn("last", F.coalesce("repaired", "last"))
+    lengths = spells.groupBy("team_name", F.floor(_days("first", "last")).alias("days")).agg(F.count("repaired").alias("fixed"), F.count(F.lit(1)).alias("_ended"))
+    day_0 = lengths.select("team_name", F.lit(0).cast("bigint").alias("days"), F.lit(0).cast("bigint").alias("fixed"), F.lit(0).cast("bigint").alias("_ended")).distinct()
+    lengths = lengths.unionByName(day_0).groupBy("team_name", "days").agg(F.sum("fixed").alias("fixed"), F.sum("_ended").alias("_ended"))
+    by_length = Window.partitionBy("team_name").orderBy("days")
+    at_risk = lengths.withColumn("at_risk", F.sum("_ended").over(by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    kept = at_risk.where("days = 0 or fixed > 0").withColumn("_open", 1 - F.col("fixed") / F.col("at_risk"))
+    return kept.select("team_name", "days", "at_risk", "fixed", F.product("_open").over(by_length).alias("open_share"))
+
+
+def incomplete_runs(raw: DataFrame, k: float = 5.0) -> DataFrame:
+    """Per run but the first: how many goals of the run before it lacks, and whether that is out of the ordinary.
+
+    ``returned`` counts lost goals that a later run has again, and
+    ``lost_branches`` those whose parent isn't lost as well.  A run is suspect
+    if its share of lost goals lies more than ``k`` times the median distance
+    above the median of all runs.
+    """
+    # One row for each export run.
+    steps = raw.select("created_at").distinct()
+    steps = steps.select("created_at", F.lead("created_at").over(Window.orderBy("created_at")).alias("_after"))
+    goals = drop_invalid_keys(raw).groupBy("created_at", utrim("goal_key").alias("goal_key")).agg(F.min(clean_or_null("parent_goal")).alias("_parent"))
+    again = F.lead("created_at").over(Window.partitionBy("goal_key").orderBy("created_at"))
+    goals = materialize(goals.withColumn("_again", again).join(steps, "created_at"))
+    lost = goals.where("_after is not null and not (_again <=> _after)")
+    parents = lost.select("_after", F.col("goal_key").alias("_parent"), F.lit(True).alias("_with_parent"))
+    # Goals without a parent stay out of the join, where they would all meet in one partition.
+    marked = lost.where("_parent is not null").join(parents, ["_after", "_parent"], "left").select("_after", "_again", "_with_parent")
+    marked = marked.unionByName(lost.where("_parent is null").select("_after", "_again", F.lit(None).cast("boolean").alias("_with_parent")))
+    losses = marked.groupBy(F.col("_after").alias("created_at")).agg(
+        F.count(F.lit(1)).alias("lost"), F.count("_again").alias("returned"), F.count_if(F.col("_with_parent").isNull()).alias("lost_branches")
+    )
+    sizes = steps.join(goals.groupBy("created_at").agg(F.count(F.lit(1)).alias("goals")), "created_at", "left").na.fill(0, ["goals"])
+    before = sizes.where("_after is not null").select(F.col("_after").alias("created_at"), F.col("goals").alias("_before"))
+    runs = sizes.join(before, "created_at").join(losses, "created_at", "left").na.fill(0, ["lost", "returned", "lost_branches"])
+    runs = materialize(runs.withColumn("lost_share", F.coalesce(F.try_divide("lost", "_before"), F.lit(0.0))).drop("_after", "_before"))
+    centred = single_row_join(runs, runs.agg(F.median("lost_share").alias("_median"))).withColumn("_above", F.col("lost_share") - F.col("_median"))
+    spread = centred.agg(F.median(F.abs("_above")).alias("_spread"))
+    return single_row_join(centred, spread).withColumn("suspect", F.col("_above") > k * F.col("_spread")).drop("_median", "_above", "_spread")
+
+
+def health_shifts(trend: DataFrame, explained: float = 0.5, least_runs: int = 3) -> DataFrame:
+    """Teams whose lead over the whole company moved to another level, and the first run of the new level.
+
+    ``trend`` has ``total_okrs`` and ``healthy_okrs`` per run and team.  Each
+    team's runs are split in two, at least ``least_runs`` each, where the means
+    of both parts leave the least squared distances.  Teams are listed if the
+    split explains at least the share ``explained`` of all squared distances.
+    """
+    share = lambda healthy, total: 100.0 * healthy / total
+    company = trend.groupBy("created_at").agg(share(F.sum("healthy_okrs"), F.sum("total_okrs")).alias("_all"))
+    leads = trend.join(company, "created_at").withColumn("_lead", share(F.col("healthy_okrs"), F.col("total_okrs")) - F.col("_all"))
+    # A team has one row for each export run.
+    team = Window.partitionBy("team_name")
+    so_far = team.orderBy("created_at")
+    centred = leads.withColumn("_mean", F.avg("_lead").over(team)).withColumn("_off", F.col("_lead") - F.col("_mean"))
+    sums = centred.select(
+        "team_name", F.lead("created_at").over(so_far).alias("shifted_at"), "_mean", F.row_number().over(so_far).alias("_n"), F.count(F.lit(1)).over(team).alias("_runs"),
+        F.sum("_off").over(so_far).alias("_sum"), F.sum(F.col("_off") * F.col("_off")).over(team).alias("_total"),
+    ).where((F.col("_n") >= least_runs) & (F.col("_runs") - F.col("_n") >= least_runs) & (F.col("_total") >= 1e-9))
+    left = F.col("_runs") - F.col("_n")
+    # Distances from the team's mean add up to 0, so the earlier part's sum gives both means.
+    split = sums.withColumn("_rest", F.col("_total") - F.col("_sum") * F.col("_sum") * (1 / F.col("_n") + 1 / left))
+    best = split.withColumn("_least", F.min("_rest").over(team)).where("_rest - _least < 1e-9").groupBy("team_name").agg(
+        F.min(F.struct("shifted_at", (F.col("_mean") + F.col("_sum") / F.col("_n")).alias("lead_before"), (F.col("_mean") - F.col("_sum") / left).alias("lead_after"), (1 - F.col("_rest") / F.col("_total")).alias("explained"))).alias("_best")
+    )
+    return best.select("team_name", "_best.*").where(F.col("explained") >= explained)
+
+
+def team_spells(raw: DataFrame, roster: DataFrame) -> DataFrame:
+    """Malformed spells by team: ``team_name``, ``first`` and ``last`` run, and the run in which it was ``repaired``.
 
     A spell is an unbroken sequence of runs in which a goal fails a rule; runs
     without the goal are skipped.  It ends with the next run in which the goal is
@@ -147,10 +238,4 @@ def repair_time_by_team(raw: DataFrame, roster: DataFrame) -> DataFrame:
     spells = repaired.where(~F.col("healthy")).groupBy("goal_key", "repaired").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
     spells = spells.withColumn("created_at", F.coalesce("repaired", "last"))
     owners = rows.select("goal_key", "created_at", norm_key("owner").alias("_person")).join(team_roster(roster), "_person")
-    owned = spells.join(owners.select("goal_key", "created_at", "team_name").distinct(), ["goal_key", "created_at"])
-    start, end = parse_stamp("first"), parse_stamp("repaired")
-    minutes = lambda t: F.hour(t) * 60 + F.minute(t)
-    days = F.date_diff(end.cast("date"), start.cast("date")) + (minutes(end) - minutes(start)) / F.lit(1440.0)
-    return owned.groupBy("team_name").agg(
-        F.count("repaired").alias("fixed"), F.count_if(F.col("repaired").isNull()).alias("unfixed"), F.median(days).alias("median_days")
-    )
+    return spells.join(owners.select("goal_key", "created_at", "team_name").distinct(), ["goal_key", "created_at"]).select("team_name", "first", "last", "repaired")

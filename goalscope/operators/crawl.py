@@ -175,13 +175,15 @@ def export_columns(goal: Column, stamp: str, goal_key: Column, owner: Column) ->
 def typed_export_columns(typed: DataFrame) -> DataFrame:
     """Typed history rows as the fourteen export fields, every missing value as 'null'.
 
-    Creation times are written in UTC with a ``Z``.  Loading the rows again
-    gives the same dates and flags.
+    Creation times end in a ``Z``, but for those with a fraction, which is kept
+    on loading only where no zone follows.  So loading the rows again gives the
+    same dates and flags.
     """
     day = lambda c: F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NULL_TEXT)).alias(c)
     text = lambda c, name=None: F.when(present(c), utrim(c)).otherwise(F.lit(NULL_TEXT)).alias(name or c)
     items = lambda c, name: F.when(F.size(c) > 0, F.array_join(c, ";")).otherwise(F.lit(NULL_TEXT)).alias(name)
-    created = F.concat(F.translate(F.col("creation_date").cast("string"), " ", "T"), F.lit("Z"))
+    time = F.translate(F.col("creation_date").cast("string"), " ", "T")
+    created = F.concat(time, F.when(F.contains(time, F.lit(".")), F.lit("")).otherwise(F.lit("Z")))
     return typed.select(
         "created_at", text("owner"), text("goal_key"), day("target_date"), text("goal_name", "name"), text("parent_goal"),
         items("sub_goals_array", "sub_goals"), items("tags_array", "tags"), text("progress_type"), items("teams_array", "teams"),

@@ -207,12 +207,11 @@ def forest_outline(forest: DataFrame) -> DataFrame:
     (name, key) steps, and line numbers come from a global numbering by it.
     """
     checkpoint_root(forest.sparkSession)
-    ordered = materialize(sibling_order(forest))
+    # A goal without a name counts as one with an empty name, in the order and in its line.
+    ordered = materialize(sibling_order(forest.withColumn("goal_name", F.coalesce("goal_name", F.lit("")))))
     steps = ordered.select(
         F.col("goal_key").alias("_anc"),
-        F.struct(
-            F.col("goal_name").isNull().alias("z"), F.col("goal_name").alias("n"), F.col("goal_key").alias("k")
-        ).alias("_step"),
+        F.struct(F.col("goal_name").alias("n"), F.col("goal_key").alias("k")).alias("_step"),
         F.when(F.col("is_last"), F.lit(BLANK)).otherwise(F.lit(VERTICAL)).alias("_mark"),
     )
     exploded = ordered.select("goal_key", "level", F.posexplode("path").alias("_pos", "_anc"))
@@ -228,8 +227,7 @@ def forest_outline(forest: DataFrame) -> DataFrame:
     owner = utrim("owner")
     suffix = F.when(present("owner"), F.concat(F.lit(" ("), owner, F.lit(")"))).otherwise(F.lit(""))
     connector = F.when(F.col("is_last"), F.lit(ELBOW)).otherwise(F.lit(TEE))
-    # A goal without a name still gets its line, with the name left empty.
-    name = F.coalesce(F.col("goal_name"), F.lit(""))
+    name = F.col("goal_name")
     text = F.when(
         F.col("parent_key").isNull(), F.concat(name, suffix)
     ).otherwise(F.concat(F.col("line_prefix"), connector, name, suffix))

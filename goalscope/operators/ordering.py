@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalscope.session import checkpoint_root
+from goalscope.session import checkpoint_root, materialize
 
 
 def number_rows(
@@ -63,3 +63,18 @@ def dense_rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     values = df.select(value).distinct()
     ranked = number_rows(values, [F.col(value)], out, descending=[True])
     return df.join(ranked, value, "inner")
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows before each row, in the ``order`` of unique expressions.
+
+    As in ``number_rows`` each range of the order is summed by itself, and the
+    ranges before it give its start.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()))
+    before = lambda window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    sums = placed.groupBy("_pid").agg(F.sum(value).alias(value)).select("_pid", before(Window.orderBy("_pid")).alias("_start"))
+    inside = placed.withColumn(out, before(Window.partitionBy("_pid").orderBy(*order)))
+    return inside.join(F.broadcast(sums), "_pid").withColumn(out, F.col(out) + F.col("_start")).drop("_pid", "_start")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from goalscope.functions.text import parse_stamp, utrim
 from goalscope.operators import (
-    audit, changes, coverage, crawl, hierarchy, hygiene, messages, reports, roster as roster_ops, snapshots,
+    audit, changes, coverage, crawl, hierarchy, hygiene, messages, nearness, progress, reports, roster as roster_ops, snapshots, tree_index,
 )
 from goalscope.plans.inputs import GoalInputs
 from goalscope.session import materialize, shared_output_dir
@@ -23,11 +23,6 @@ def _inputs(spark: SparkSession, data_dir: str) -> GoalInputs:
     return GoalInputs(spark, data_dir)
 
 
-def _as_instant(name: str):
-    """Landing and fetch times are stored without a zone; results give them as session-zone timestamps."""
-    return F.col(name).cast("timestamp").alias(name)
-
-
 # --- snapshots and cleaning -------------------------------------------------
 
 
@@ -86,7 +81,7 @@ def retain_snapshots(spark: SparkSession, data_dir: str, as_of=None, days: int =
         # through the driver's local time zone.
         as_of = parse_stamp(F.lit(g.stamp))
     kept = snapshots.retain_snapshots(g.raw, as_of, days)
-    return kept.select("created_at", "owner", "goal_key", "name", "source_file", _as_instant("landed_at"))
+    return kept.select("created_at", "owner", "goal_key", "name", "source_file", "landed_at")
 
 
 # --- completeness audit -----------------------------------------------------
@@ -336,7 +331,7 @@ def owner_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_export_files(spark: SparkSession, data_dir: str, max_delay_hours: float = 24.0) -> DataFrame:
     """Export files that landed more than a day (by default) after their run stamp."""
     late = changes.late_export_files(_inputs(spark, data_dir).raw, max_delay_hours)
-    return late.select("source_file", "created_at", _as_instant("landed_at"), "delay_hours")
+    return late.select("source_file", "created_at", "landed_at", "delay_hours")
 
 
 def overdue_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,6 +370,33 @@ def repair_time_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.repair_time_by_team(g.raw, g.roster)
 
 
+def repair_curve_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team, the share of malformed goals still unrepaired after so many days, open ones included."""
+    g = _inputs(spark, data_dir)
+    return changes.repair_curve(g.raw, g.roster)
+
+
+def incomplete_export_runs(spark: SparkSession, data_dir: str, k: float = 5.0) -> DataFrame:
+    """Per export run, how many goals it lost since the run before, and whether that is suspect."""
+    return changes.incomplete_runs(_inputs(spark, data_dir).raw, k)
+
+
+def team_health_shifts(spark: SparkSession, data_dir: str, explained: float = 0.5) -> DataFrame:
+    """Teams whose health moved to another level against the whole company, and since which run."""
+    return changes.health_shifts(team_health_trend(spark, data_dir), explained)
+
+
+def owner_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners unknown to the roster, with the roster names that are one or two typing errors away."""
+    g = _inputs(spark, data_dir)
+    return nearness.owner_typos(g.latest, g.roster)
+
+
+def goals_tracked_twice(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Titles of latest goals that are equal or nearly so, with how many goals carry each."""
+    return nearness.titles_tracked_twice(_inputs(spark, data_dir).latest, threshold)
+
+
 # --- goal hierarchy -----------------------------------------------------------
 
 
@@ -383,6 +405,13 @@ def branch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.branch_health(_inputs(spark, data_dir).latest)
 
 
+def goal_tree_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stores every latest goal's place in the goal tree, where each branch is one range of positions."""
+    path = path or shared_output_dir(spark, "goal-tree-index")
+    tree_index.tree_index(tree_index.goal_tree(_inputs(spark, data_dir).latest)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _cohort(g: GoalInputs) -> DataFrame:
     return roster_ops.cohort_members(g.roster, g.table(tables.COHORT_TEAMS))
 
@@ -460,6 +489,28 @@ def roster_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_ops.roster_name_conflicts(_inputs(spark, data_dir).roster)
 
 
+# --- progress ------------------------------------------------------------------
+
+
+def rolled_up_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of every latest goal, taken from the goals below it where it has none of its own."""
+    g = _inputs(spark, data_dir)
+    return progress.rolled_up_progress(g.latest, g.table(tables.PROGRESS).where(F.col("created_at") == F.lit(g.stamp))).drop("created_at")
+
+
+def objective_progress_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per objective and export run, how far the goals named like its anchors have come."""
+    g = _inputs(spark, data_dir)
+    rolled = progress.rolled_up_progress(g.raw, g.table(tables.PROGRESS))
+    return progress.objective_progress_trend(g.raw, rolled, g.table(tables.OBJECTIVES), g.table(tables.ANCHORS))
+
+
+def goals_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest goals that lag behind the time elapsed, and since when they haven't moved."""
+    g = _inputs(spark, data_dir)
+    return progress.goals_at_risk(g.latest, g.table(tables.PROGRESS), g.stamp)
+
+
 # --- objectives and cohort coverage -------------------------------------------
 
 
@@ -469,6 +520,13 @@ def match_objectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.match_objectives(g.latest, g.table(tables.OBJECTIVES))
 
 
+def objective_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name of the goals under no objective, the objective that fits it best."""
+    g = _inputs(spark, data_dir)
+    aligned = hierarchy.subtree_goals(g.goals, g.table(tables.ANCHORS))
+    return coverage.objective_suggestions(g.latest, aligned, g.table(tables.OBJECTIVES))
+
+
 def top_matches(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` best-scoring goal names per objective."""
     g = _inputs(spark, data_dir)
@@ -647,7 +705,7 @@ def extract_lineage(spark: SparkSession, data_dir: str, default_to_key: bool = F
 def active_goal_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest landed responses whose goal is not archived."""
     live = crawl.active_goal_responses(_responses(_inputs(spark, data_dir)))
-    return live.select("request_key", "goal_key", _as_instant("fetched_at"))
+    return live.select("request_key", "goal_key", "fetched_at")
 
 
 def reachable_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -702,16 +760,18 @@ def load_snapshot_history(spark: SparkSession, data_dir: str, path: str | None =
     """
     g = _inputs(spark, data_dir)
     target = path or shared_output_dir(spark, "goal_history")
-    history.write_history(g.raw, f"{target}/history", f"{target}/quarantine")
-    return history.read_history(spark, f"{target}/history")
+    history.publish_history(g.raw, f"{target}/history")
+    bad = history.read_published(spark, f"{target}/history", include_flag=True).where(history.QUARANTINE_FLAG)
+    bad.drop(history.QUARANTINE_FLAG).write.mode("overwrite").parquet(f"{target}/quarantine")
+    return history.read_published(spark, f"{target}/history")
 
 
 def materialize_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Replace the stored history with all exports; returns rows and quarantined rows per run."""
     g = _inputs(spark, data_dir)
     target = path or shared_output_dir(spark, "goal_history")
-    history.write_history(g.raw, target)
-    stored = history.read_history(spark, target, include_flag=True)
+    history.publish_history(g.raw, target)
+    stored = history.read_published(spark, target, include_flag=True)
     return stored.groupBy("created_at").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(history.QUARANTINE_FLAG).alias("quarantined")
     )
@@ -741,7 +801,7 @@ def goal_churn_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export file that landed last, its run stamp and row count."""
     newest = snapshots.newest_export_file(_inputs(spark, data_dir).raw)
-    return newest.select("source_file", _as_instant("landed_at"), "created_at", "rows")
+    return newest.select("source_file", "landed_at", "created_at", "rows")
 
 
 def newest_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,25 @@
 
 The loader validates and types every export row with a usable key
 (``snapshots.type_goals``), keeps rows whose date or time did not parse in
-the table with NULLs there, and also writes them to a quarantine table for
-review.  The history is replaced as a whole, so a rerun gives the same
-table.  Partitioning by ``created_at`` lets every "newest run" query prune
+the table with NULLs there and marks them for review.  A load publishes a
+whole new version, so a rerun gives the same table and a failed load changes
+nothing.  Partitioning by ``created_at`` lets every "newest run" query prune
 to one folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goalscope.operators.snapshots import TYPED_COLUMNS, type_goals
+from goalscope.operators.snapshots import TYPED_COLUMNS, drop_invalid_keys, type_goals
+from goalscope.session import materialize
+from goalscope.sources.tables import EXPORT_COLUMNS
 
 QUARANTINE_FLAG = "quarantined"
 
@@ -51,27 +57,77 @@ def typed_rows(raw: DataFrame, on_error: str = "null") -> DataFrame:
     return typed.select(*TYPED_COLUMNS, QUARANTINE_FLAG)
 
 
-def write_history(raw: DataFrame, path: str, quarantine_path: str | None = None, on_error: str = "null") -> str:
-    """Replace the history at ``path`` with the typed rows of ``raw``, partitioned by run.
+PUBLISHED_SCHEMA = "version bigint, created_at string, load string, fingerprint string"
+
+
+def _newest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version's runs and one row without a run, which an empty version has too."""
+    try:
+        versions = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{path}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest))
+
+
+def published_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version's runs, each with the load that wrote it; empty before the first load."""
+    return _newest_version(spark, path).where("created_at is not null")
+
+
+def _fingerprints(raw: DataFrame) -> DataFrame:
+    """One value per run that changes with any of its rows, whatever their order."""
+    code = F.xxhash64(*EXPORT_COLUMNS)
+    # Halves can be added up for billions of rows.
+    parts = F.count(F.lit(1)), F.sum(F.shiftright(code, 32)), F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return drop_invalid_keys(raw).groupBy("created_at").agg(F.concat_ws("/", *parts).alias("fingerprint"))
+
+
+def publish_history(raw: DataFrame, path: str, on_error: str = "null") -> str:
+    """Make the typed rows of ``raw`` the newest version of the history at ``path``.
+
+    Only runs whose rows changed are written.  The version counts once its list
+    of runs has been published as one small file, so readers see the version
+    before until then, also if the load fails.  Earlier versions' files stay.
+    One load runs at a time.
 
     ``on_error="fail"`` makes an unparsable date or time fail the load
     instead of quarantining the row.
     """
+    spark, load = raw.sparkSession, f"load-{uuid.uuid4().hex}"
+    before = _newest_version(spark, path)
+    version = (before.agg(F.max("version")).first()[0] or 0) + 1
+    known = before.select("created_at", "fingerprint", "load")
+    runs = materialize(_fingerprints(raw).join(known, ["created_at", "fingerprint"], "left"))
+    # One value for each export run.
+    changed = [r["created_at"] for r in runs.where("load is null").select("created_at").collect()]
     # Rebalancing on the run lets adaptive execution cut each run into
     # partitions near the advisory size (splitting large runs, merging small
     # ones) before the partitioned write, so a run gets a few right-sized
     # files instead of one small file from every input task.
-    rows = typed_rows(raw.hint("rebalance", "created_at"), on_error)
-    rows.write.mode("overwrite").partitionBy("created_at").parquet(path)
-    if quarantine_path is not None:
-        read_history(raw.sparkSession, path, include_flag=True).where(F.col(QUARANTINE_FLAG)).drop(
-            QUARANTINE_FLAG
-        ).write.mode("overwrite").parquet(quarantine_path)
+    rows = typed_rows(raw.where(F.col("created_at").isin(changed)).hint("rebalance", "created_at"), on_error)
+    rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load", "created_at").parquet(f"{path}/loads")
+    listed = runs.select(F.lit(version).cast("bigint").alias("version"), "created_at", F.coalesce("load", F.lit(load)).alias("load"), "fingerprint")
+    mark = spark.createDataFrame([(version, None, None, None)], PUBLISHED_SCHEMA)
+    listed.unionByName(mark).coalesce(1).write.mode("append").parquet(f"{path}/published")
     return path
 
 
+def read_published(spark: SparkSession, path: str, include_flag: bool = False) -> DataFrame:
+    """The newest version of a published history."""
+    # One row for each export run, which prunes the folders that are read.
+    loads = published_runs(spark, path).groupBy("load").agg(F.collect_list("created_at").alias("runs")).collect()
+    listed = reduce(Column.__or__, [(F.col("load") == r["load"]) & F.col("created_at").isin(r["runs"]) for r in loads], F.lit(False))
+    stored = spark.read.schema(T.StructType([*HISTORY_SCHEMA.fields, T.StructField("load", T.StringType())])).parquet(f"{path}/loads")
+    return _history_columns(stored.where(listed), include_flag)
+
+
 def read_history(spark: SparkSession, path: str, include_flag: bool = False) -> DataFrame:
-    """The stored history with its declared schema (the run stamp stays text)."""
-    df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    cols = list(TYPED_COLUMNS) + ([QUARANTINE_FLAG] if include_flag else [])
-    return df.select(*cols)
+    """Typed rows that a stream appended to ``path``, with their declared schema (the run stamp stays text)."""
+    return _history_columns(spark.read.schema(HISTORY_SCHEMA).parquet(path), include_flag)
+
+
+def _history_columns(stored: DataFrame, include_flag: bool) -> DataFrame:
+    return stored.select(*TYPED_COLUMNS, *([QUARANTINE_FLAG] if include_flag else []))

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet table per name: ``goal_snapshots`` (raw,
 all-string export rows), ``goal_responses`` and ``directory_pages`` (landed
-API responses), ``roster``, ``approvals`` and the small parameter tables
+API responses), ``roster``, ``approvals``, ``goal_progress`` (percent complete
+per goal and run) and the small parameter tables
 ``objectives``, ``anchors``, ``cohort_teams`` and ``owner_exclusions``.
 """
 
@@ -15,6 +16,7 @@ RESPONSES = "goal_responses"
 DIRECTORY = "directory_pages"
 ROSTER = "roster"
 APPROVALS = "approvals"
+PROGRESS = "goal_progress"
 OBJECTIVES = "objectives"
 ANCHORS = "anchors"
 COHORT_TEAMS = "cohort_teams"
