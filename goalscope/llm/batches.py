@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,22 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, stop - start)
 
 
+def returns_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Makes a function on batches give the memory it has freed back to the system when it ends.
+
+    Python workers live on between tasks, so what they keep is missing to the
+    executor, also while it runs later stages without Python.
+    """
+    @wraps(work)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has this.
+        getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
+
+    return wrapped
+
+
 def numbered_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cuts texts at ASCII white space.
 

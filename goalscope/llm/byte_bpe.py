@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalscope.llm.batches import returns_memory, text_slices
 from goalscope.llm.tables import read_table, tokenizer_file
 
 #: How text is cut into pieces before the merges, for the .tiktoken rank files.
@@ -84,11 +85,12 @@ class Vocabulary:
                 return True
 
     def may_follow(self, left: int, right: int) -> bool:
-        known = self._apart.get((left, right))
+        pair = left << 32 | right
+        known = self._apart.get(pair)
         if known is None:
             if len(self._apart) >= REMEMBERED_PAIRS:
                 self._apart.clear()
-            known = self._apart[left, right] = self._stay_apart(left, right)
+            known = self._apart[pair] = self._stay_apart(left, right)
         return known
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
@@ -181,11 +183,12 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTE
     with open(rank_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = _worker_state(shared.value)
         cut = regex.compile(pattern).findall
-        for batch in batches:
-            ids = [_text_ids(text.as_py() or "", cut, vocabulary, known) for text in batch["text"]]
+        for batch in text_slices(batches):
+            ids = [_text_ids(text.as_py(), cut, vocabulary, known) for text in batch["text"]]
             lengths = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lengths, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
 

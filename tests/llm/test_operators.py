@@ -71,6 +71,23 @@ def test_similar_groups_equal_brute_force(docs, none):
     assert jaccard.linked_groups(none).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_are_documents_too(spark):
+    rows = [(7, BASE), (7, BASE), (None, BASE), (None, "only this one says so"), (3, None), (3, ""), (9, BASE + " more"), (2, "x y z")]
+    kept = jaccard.keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, BASE), (None, "only this one says so"), (3, None), (3, ""), (2, "x y z")], key=str)
+
+
+def test_near_copies_meet_without_all_pairs(spark):
+    # Made-up copies of one text with 1 to 40 words of their own: those near enough link with it, and the others with nothing.
+    base = [f"w{i}" for i in range(150)]
+    copies = [(i, " ".join([f"own{i}-{j}" for j in range(1 + i % 40)] + base[1 + i % 40:])) for i in range(200)]
+    docs = spark.createDataFrame([*copies, (999, " ".join(base))], "doc_id long, text string").repartition(4)
+    sets = {i: {tuple(words[j: j + 5]) for j in range(146)} for i, words in ((i, text.split()) for i, text in [*copies, (999, " ".join(base))])}
+    near = {i for i, own in sets.items() if 100 * len(own & sets[999]) >= 80 * len(own | sets[999])}
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.linked_groups(docs).collect()}
+    assert 50 < len(near) < 150 and found == {i: min(near) if i in near else i for i in sets}
+
+
 def test_shingle_sets_tell_texts_apart_as_words_do():
     texts = [None, "", " ", "a", "A", "a b", "a b c d e f", "A B\tc d\x0be\nf ", "é É x", "x" * 8, "x" * 9, "x" * 64, "x" * 65, "y" * 65, "a\x00", "a\u00a0b c"]
     words = [tuple(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))) for t in texts]
