@@ -93,12 +93,11 @@ def nearest_in_forest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarra
         rows = rows[ids[rows] != query_ids[i]]
         scores = vectors[rows] @ queries[i] / (lengths[rows] * query_lengths[i])
         if len(rows) > k:
-            near = scores >= np.partition(scores, len(rows) - k)[len(rows) - k] - 1e-12
-            rows, scores = rows[near], scores[near]
+            rows = rows[scores >= np.partition(scores, len(rows) - k)[len(rows) - k] - 1e-12]
+        # Exact sums don't depend on a vector's place in the matrix, so equal vectors tie.
+        scores = np.array([math.fsum(vectors[row] * queries[i]) / (lengths[row] * query_lengths[i]) for row in rows])
         for at in np.lexsort((ids[rows], -scores))[:k]:
-            row = rows[at]
-            # The exact score doesn't depend on which candidates came with it.
-            yield int(query_ids[i]), int(ids[row]), math.fsum(vectors[row] * queries[i]) / (lengths[row] * query_lengths[i])
+            yield int(query_ids[i]), int(ids[rows[at]]), float(scores[at])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = CANDIDATE_SHARE) -> DataFrame:

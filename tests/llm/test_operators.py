@@ -124,6 +124,16 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_equal_vectors_go_by_id():
+    chance = np.random.default_rng(6)
+    for size in [61, 62, 63] * 30:
+        vectors = chance.standard_normal((size, 24))
+        equal = chance.choice(np.arange(1, size), 9, replace=False)
+        vectors[equal] = vectors[0] + 0.01
+        found = list(neighbours.nearest_in_forest(np.arange(size), vectors, np.array([0]), vectors[:1], 5, 60.0))
+        assert [row[1] for row in found] == sorted(equal.tolist())[:5]
+
+
 def test_small_forests_find_all_neighbours_there_are():
     rng = np.random.default_rng(5)
     for n in (1, 2, 3, 5, 6, 7, 20, 35, 36, 60, 120, 200):
