@@ -55,6 +55,18 @@ def frequencies(counts: np.ndarray) -> np.ndarray:
     return scaled.astype(np.uint64)
 
 
+def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids in order, each id's rank among them, and how often each occurs."""
+    if int(ids.max()) > 8 * len(ids) + (1 << 20):
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    # Small ids are counted without sorting them.
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    ranks = np.zeros(len(counts), np.int32)
+    ranks[symbols] = np.arange(len(symbols))
+    return symbols, ranks[ids], counts[symbols]
+
+
 def _starts(freq: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(freq)[:-1].astype(np.uint64)])
 
@@ -65,7 +77,7 @@ def encode(ids: np.ndarray) -> Segment:
     if not n:
         none = np.zeros(0, np.uint32)
         return Segment(0, 0, none, none.astype(np.uint64), np.zeros((0, LANES), np.uint64), none, none, none)
-    symbols, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, ranks, counts = _ranked(ids)
     freq = frequencies(counts)
     start = _starts(freq)
     blocks = -(-n // BLOCK_IDS)

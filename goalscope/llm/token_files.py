@@ -10,30 +10,34 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goalscope.llm import rans
+from goalscope.llm.batches import numbered_pieces, text_slices
 from goalscope.llm.tables import read_table, tokenizer_file
 from goalscope.session import shared_output_dir
 
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 2_000_000
-#: Encodings of pieces that a worker remembers; it starts afresh beyond this many.
+#: Ids of pieces that a worker remembers, in number of pieces; it starts afresh beyond this many.
 REMEMBERED_PIECES = 600_000
-#: Longer pieces are encoded anew each time.
+#: Longer pieces, in characters, are encoded anew each time.
 LONGEST_REMEMBERED = 64
 
-#: Between a Latin letter and a sign other than an apostrophe, where every split pattern without white space cuts too.
-_BEFORE_SIGN = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[\n!-&(-/:-@\[-`{-~])")
+#: Every split pattern without white space cuts between a Latin letter and these signs. Words alone recur more often than words with signs.
+_BEFORE_SIGN = r"([a-zA-Z])([.,;:!?])"
+#: Stands between new pieces that are encoded together; it never joins a neighbour across a space.
+_MARK = "\x01"
+_PIECES_AT_ONCE = 200
 
 SEGMENT_SCHEMA = pa.schema([
     ("part", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("steps", pa.int32()),
@@ -59,32 +63,77 @@ def _segment_row(part: int, number: int, doc_ids: list, pieces: list[np.ndarray]
 
 
 class PieceEncoder:
-    """Ids of whole texts, as little-endian bytes, from remembered ids of the pieces between spaces.
+    """Ids of whole texts, put together from remembered ids of the pieces between white space.
 
-    This equals encoding the text at once for tokenizers that drop white space
+    This equals encoding each text at once for tokenizers that drop white space
     and never join text across it.  Others must be used with ``whole`` set.
     """
 
     def __init__(self, tokenizer, whole: bool = False):
         self.tokenizer, self.whole = tokenizer, whole
-        self.known: dict[str, bytes] = {}
+        self.mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        """Piece ``i`` has the ids ``ids[ends[i]:ends[i + 1]]``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        joined = [f" {_MARK} ".join(pieces[i:i + _PIECES_AT_ONCE]) + f" {_MARK}" for i in range(0, len(pieces), _PIECES_AT_ONCE)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._encode(joined)])
+        marks = np.flatnonzero(ids == self.mark[0])
+        if len(self.mark) == 1 and len(marks) == len(pieces):
+            return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        # A piece holds the mark itself.
+        each = self._encode(pieces)
+        return np.concatenate(each), np.array([len(x) for x in each])
+
+    def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it the ids of each of these different pieces start and end."""
+        if len(self.known) > REMEMBERED_PIECES:
+            self._forget()
+        new = sorted((piece for piece in pieces if piece not in self.known), key=lambda piece: len(piece) > LONGEST_REMEMBERED)
+        if not new:
+            ids, ends, place = self.ids, self.ends, self.known
+        else:
+            found, lengths = self._encode_pieces(new)
+            ids = np.concatenate([self.ids, found])
+            ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            place = dict(zip(new, range(len(self.known), len(self.known) + len(new))))
+            kept = len(self.known) + sum(len(piece) <= LONGEST_REMEMBERED for piece in new)
+            self.known.update((piece, i) for piece, i in place.items() if i < kept)
+            self.ids, self.ends = ids[:ends[kept]], ends[:kept + 1]
+        slots = np.array([self.known[piece] if piece in self.known else place[piece] for piece in pieces], np.int64)
+        return ids, ends[slots], ends[slots + 1]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has; no text may be null."""
+        if self.whole:
+            each = self._encode(texts.to_pylist())
+            return np.concatenate([np.zeros(0, np.uint32), *each]), np.array([len(x) for x in each], np.int64)
+        bounds, numbers, pieces = numbered_pieces(pc.replace_substring_regex(texts, _BEFORE_SIGN, r"\1 \2"))
+        ids, starts, ends = self._piece_ids(pieces.to_pylist())
+        lengths = (ends - starts)[numbers]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        # Each id's place: its distance from the piece's first id in the output, counted from the piece's first remembered id.
+        places = np.repeat(starts[numbers] - before[:-1], lengths) + np.arange(before[-1])
+        return ids[places], np.diff(before[bounds])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> bytes:
-        if self.whole:
-            return self._encode([text])[0]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        pieces, known = text.split(" "), self.known
-        # Words with signs behind them are mostly new, while the words alone are often known.
-        cut = {piece: _BEFORE_SIGN.split(piece) for piece in pieces if piece not in known}
-        new = list({part for parts in cut.values() for part in parts if part not in known})
-        found = dict(zip(new, self._encode(new)))
-        found |= {piece: b"".join([known[part] if part in known else found[part] for part in parts]) for piece, parts in cut.items() if len(parts) > 1}
-        known.update((piece, ids) for piece, ids in found.items() if len(piece) <= LONGEST_REMEMBERED)
-        return b"".join([known[piece] if piece in known else found[piece] for piece in pieces])
+@lru_cache(maxsize=1)
+def _piece_encoder(settings: str, whole: bool) -> PieceEncoder:
+    """Built once in each Python worker and kept, with all that it remembers, for the worker's later tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(settings)
+    tokenizer.encode_special_tokens = True
+    return PieceEncoder(tokenizer, whole)
 
 
 def drops_spaces(tokenizer_json: str) -> bool:
@@ -109,19 +158,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     shared, whole = docs.sparkSession.sparkContext.broadcast(settings), not drops_spaces(settings)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        encoder, end = PieceEncoder(tokenizer, whole), np.array([end_id], "<u4").tobytes()
-        part, number, size = TaskContext.get().partitionId(), 0, 0
+        encoder, part, number, size = _piece_encoder(shared.value, whole), TaskContext.get().partitionId(), 0, 0
         doc_ids, pieces = [], []
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for batch in text_slices(batches):
+            ids, lengths = encoder(batch["text"])
+            ends = np.cumsum(lengths)
+            ids = np.insert(ids, ends, end_id)
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])):
                 doc_ids.append(doc_id)
-                pieces.append(np.frombuffer(encoder(text.as_py() or "") + end, "<u4"))
-                size += len(pieces[-1])
+                pieces.append(text_ids)
+                size += len(text_ids)
                 if size >= SEGMENT_IDS:
                     yield _segment_row(part, number, doc_ids, pieces)
                     doc_ids, pieces, size, number = [], [], 0, number + 1

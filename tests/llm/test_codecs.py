@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -52,9 +53,18 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text():
     assert token_files.drops_spaces(settings)
     # Made-up texts with combining marks, odd white space, final sigmas and strings of special tokens.
     signs = ["a", "É", "e\u0301", "\u0301", "\u0327", "ΑΣ", "Σ", "İ", "'s", "'", "1", "漢", "🎉", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\u200b", "<|endoftext|>", ".", " ", " ", " ", "  "]
-    for _ in range(3000):
-        text = "".join(chance.choices(signs, k=chance.randrange(30)))
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    signs += ["\x01", "a\x01b", "x" * 70, "word.", "a,b", "\x0b"]
+    for size in [0, 1, 40, 3000, 40]:
+        texts = ["".join(chance.choices(signs, k=chance.randrange(30))) for _ in range(size)]
+        ids, lengths = encode(pa.array(texts, pa.string()))
+        found = [x.tolist() for x in np.split(ids, np.cumsum(lengths))[:-1]]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert max(map(len, encode.known), default=0) <= token_files.LONGEST_REMEMBERED
+
+
+def test_ids_of_any_size_are_coded():
+    for ids in ([0], [2**32 - 1, 5, 5], [7] * 100):
+        assert rans.decode(rans.encode(np.array(ids, np.uint32))).tolist() == ids
 
 
 def test_appends_and_edits_equal_a_fresh_encoding(vocabulary):
