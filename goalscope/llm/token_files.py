@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from goalscope.session import shared_output_dir
 
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT_IDS = 2_000_000
+#: Bytes of text whose pieces are looked up together; more share more repeated pieces.
+TEXT_SLICE = 8 << 20
 #: Ids of pieces that a worker remembers, in number of pieces; it starts afresh beyond this many.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_200_000
 #: Longer pieces, in characters, are encoded anew each time.
 LONGEST_REMEMBERED = 64
 
@@ -93,22 +96,25 @@ class PieceEncoder:
         each = self._encode(pieces)
         return np.concatenate(each), np.array([len(x) for x in each])
 
-    def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and where in it the ids of each of these different pieces start and end."""
         if len(self.known) > REMEMBERED_PIECES:
             self._forget()
-        new = sorted((piece for piece in pieces if piece not in self.known), key=lambda piece: len(piece) > LONGEST_REMEMBERED)
-        if not new:
-            ids, ends, place = self.ids, self.ends, self.known
-        else:
-            found, lengths = self._encode_pieces(new)
-            ids = np.concatenate([self.ids, found])
-            ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            place = dict(zip(new, range(len(self.known), len(self.known) + len(new))))
-            kept = len(self.known) + sum(len(piece) <= LONGEST_REMEMBERED for piece in new)
-            self.known.update((piece, i) for piece, i in place.items() if i < kept)
-            self.ids, self.ends = ids[:ends[kept]], ends[:kept + 1]
-        slots = np.array([self.known[piece] if piece in self.known else place[piece] for piece in pieces], np.int64)
+        texts = pieces.to_pylist()
+        slots = np.fromiter(map(self.known.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(slots < 0)
+        if not len(new):
+            return self.ids, self.ends[slots], self.ends[slots + 1]
+        # Pieces too long to remember come last, so that their ids can be cut off again.
+        long = pc.utf8_length(pieces).to_numpy()[new] > LONGEST_REMEMBERED
+        new, first, kept = new[np.argsort(long, kind="stable")], len(self.known), len(new) - int(long.sum())
+        added = [texts[i] for i in new]
+        found, lengths = self._encode_pieces(added)
+        ids = np.concatenate([self.ids, found])
+        ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        slots[new] = np.arange(first, first + len(new))
+        self.known.update(zip(added[:kept], range(first, first + kept)))
+        self.ids, self.ends = ids[:ends[first + kept]], ends[:first + kept + 1]
         return ids, ends[slots], ends[slots + 1]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,11 +123,12 @@ class PieceEncoder:
             each = self._encode(texts.to_pylist())
             return np.concatenate([np.zeros(0, np.uint32), *each]), np.array([len(x) for x in each], np.int64)
         bounds, numbers, pieces = numbered_pieces(pc.replace_substring_regex(texts, _BEFORE_SIGN, r"\1 \2"))
-        ids, starts, ends = self._piece_ids(pieces.to_pylist())
+        ids, starts, ends = self._piece_ids(pieces)
         lengths = (ends - starts)[numbers]
         before = np.concatenate([[0], np.cumsum(lengths)])
         # Each id's place: its distance from the piece's first id in the output, counted from the piece's first remembered id.
-        places = np.repeat(starts[numbers] - before[:-1], lengths) + np.arange(before[-1])
+        places = np.repeat(starts[numbers] - before[:-1], lengths)
+        places += np.arange(before[-1])
         return ids[places], np.diff(before[bounds])
 
 
@@ -160,7 +167,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number, size = _piece_encoder(shared.value, whole), TaskContext.get().partitionId(), 0, 0
         doc_ids, pieces = [], []
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, TEXT_SLICE):
             ids, lengths = encoder(batch["text"])
             ends = np.cumsum(lengths)
             ids = np.insert(ids, ends, end_id)
