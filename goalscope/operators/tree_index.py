@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalscope.functions.text import clean_or_null, utrim
+from goalscope.functions.text import clean_or_null, percentage, utrim
+from goalscope.operators.audit import with_rule_flags
 from goalscope.operators.hierarchy import cycle_members
 from goalscope.operators.ordering import running_total
 from goalscope.session import materialize
@@ -64,22 +65,50 @@ def add_down(tree: DataFrame, values: list[str]) -> DataFrame:
     return step.select("node", "root", *values)
 
 
-def cut_cycles(tree: DataFrame) -> DataFrame:
-    """Makes the least node of each cycle of parents a root, so that only trees are left."""
+def cycle_heads(tree: DataFrame) -> DataFrame:
+    """Nodes on a cycle of parents, a node that is its own parent included, with the least node of their cycle as ``head``."""
     members = cycle_members(tree.where(F.col("parent").isNotNull()).select(F.col("node").alias("goal_key"), F.col("parent").alias("parent_key")))
-    members = materialize(members.select(F.col("goal_key").alias("node")))
-    if members.isEmpty():
-        return tree
-    step = materialize(tree.join(members, "node", "left_semi").select("node", F.col("parent").alias("to"), F.col("node").alias("least")))
-    while True:
-        ahead = step.select(F.col("node").alias("to"), F.col("to").alias("_to"), F.col("least").alias("_least"))
-        step = materialize(step.join(ahead, "to").select("node", F.col("_to").alias("to"), F.least("least", "_least").alias("least"), (F.col("_least") < F.col("least")).alias("_fell")))
-        if step.where("_fell").isEmpty():
-            break
-    heads = step.where("node = least").select("node", F.lit(True).alias("_head"))
+    members = members.select(F.col("goal_key").alias("node"))
+    step = materialize(tree.join(members, "node", "left_semi").select("node", F.col("parent").alias("to"), F.col("node").alias("head"), F.lit(True).alias("_fell")))
+    while not step.where("_fell").isEmpty():
+        ahead = step.select(F.col("node").alias("to"), F.col("to").alias("_to"), F.col("head").alias("_head"))
+        step = materialize(step.join(ahead, "to").select("node", F.col("_to").alias("to"), F.least("head", "_head").alias("head"), (F.col("_head") < F.col("head")).alias("_fell")))
+    return step.select("node", "head")
+
+
+def cut_cycles(tree: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Makes the least node of each cycle of parents a root, so that only trees are left."""
+    heads = (cycle_heads(tree) if heads is None else heads).where("node = head").select("node", F.lit(True).alias("_head"))
     return tree.join(heads, "node", "left").withColumn("parent", F.when(F.col("_head").isNull(), F.col("parent"))).drop("_head")
 
 
+def sum_branches(tree: DataFrame, values: list[str]) -> DataFrame:
+    """As ``gather_up``, for parents that may form cycles: there, each node is below all the others."""
+    heads = cycle_heads(tree)
+    sums = gather_up(cut_cycles(tree, heads), values)
+    # All nodes of a cycle have the same branch, which its head has gathered.
+    shared = heads.join(sums.withColumnRenamed("node", "head"), "head").select("node", *values)
+    return sums.join(heads, "node", "left_anti").unionByName(shared)
+
+
+def branch_health(latest: DataFrame) -> DataFrame:
+    """Per goal with others below it: how many are in its whole branch and how many are healthy.
+
+    A goal is healthy when all its rows pass every completeness rule.  A missing
+    parent ends a branch.  On a cycle each goal is below all the others.
+    """
+    rows = with_rule_flags(latest.withColumn("goal_key", utrim("goal_key")))
+    goals = rows.groupBy(F.col("goal_key").alias("node")).agg(
+        F.min(clean_or_null("parent_goal")).alias("parent"), F.bool_and("is_healthy").cast("bigint").alias("healthy")
+    )
+    tree = materialize(known_parents(materialize(goals.withColumn("goals", F.lit(1).cast("bigint")))))
+    own = tree.select("node", F.col("healthy").alias("_own"))
+    below = sum_branches(tree, ["goals", "healthy"]).where("goals > 1").join(own, "node").select(
+        F.col("node").alias("goal_key"), (F.col("goals") - 1).alias("goals_below"), (F.col("healthy") - F.col("_own")).alias("healthy_below")
+    )
+    return below.withColumn("health_percentage", percentage("healthy_below", "goals_below"))
+
+
 def goal_tree(latest: DataFrame) -> DataFrame:
     """One run's goals as ``node`` and ``parent``: the least parent named in a goal's rows, if it is a goal of the run."""
     goals = latest.groupBy(utrim("goal_key").alias("node")).agg(F.min(clean_or_null("parent_goal")).alias("parent"))

@@ -402,7 +402,7 @@ def goals_tracked_twice(spark: SparkSession, data_dir: str, threshold: float = 0
 
 def branch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per goal with others below it, the size and health of its whole branch."""
-    return hierarchy.branch_health(_inputs(spark, data_dir).latest)
+    return tree_index.branch_health(_inputs(spark, data_dir).latest)
 
 
 def goal_tree_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

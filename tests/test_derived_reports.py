@@ -99,6 +99,38 @@ def test_tree_index_of_long_lines_and_cycles(spark):
     assert jobs.goal_tree_index(spark, tables_of(spark, [], [])).count() == 0
 
 
+def plain_branches(goals):
+    parents = parents_of(goals)
+    complete = ("target_date", "teams", "parent_goal", "owner", "progress_type", "lineage")
+    healthy = {key: all(not _missing(r[f]) for r in rows for f in complete) and all(_strip(r["progress_type"]) != "NONE" for r in rows) for key, rows in goals.items()}
+    below = defaultdict(set)
+    for key in parents:
+        at = parents[key]
+        while at is not None and key not in below[at]:
+            below[at].add(key)
+            at = parents[at]
+    below = {key: keys - {key} for key, keys in below.items()}
+    counts = [(key, len(keys), sum(healthy[k] for k in keys)) for key, keys in below.items() if keys]
+    # Halves go up.
+    return [(key, n, well, int(well * 1000 / n + 0.5) / 10) for key, n, well in counts]
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_branch_health(spark, name):
+    runs, stamps = history(data_dir(name))
+    same(jobs.branch_health(spark, data_dir(name)).collect(), plain_branches(runs[stamps[-1]]))
+
+
+def test_branch_health_of_long_lines_and_cycles(spark):
+    # Made-up trees: a line of 40 goals, a cycle of three with goals below it, a self-loop with one below, and an orphan.
+    tree = {f"L{i:02}": f"L{i - 1:02}" if i else "null" for i in range(40)}
+    tree |= {"C1": "C3", "C2": "C1", "C3": "C2", "C4": "C2", "C5": "C4", "S": "S", "T": "S", "O": "gone"}
+    path = tables_of(spark, [goal("202501010800", key, parent_goal=parent) for key, parent in tree.items()], [])
+    found = {r["goal_key"]: r["goals_below"] for r in jobs.branch_health(spark, path).collect()}
+    assert found == {f"L{i:02}": 39 - i for i in range(39)} | {"C1": 4, "C2": 4, "C3": 4, "C4": 1, "S": 1}
+    assert jobs.branch_health(spark, tables_of(spark, [], [])).count() == 0
+
+
 def readings(path):
     found = {}
     for run, key, value in duck_with_progress(path).execute("SELECT created_at, goal_key, percentage FROM goal_progress WHERE percentage IS NOT NULL").fetchall():
