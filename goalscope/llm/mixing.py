@@ -90,6 +90,11 @@ def _blocks(sized: DataFrame, block_words: int) -> DataFrame:
     return pieces.select("rank", "block", "doc_id", "copy", (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deals out few rows that each make many.  With a stated number of partitions, adaptive execution doesn't join them into one."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     """Which block fills each slot: ``shard``, ``rank``, ``pass``, ``block``.  ``sources`` has ``blocks`` and ``quota``."""
     everything = Window.partitionBy()
@@ -99,7 +104,7 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     shards = shares.groupBy().agg(F.max("all").alias("all")).where("all > 0").select(
         "all", F.explode(F.sequence(F.lit(0), F.floor((F.col("all") - 1) / shard_slots))).alias("shard")
     )
-    slots = shards.repartition("shard").withColumn(
+    slots = _dealt(shards, "shard").withColumn(
         "slot", F.explode(F.sequence(F.lit(0), F.least(F.lit(shard_slots), F.col("all") - F.col("shard") * shard_slots) - 1))
     )
     drawn = slots.withColumn("draw", F.pmod(F.xxhash64("shard", "slot", F.lit(seed)), F.col("all")))
@@ -113,7 +118,7 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
 
     # A source's slots are numbered shard by shard; numbers from its quota on are surplus.
     running = Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = counts.withColumn("end", F.sum("n").over(running)).select(
+    numbered = _dealt(counts.withColumn("end", F.sum("n").over(running)), "shard", "rank").select(
         "shard", "rank", F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("number")
     )
     drawn_totals = sources.join(counts.groupBy("rank").agg(F.sum("n").alias("drawn")), "rank", "left").fillna(0, ["drawn"])
