@@ -11,6 +11,9 @@ recompute only the current level.  All start nodes walk together, so the
 number of jobs grows with the depth of the forest, never with the number of
 trees, and no all-pairs closure is built.  Cycles end because a node is
 entered once per group.
+
+Where each node has one parent, ``descend`` gives the same nodes and depths in
+far fewer rounds, since each round doubles how far a node sees upwards.
 """
 
 from __future__ import annotations
@@ -87,3 +90,27 @@ def walk(
         levels.append(fresh)
         level = fresh
     return reduce(DataFrame.unionByName, levels)
+
+
+def descend(starts: DataFrame, parents: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """As ``walk`` from parents to children, in as many rounds as the depth has binary digits.
+
+    ``parents`` has ``node`` and ``parent``, one row for each node; a node can
+    be of any type that joins, such as a struct of run and key.  Nodes without
+    a parent, or that are their own, are roots.  After each round a node knows
+    the starts among twice as many of the nodes above it, the nearest counting.
+    """
+    group = list(group or [])
+    keys = group + ["node"]
+    linked = parents.where(F.col("parent").isNotNull() & (F.col("parent") != F.col("node")))
+    jump = materialize(linked.select("node", F.col("parent").alias("to")))
+    reached = materialize(starts.select(*keys).distinct().withColumn("depth", F.lit(0).cast("bigint")))
+    steps, before, left = 1, None, jump.count()
+    # Nodes with that many others above them get fewer each round, until only those on or below cycles are left.
+    # Nothing above these is further away than their number.
+    while left and not (left == before and steps >= left):
+        further = jump.join(reached.withColumnRenamed("node", "to"), "to").select(*keys, (F.col("depth") + steps).alias("depth"))
+        reached = materialize(reached.unionByName(further).groupBy(*keys).agg(F.min("depth").alias("depth")))
+        jump = materialize(jump.join(jump.select(F.col("node").alias("to"), F.col("to").alias("_to")), "to").select("node", F.col("_to").alias("to")))
+        steps, before, left = 2 * steps, left, jump.count()
+    return reached

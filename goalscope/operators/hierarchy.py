@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalscope.functions.text import clean_or_null, present, utrim
-from goalscope.operators.frontier import walk
+from goalscope.operators.frontier import descend, walk
 from goalscope.operators.ordering import number_rows
 from goalscope.operators.roster import cohort_owned
 from goalscope.session import checkpoint_root, materialize
@@ -258,8 +258,7 @@ def subtree_goals(goals: DataFrame, anchors: DataFrame) -> DataFrame:
     nodes = goal_nodes(goals)
     anchor_names = anchors.select("objective", F.col("main_goal").alias("goal_name")).distinct()
     starts = nodes.join(anchor_names, "goal_name", "inner").select("objective", F.col("goal_key").alias("node"))
-    down = child_edges(nodes).where(F.col("src") != F.col("dst"))
-    reached = walk(starts, down, group=["objective"])
+    reached = descend(starts, nodes.select(F.col("goal_key").alias("node"), F.col("parent_key").alias("parent")), group=["objective"])
     return reached.select("objective", F.col("node").alias("goal_key"), "depth")
 
 

@@ -49,6 +49,36 @@ def test_walk_matches_breadth_first_search(spark, graph, data):
     assert got == sorted(depth.items())
 
 
+@SETTINGS
+@given(graph=parents, data=st.data())
+def test_descend_finds_the_nearest_start_above(spark, graph, data):
+    starts = data.draw(st.lists(st.tuples(st.sampled_from("ab"), st.sampled_from(sorted(graph))), min_size=1, max_size=4, unique=True))
+    want = []
+    for group in "ab":
+        for key in graph:
+            node, depth, seen = key, 0, set()
+            while node in graph and node not in seen and (group, node) not in starts:
+                seen.add(node)
+                node, depth = graph[node], depth + 1
+            if (group, node) in starts:
+                want.append((group, key, depth))
+    start_df = spark.createDataFrame(starts, "name string, node string")
+    tree = spark.createDataFrame(list(graph.items()), "node string, parent string")
+    assert sorted(tuple(r) for r in frontier.descend(start_df, tree, group=["name"]).collect()) == sorted(want)
+
+
+def test_descend_takes_few_jobs_on_deep_trees(spark):
+    jobs = {}
+    for depth in (10, 320):
+        tree = spark.createDataFrame([(i, i - 1 if i else None) for i in range(depth)], "node long, parent long")
+        spark.sparkContext.setJobGroup(f"depth {depth}", "descend")
+        reached = frontier.descend(tree.where("node = 0").select("node"), tree)
+        assert sorted(tuple(r) for r in reached.collect()) == [(i, i) for i in range(depth)]
+        jobs[depth] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[320] < 4 * jobs[10]
+
+
 def _kind(graph, key):
     parent = graph[key]
     if parent is None:
