@@ -32,11 +32,12 @@ _BSD_CLAUSES = (
 )
 
 # Public wording of common license notices and short licenses, by SPDX name.  What stands in {{ }} tells a license from its
-# relatives, so it must be found word for word.
+# relatives, so it must be found word for word.  Long license texts are known by how they begin.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the {{Apache License, Version 2.0}} (the \"License\"); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "{{Apache License Version 2.0}}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ],
     "Apache-1.1": [
         _BSD + _BSD_CLAUSES + " 3. The {{end-user documentation included with the redistribution}}, if any, must include the following acknowledgment",
@@ -64,7 +65,16 @@ TEMPLATES = {
         "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
         "redistribute it freely, {{subject to the following restrictions}}",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the {{Mozilla Public License, v. 2.0}}."],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any {{person or organization obtaining a copy}} of the software and accompanying documentation "
+        "covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative "
+        "works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the {{Mozilla Public License, v. 2.0}}.",
+        "{{Mozilla Public License Version 2.0}} 1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, "
+        "contributes to the creation of, or owns Covered Software.",
+    ],
     "CC0-1.0": ["To the extent possible under law, the author has {{waived all copyright and related or neighboring rights}} to this work"],
     "Unlicense": ["This is {{free and unencumbered software}} released into the public domain."],
 }
@@ -91,8 +101,16 @@ _NAMES = {
 }
 
 
+def _add_eclipse() -> None:
+    for version in ("1.0", "2.0"):
+        TEMPLATES[f"EPL-{version}"] = [
+            "{{Eclipse Public License - v " + version + "}} THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE (\"AGREEMENT\"). "
+            "ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S ACCEPTANCE OF THIS AGREEMENT.",
+        ]
+
+
 def _add_gnu() -> None:
-    """GNU notices, which differ only in the license's name and version."""
+    """GNU notices and beginnings of the licenses, which differ only in the license's name and version."""
     kinds = (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")), ("LGPL", "Library General", ("2.0",)), ("AGPL", "Affero General", ("3.0",)))
     for short, kind, versions in kinds:
         name = f"GNU {kind} Public License"
@@ -102,6 +120,10 @@ def _add_gnu() -> None:
                 "This program is free software: you can redistribute it and/or modify it under the terms of the {{" + name + "}} as published "
                 "by the Free Software Foundation, either {{version " + v + "}} of the License, or (at your option) any later version."
                 for v in sorted(written)
+            ] + [
+                "{{" + name + " Version " + v + "}}, Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and distribute "
+                "verbatim copies of this license document, but changing it is not allowed."
+                for v in sorted(written)
             ]
             _NAMES[f"{short}-{version}"] = [
                 called for v in sorted(written)
@@ -118,8 +140,13 @@ def _add_creative_commons() -> None:
                 "Licensed under {{CC " + short + " " + version + "}}.", "Licensed under {{CC-" + short + " " + version + "}}.",
                 "This work is licensed under a {{Creative Commons " + name + " " + version + "}} International License.",
             ]
+        title = f"Creative Commons {name} 4.0 International Public License"
+        TEMPLATES[f"CC-{short}-4.0"].append(
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this {{" + title + "}} (\"Public License\")."
+        )
 
 
+_add_eclipse()
 _add_gnu()
 _add_creative_commons()
 for _license, _called in _NAMES.items():
@@ -130,6 +157,8 @@ for _license, _texts in TEMPLATES.items():
 
 _TELLING = re.compile(r"\{\{(.*?)\}\}")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Words that deny a license when they stand before "licensed under" and the like.
+_DENIALS = {"not", "never", "t", "longer"}
 FOUND_DDL = "doc_id long, license string, coverage double, first_word long, last_word long, licenses array<string>"
 
 
@@ -224,6 +253,12 @@ def _around_phrases(text: list[str], starts: list[int], template: list[list[str]
             yield found
 
 
+def _denied(text: list[str], first: int) -> bool:
+    """Whether the notice that starts here is denied, as in "not licensed under".  A match may leave out the verb."""
+    verb = first - 1 if text[first] == "under" else first
+    return verb > 0 and text[verb].endswith("ed") and text[verb - 1] in _DENIALS
+
+
 def scan_text(text: list[str], templates: list[tuple[str, list[str] | list[list[str]]]], coverage: float = COVERAGE) -> list[tuple[float, int, str, int, int]]:
     """``(coverage, template length, license, first word, last word)`` of the fullest match of each stretch of text, best first.
 
@@ -242,7 +277,7 @@ def scan_text(text: list[str], templates: list[tuple[str, list[str] | list[list[
             matches = ([start + x for x, _ in align(text[start:stop], template[0])] for start, stop in _windows(text, template[0], coverage))
         else:
             continue
-        found += [(len(at), len(at) / size, size, name, at[0], at[-1]) for at in matches if at and len(at) >= coverage * size]
+        found += [(len(at), len(at) / size, size, name, at[0], at[-1]) for at in matches if at and len(at) >= coverage * size and not _denied(text, at[0])]
     taken, kept = bytearray(len(text)), []
     for _, share, size, name, first, last in sorted(found, key=lambda m: (-m[0], -m[1], m[3], m[4])):
         if taken.find(1, first, last + 1) < 0:
@@ -257,7 +292,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     Returns ``doc_id``, ``license``, ``coverage``, ``first_word`` and
     ``last_word`` (word positions from 0) and ``licenses``, one row for each row
     of ``docs``.  Without a match, and for null and empty texts, ``license`` is
-    null and ``coverage`` 0.  Equal coverages go to the longer template, then by
+    null and ``coverage`` 0.  Notices that say "not licensed under" don't count.  Equal coverages go to the longer template, then by
     name.  Other columns are ignored.  In ``templates``, phrases in ``{{ }}`` must
     be found word for word.
     """

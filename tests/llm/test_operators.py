@@ -256,6 +256,23 @@ def test_licenses(docs, none):
     ("SPDX-License-Identifier: CC0-1.0", ["CC0-1.0"]),
     ("Released under the MIT License.", ["MIT"]),
     ("The general public may license this version.", []),
+    ("This code is not licensed under the MIT License.", []),
+    ("It isn't released under the MIT License.", []),
+    ("It is not mine. Released under the MIT License.", ["MIT"]),
+    ("Boost Software License - Version 1.0 - August 17th, 2003 Permission is hereby granted, free of charge, to any person or organization "
+     "obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+     "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the "
+     "Software is furnished to do so, all subject to the following:", ["BSL-1.0"]),
+    ("Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE (\"AGREEMENT\"). ANY USE, "
+     "REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S ACCEPTANCE OF THIS AGREEMENT.", ["EPL-2.0"]),
+    ("Creative Commons Attribution 4.0 International Public License By exercising the Licensed Rights (defined below), You accept and agree to be "
+     "bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License (\"Public License\").", ["CC-BY-4.0"]),
+    ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> Everyone is permitted "
+     "to copy and distribute verbatim copies of this license document, but changing it is not allowed.", ["GPL-3.0"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc. 51 Franklin Street, Fifth "
+     "Floor, Boston, MA 02110-1301 USA Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not "
+     "allowed.", ["LGPL-2.1"]),
+    ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", ["Apache-2.0"]),
 ])
 def test_related_licenses_are_told_apart(text, expected):
     known = [(name, licenses.parts(template)) for name, templates in licenses.TEMPLATES.items() for template in templates]
