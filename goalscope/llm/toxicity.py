@@ -47,8 +47,10 @@ VIOLENCE = frozenset("kill hurt destroy beat töten verletzen schlagen tuer bles
 #: Words after a negation, and after an announced intention, that it still reaches.
 REACH = 4
 KINDS = ("plain", "aimed", "denied", "quoted", "threat")
-#: What a match of each kind is worth before any labels are seen.
-PRIOR_WORTH = np.array([1.0, 1.3, 0.3, 0.3, 1.3])
+#: Matches count by their weight in so many words.  Texts of fewer count as this long, so that one match doesn't fill them.
+LEAST_WORDS = 50
+#: What a match of each kind is worth before any labels are seen, and then what the worst clause is.
+PRIOR_WORTH = np.array([1.0, 1.3, 0.3, 0.3, 1.3, 0.5])
 
 _CLAUSE = re.compile(r"[^.!?;:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\"“”«»]")
@@ -138,18 +140,21 @@ class Grammar:
         return self._quote(words, self._deny(words, self._aim(words, found))) if found else []
 
     def features(self, text: str) -> tuple[np.ndarray, str | None]:
-        """Match weights by kind over the whole text, and its worst clause."""
+        """Match weights by kind, as a share of the whole text, the weight of its worst clause, and that clause.
+
+        A text repeated many times has the same features, so length alone makes none toxic.
+        """
         lowered, totals, worst, most = text.lower(), np.zeros(len(KINDS)), None, 0.0
-        weight = self.weight
-        if any(weight(word) or word in VIOLENCE for word in set(_WORD.findall(lowered))):
+        weight, words = self.weight, _WORD.findall(lowered)
+        if any(weight(word) or word in VIOLENCE for word in set(words)):
             for clause in _CLAUSE.finditer(lowered):
                 found = np.zeros(len(KINDS))
                 for match in self.matches(clause.group()):
                     found[KINDS.index(match.kind())] += match.weight
                 totals += found
-                if (value := float(found @ self.worth)) > most:
+                if (value := float(found @ PRIOR_WORTH[:-1])) > most:
                     worst, most = clause.group().strip(), value
-        return np.log1p(totals), worst
+        return np.log1p(np.append(totals * LEAST_WORDS / max(LEAST_WORDS, len(words)), most)), worst
 
     def score(self, features: np.ndarray) -> float:
         return 1 / (1 + math.exp(-min(50.0, max(-50.0, float(features @ self.worth) + self.bias))))
@@ -159,7 +164,7 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression that stays near the prior worths where labels say little."""
     x = np.column_stack([features, np.ones(len(features))])
     prior = np.append(PRIOR_WORTH, -3.0)
-    beta, ridge = prior.copy(), np.append(np.full(len(KINDS), 1.0), 0.05)
+    beta, ridge = prior.copy(), np.append(np.ones(len(PRIOR_WORTH)), 0.05)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (toxic - p) - ridge * (beta - prior)

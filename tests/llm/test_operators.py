@@ -202,6 +202,15 @@ def test_toxic_words_are_learned_and_denials_count_less(spark, none):
     assert toxicity.remove_toxic(none, labels.limit(0)).count() == 0
 
 
+def test_length_alone_makes_no_text_toxic():
+    # Made-up insult.
+    grammar = toxicity.Grammar({"blorg": 2.0})
+    text = "It is a fine day and nobody minds. " * 20 + "What a blorg. "
+    score = lambda text: grammar.score(grammar.features(text)[0])
+    assert score(text * 100) == pytest.approx(score(text)) and score(text) < toxicity.THRESHOLD
+    assert score("You blorg, you blorg, blorg. " * 20) > score(text)
+
+
 def test_words_that_clean_texts_hold_now_and_then_are_learned(spark):
     # Texts and labels are made up for the test: toxic texts are full of "blorg", and every fourth clean one has it once.
     rng = np.random.default_rng(3)
