@@ -105,28 +105,31 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     drawn = slots.withColumn("draw", F.pmod(F.xxhash64("shard", "slot", F.lit(seed)), F.col("all")))
     cell = lambda c: F.floor(c * F.lit(float(DRAW_CELLS)) / F.col("all"))
     cells = shares.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high") - 1)))).select("cell", "rank", "low", "high")
+    # Spark takes rows made from a few for few, so it is told which side of a join to send around.
     counts = (
-        drawn.withColumn("cell", cell(F.col("draw"))).join(cells, "cell").where("draw >= low and draw < high")
+        drawn.withColumn("cell", cell(F.col("draw"))).join(F.broadcast(cells), "cell").where("draw >= low and draw < high")
         .groupBy("shard", "rank").agg(F.count("*").alias("n"))
     )
     counts = materialize(counts)
 
     # A source's slots are numbered shard by shard; numbers from its quota on are surplus.
     running = Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = counts.withColumn("end", F.sum("n").over(running)).select(
-        "shard", "rank", F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("number")
-    )
     drawn_totals = sources.join(counts.groupBy("rank").agg(F.sum("n").alias("drawn")), "rank", "left").fillna(0, ["drawn"])
     over, short = F.greatest(F.col("drawn") - F.col("quota"), F.lit(0)), F.greatest(F.col("quota") - F.col("drawn"), F.lit(0))
     totals = drawn_totals.withColumn("over_start", F.sum(over).over(upto) - over).withColumn("short_start", F.sum(short).over(upto) - short)
-    placed = numbered.join(totals.select("rank", "quota", "over_start"), "rank")
-    own = placed.where("number < quota").select("shard", "rank", "number")
-    spare = placed.where("number >= quota").select("shard", (F.col("over_start") + F.col("number") - F.col("quota")).alias("spare"))
-    gaps = totals.where(short > 0).select("rank", "drawn", "short_start", F.explode(F.sequence(F.lit(0), short - 1)).alias("gap")).select(
-        "rank", (F.col("drawn") + F.col("gap")).alias("number"), (F.col("short_start") + F.col("gap")).alias("spare")
+    totals = materialize(totals)
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = counts.withColumn("end", F.sum("n").over(running)).withColumn("first", F.col("end") - F.col("n"))
+    ranges = ranges.join(totals.select("rank", "quota", "blocks", "over_start"), "rank").repartition(tasks, "shard", "rank")
+    own = ranges.where("first < quota").select("shard", "rank", "blocks", F.explode(F.sequence("first", F.least("end", "quota") - 1)).alias("number"))
+    spare = ranges.where("end > quota").select(
+        "shard", F.explode(F.sequence(F.greatest("first", "quota") - F.col("quota"), F.col("end") - F.col("quota") - 1)).alias("surplus"), "over_start"
+    ).select("shard", (F.col("over_start") + F.col("surplus")).alias("spare"))
+    gaps = totals.where(short > 0).select("rank", "blocks", "drawn", "short_start", F.explode(F.sequence(F.lit(0), short - 1)).alias("gap")).select(
+        "rank", "blocks", (F.col("drawn") + F.col("gap")).alias("number"), (F.col("short_start") + F.col("gap")).alias("spare")
     )
-    filled = own.unionByName(spare.join(gaps, "spare").select("shard", "rank", "number"))
-    ready = filled.join(sources.select("rank", "blocks"), "rank").withColumn("pass", F.floor(F.col("number") / F.col("blocks")))
+    filled = own.unionByName(spare.hint("merge").join(gaps, "spare").select("shard", "rank", "blocks", "number"))
+    ready = filled.withColumn("pass", F.floor(F.col("number") / F.col("blocks")))
     block = permuted(F.col("number") % F.col("blocks"), F.col("blocks"), F.col("rank"), F.col("pass"), F.lit(seed))
     return ready.select("shard", "rank", "pass", block.alias("block"))
 
@@ -145,7 +148,8 @@ def _mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHT_CYCLE, block_words:
     sources = targets.select("rank", blocks.alias("blocks"), quota.alias("quota"))
     named = targets.withColumnRenamed("source", "name")
     sized = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    spans = _slots(sources, shard_slots, seed).join(_blocks(sized, block_words), ["rank", "block"])
+    # Slots and blocks grow with the words, so neither side may go to the driver.
+    spans = _slots(sources, shard_slots, seed).hint("merge").join(_blocks(sized, block_words), ["rank", "block"])
     return sized.drop("rank"), spans.join(targets.select("rank", "source"), "rank").drop("rank")
 
 

@@ -169,6 +169,24 @@ def test_mix_meets_its_targets(spark, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
+def _broadcast_rows(plan):
+    """Rows of each table that an executed plan sent to every executor."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _broadcast_rows(plan.executedPlan())
+    if "QueryStage" in name:
+        return _broadcast_rows(plan.plan())
+    own = [plan.metrics().apply("numOutputRows").value()] if name == "BroadcastExchange" else []
+    return own + [n for i in range(plan.children().size()) for n in _broadcast_rows(plan.children().apply(i))]
+
+
+def test_mix_sends_neither_slots_nor_blocks_to_the_driver(spark):
+    rows = [(i, " ".join(["w"] * 1000), "en", "abc"[i % 3], 0, 1, 1) for i in range(60)]
+    _, spans = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=2, shard_slots=1000)
+    assert len(spans.collect()) > 20_000
+    assert max(_broadcast_rows(spans._jdf.queryExecution().executedPlan()), default=0) < 1000
+
+
 def test_mix_keeps_rows_whose_id_is_null_or_repeats(spark):
     # Each word names its row, and one source alone is taken exactly once.
     texts = [" ".join(f"r{i}w{j}" for j in range(50 + i)) for i in range(12)]
