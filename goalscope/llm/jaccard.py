@@ -253,10 +253,11 @@ def _reachable(met: Column, left: Column, right: Column, percent: int) -> Column
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents whose listed shingles leave a link possible."""
-    # Halves of the hashes do: two that fall together can only let a pair pass, but for one that merges with its neighbour.
+    # Halves of the hashes do: two that fall together can only let a pair pass, as those lost within a set are added again.
     short = sets.where("rare is not null").select("doc_id", F.transform("rare", lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("rare"))
-    left, right = (short.select(F.col("doc_id").alias(c), F.col("rare").alias(f"rare_{c}")) for c in "ab")
-    met = F.size(F.array_intersect("rare_a", "rare_b")) + 1
+    short = short.withColumn("lost", F.size("rare") - F.size(F.array_distinct("rare")))
+    left, right = (short.select(F.col("doc_id").alias(c), F.col("rare").alias(f"rare_{c}"), F.col("lost").alias(f"lost_{c}")) for c in "ab")
+    met = F.size(F.array_intersect("rare_a", "rare_b")) + F.col("lost_a")
     return pairs.join(left, "a").join(right, "b").where(_reachable(met, F.col("size_a"), F.col("size_b"), percent)).select(pairs.columns)
 
 
@@ -357,9 +358,10 @@ def linked_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = P
     met = met.where(early(F.col("size"), F.col("at"), F.col("size_b")) & early(F.col("size_b"), F.col("at_b"), F.col("size")))
     met = met.where(reach >= _needed(F.col("size"), F.col("size_b"), percent))
     pair = [F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"), F.col("size").alias("size_a"), F.col("size_b").alias("size_b")]
-    met = met.groupBy(*pair).agg(F.count("*").alias("met")).where(_reachable(F.col("met"), F.col("size_a"), F.col("size_b"), percent)).drop("met")
+    # These joins meet only part of what two sets list in common, so whole lists are compared next.
+    met = met.select(*pair).distinct()
     known = compared.select("a", "b").unionByName(compared.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    met = materialize(met.join(known, ["a", "b"], "left_anti"))
+    met = materialize(_likely(met.join(known, ["a", "b"], "left_anti"), sets, percent))
 
     # Overlaps with a common leader bound the overlap of two sets.
     answers = compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), F.col("size_a").alias("leader_size"), "common")

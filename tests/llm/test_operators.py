@@ -88,6 +88,16 @@ def test_near_copies_meet_without_all_pairs(spark):
     assert 50 < len(near) < 150 and found == {i: min(near) if i in near else i for i in sets}
 
 
+def test_sets_that_differ_in_their_rarest_shingles_link(spark):
+    # Made-up words. The two long texts have 11 words of their own each, and each shared word also starts short texts' lists.
+    shared = [f"shared{i}" for i in range(89)]
+    long = [(0, " ".join([f"first{i}" for i in range(11)] + shared)), (1, " ".join([f"second{i}" for i in range(11)] + shared))]
+    short = [(10 + 89 * step + i, f"{word} {shared[(i + step) % 89]}") for step in range(1, 13) for i, word in enumerate(shared)]
+    docs = spark.createDataFrame(long + short, "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.linked_groups(docs, length=1).collect()}
+    assert found == {i: 0 if i == 1 else i for i, _ in long + short}
+
+
 def test_shingle_sets_tell_texts_apart_as_words_do():
     texts = [None, "", " ", "a", "A", "a b", "a b c d e f", "A B\tc d\x0be\nf ", "é É x", "x" * 8, "x" * 9, "x" * 64, "x" * 65, "y" * 65, "a\x00", "a\u00a0b c"]
     words = [tuple(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))) for t in texts]
