@@ -11,6 +11,8 @@ from goalscope.session import materialize
 
 #: A word is a longest run of letters, combining marks and decimal digits.
 WORD = r"([\p{L}\p{M}\p{Nd}]+)"
+#: A word's titles are dealt out to so many groups, so a frequent word is many tasks' work.
+WORD_PARTS = 32
 
 
 def _shortened(text: Column, deletions: int) -> Column:
@@ -46,7 +48,8 @@ def titles_tracked_twice(latest: DataFrame, threshold: float = 0.8) -> DataFrame
 
     A title's words are ordered by how many titles have them.  Two titles that
     are similar enough share one of their rarest words, so only those few are
-    joined.  However many goals carry a title, it is compared once.
+    joined.  However many goals carry a title, it is compared once.  A pair
+    counts where it meets at the first word of both, so pairs needn't be gathered to tell them apart.
     """
     rows = latest.select(utrim("goal_key").alias("goal_key"), clean_or_null("name").alias("_name")).where("_name is not null").distinct()
     names = rows.select("_name").distinct().withColumn("title", F.lower(nfc("_name")))
@@ -59,14 +62,23 @@ def titles_tracked_twice(latest: DataFrame, threshold: float = 0.8) -> DataFrame
     size = F.size("_order")
     # Rounding must not shorten the prefix, so the product is lowered a little first.
     rarest = F.slice("_order", 1, (size - F.ceil(F.lit(threshold) * size - 1e-9) + 1).cast("int"))
-    keys = ordered.select("title", size.alias("_size"), F.explode(rarest).alias("_key")).select("title", "_size", "_key._word")
-    a, b = (keys.select(F.col("title").alias(f"title_{x}"), F.col("_size").alias(f"_size_{x}"), "_word") for x in "ab")
-    fits = F.least("_size_a", "_size_b") >= F.lit(threshold) * F.greatest("_size_a", "_size_b") - 1e-9
-    pairs = a.join(b, "_word").where((F.col("title_a") < F.col("title_b")) & fits).select("title_a", "title_b").distinct()
-    for x in "ab":
-        pairs = pairs.join(titles.select(F.col("title").alias(f"title_{x}"), F.col("goals").alias(f"goals_{x}"), F.col("_words").alias(f"_words_{x}")), f"title_{x}")
-    shared = F.size(F.array_intersect("_words_a", "_words_b"))
-    pairs = pairs.withColumn("similarity", shared / (F.size("_words_a") + F.size("_words_b") - shared)).where(F.col("similarity") >= threshold)
+    keys = ordered.join(titles.select("title", "goals"), "title").select(
+        "title", "goals", size.alias("_size"), F.col("_order._word").alias("_words"), F.posexplode(rarest).alias("_at", "_key")
+    )
+    # Few short rows make many pairs, so they are dealt out to all tasks.
+    tasks = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = materialize(keys.withColumn("_word", F.col("_key._word")).drop("_key"))
+    a, b = (keys.select("_word", *[F.col(c).alias(f"{c.removeprefix('_')}_{x}") for c in ("title", "goals", "_size", "_words", "_at")]) for x in "ab")
+    fits = F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b") - 1e-9
+    a = a.withColumn("_part", F.pmod(F.xxhash64("title_a"), F.lit(WORD_PARTS))).repartition(tasks, "_word", "_part")
+    b = b.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(WORD_PARTS - 1).cast("bigint"))))
+    pairs = a.join(b, ["_word", "_part"]).where((F.col("title_a") < F.col("title_b")) & fits)
+    # No word before the first common one is shared, which rules most pairs out before their words are compared.
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    pairs = pairs.where(most * (1 + F.lit(threshold)) >= F.lit(threshold) * (F.col("size_a") + F.col("size_b")) - 1e-9)
+    pairs = pairs.withColumn("_shared", F.array_intersect("words_a", "words_b")).where(F.get("_shared", F.lit(0)) == F.col("_word"))
+    shared = F.size("_shared")
+    pairs = pairs.withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared)).where(F.col("similarity") >= threshold)
     repeated = titles.where("goals > 1").select(
         F.col("title").alias("title_a"), F.col("title").alias("title_b"), F.lit(1.0).alias("similarity"), F.col("goals").alias("goals_a"), F.col("goals").alias("goals_b")
     )
