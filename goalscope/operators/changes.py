@@ -124,7 +124,7 @@ def goal_versions(raw: DataFrame) -> DataFrame:
     content = [c for c in EXPORT_COLUMNS if c != "created_at"]
     # One row for each export run.
     runs = raw.select("created_at").distinct().withColumn("_no", F.row_number().over(Window.orderBy("created_at")))
-    rows = drop_invalid_keys(raw).select("created_at", *[clean_or_null(c).alias(c) for c in content]).join(runs, "created_at")
+    rows = drop_invalid_keys(raw).select("created_at", *[clean_or_null(c).alias(c) for c in content]).join(F.broadcast(runs), "created_at")
     held = rows.groupBy(*content).agg(F.array_sort(F.collect_set(F.struct("_no", "created_at"))).alias("_held"))
     each = held.select(*content, F.posexplode("_held").alias("_at", "_run"))
     # Numbers without a gap keep their distance to the position.
