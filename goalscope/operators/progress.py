@@ -15,7 +15,7 @@ from goalscope.functions.text import clean_or_null, parse_day, parse_stamp, utri
 from goalscope.operators.hierarchy import cycle_members
 from goalscope.operators.reports import single_row_join
 from goalscope.operators.snapshots import drop_invalid_keys
-from goalscope.operators.tree_index import gather_up, known_parents
+from goalscope.operators.tree_index import gather_up
 from goalscope.session import materialize
 
 
@@ -33,12 +33,11 @@ def rolled_up_progress(rows: DataFrame, readings: DataFrame) -> DataFrame:
     children that have progress, themselves rolled up.  Goals on a cycle of
     parents have only their own.
     """
-    run_key = lambda key: F.struct("created_at", key.alias("goal_key"))
     goals = drop_invalid_keys(rows).groupBy("created_at", utrim("goal_key").alias("goal_key")).agg(F.min(clean_or_null("parent_goal")).alias("_parent"))
-    goals = goals.join(own_progress(readings), ["created_at", "goal_key"], "left").select(
-        run_key(F.col("goal_key")).alias("node"), F.when(F.col("_parent").isNotNull(), run_key(F.col("_parent"))).alias("parent"), "own_progress"
-    )
-    tree = materialize(known_parents(materialize(goals)))
+    # Numbers stand for run and key, which keeps the rows of all later joins short.
+    goals = materialize(goals.join(own_progress(readings), ["created_at", "goal_key"], "left").withColumn("node", F.monotonically_increasing_id()))
+    parents = goals.select("created_at", F.col("goal_key").alias("_parent"), F.col("node").alias("parent"))
+    tree = materialize(goals.join(parents, ["created_at", "_parent"], "left").select("node", "parent", "own_progress"))
     links = tree.where(F.col("parent").isNotNull()).select(F.col("node").alias("goal_key"), F.col("parent").alias("parent_key"))
     # Progress is passed up to parents that lack their own and aren't on a cycle.
     takers = tree.where(F.col("own_progress").isNull()).select(F.col("node").alias("parent"))
@@ -51,7 +50,7 @@ def rolled_up_progress(rows: DataFrame, readings: DataFrame) -> DataFrame:
     weighted = tree.where(F.col("parent").isNotNull()).join(shares, "parent").select("node", "parent", "weight")
     weighted = tree.drop("parent").join(weighted, "node", "left").withColumn("progress", F.coalesce("own_progress", F.lit(0)).cast("double"))
     summed = gather_up(weighted, ["progress"]).join(filled, "node", "left_semi")
-    return tree.select("node", "own_progress").join(summed, "node", "left").select("node.created_at", "node.goal_key", "own_progress", "progress")
+    return goals.join(summed, "node", "left").select("created_at", "goal_key", "own_progress", "progress")
 
 
 def objective_progress_trend(rows: DataFrame, progress: DataFrame, objectives: DataFrame, anchors: DataFrame) -> DataFrame:
