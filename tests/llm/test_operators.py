@@ -197,6 +197,13 @@ def test_mix_sends_neither_slots_nor_blocks_to_the_driver(spark):
     assert max(_broadcast_rows(spans._jdf.queryExecution().executedPlan()), default=0) < 1000
 
 
+def test_mixed_texts_send_neither_slots_nor_blocks_to_the_driver(spark):
+    rows = [(i, " ".join(["w"] * 1000), "en", "abc"[i % 3], 0, 1, 1) for i in range(60)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA), block_words=2, shard_slots=1000)
+    assert mixed.collect()
+    assert max(_broadcast_rows(mixed._jdf.queryExecution().executedPlan()), default=0) < 1000
+
+
 def test_mix_keeps_rows_whose_id_is_null_or_repeats(spark):
     # Each word names its row, and one source alone is taken exactly once.
     texts = [" ".join(f"r{i}w{j}" for j in range(50 + i)) for i in range(12)]
